@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from grantflow.functions.amounts import exact_text_sum_aggs, exact_text_sum_result
 from grantflow.functions.times import utc_day
 from grantflow.operators.dedupe import top_per_key
+from grantflow.plans.applications import LOADED_APPLICATIONS_SQL
+from grantflow.plans.votes import LOADED_VOTES_SQL
 from grantflow.schemas import APPLICATION_KEY, ROUND_KEY, VOTE_KEY
 
 # The operator's own code-host organisation, left out of the project registry.
@@ -410,3 +412,96 @@ def load_counts(rounds: DataFrame, applications: DataFrame, votes: DataFrame, wa
 def wallet_page(wallets: DataFrame, after: str = "", n: int = 100) -> DataFrame:
     """Keyset page: the n smallest addresses greater than ``after`` (binary order)."""
     return wallets.filter(F.col("address") > F.lit(after)).orderBy("address").limit(n)
+
+
+# Reference SQL (DuckDB) of the reports, on top of the curated tables' CTEs.
+DONOR_LEADERBOARD_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT voter, sum(amount_usd) AS sum_usd, count(DISTINCT project_key) AS projects,
+       count(DISTINCT grant_address) AS recipients, count(DISTINCT (chain_id, round_address)) AS rounds
+FROM loaded_votes GROUP BY voter
+"""
+
+SELF_DONATIONS_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT chain_id, round_address, tx_hash, project_key, voter, amount_usd FROM loaded_votes WHERE voter = grant_address
+"""
+
+TOP_CHAIN_DONATIONS_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY amount_usd DESC NULLS LAST, chain_id, round_address, tx_hash, project_key) AS rank,
+           chain_id, round_address, tx_hash, project_key, voter, grant_address, amount_usd
+    FROM loaded_votes
+    WHERE (chain_id, round_address) IN (SELECT chain_id, round_address FROM round_keys WHERE chain_id = 1)
+) WHERE rank <= 10
+"""
+
+ROUND_SUMMARY_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT r.chain_id, r.round_address, count(v.voter) AS votes, count(DISTINCT v.voter) AS donors,
+       count(DISTINCT v.project_key) AS projects, sum(v.amount_usd) AS usd,
+       count(v.voter) - count(v.amount_usd) AS usd_missing
+FROM round_keys r LEFT JOIN loaded_votes v ON v.chain_id = r.chain_id AND v.round_address = r.round_address
+GROUP BY r.chain_id, r.round_address
+"""
+
+ROUND_RECONCILIATION_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT r.chain_id, r.round_address, r.vote_count AS reported_votes, count(v.voter) AS loaded_votes,
+       r.unique_contributors AS reported_donors, count(DISTINCT v.voter) AS loaded_donors,
+       r.amount_usd AS reported_usd, COALESCE(sum(v.amount_usd), 0) AS loaded_usd,
+       r.vote_count - count(v.voter) AS vote_gap, r.amount_usd - COALESCE(sum(v.amount_usd), 0) AS usd_gap
+FROM stored_rounds r LEFT JOIN loaded_votes v ON v.chain_id = r.chain_id AND v.round_address = r.round_address
+GROUP BY r.chain_id, r.round_address, r.vote_count, r.unique_contributors, r.amount_usd
+"""
+
+ROUND_TOP_PROJECTS_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT chain_id, round_address, rank, project_key, usd, donors FROM (
+    SELECT *, row_number() OVER (PARTITION BY chain_id, round_address ORDER BY usd DESC, project_key) AS rank
+    FROM (SELECT chain_id, round_address, project_key, COALESCE(sum(amount_usd), 0) AS usd,
+                 count(DISTINCT voter) AS donors
+          FROM loaded_votes GROUP BY chain_id, round_address, project_key)
+) WHERE rank <= 10
+"""
+
+CHAIN_DAILY_DONATIONS_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT v.chain_id, CAST(g.tx_time AS DATE) AS day, count(*) AS votes, count(DISTINCT v.voter) AS donors,
+       sum(v.amount_usd) AS usd
+FROM loaded_votes v JOIN vote_gas g USING (chain_id, round_address, tx_hash, project_key)
+GROUP BY v.chain_id, CAST(g.tx_time AS DATE)
+"""
+
+LATE_DONATIONS_SQL = "WITH " + LOADED_VOTES_SQL + """,
+first_pull AS (
+    SELECT chain_id, round_address, tx_hash, project_key, min(pulled_at) AS first_pulled
+    FROM round_donations GROUP BY ALL
+)
+SELECT v.chain_id, v.round_address, v.tx_hash, v.project_key, f.first_pulled,
+       CAST(floor(epoch_us(f.first_pulled) / 86400000000.0 - epoch_us(r.round_end) / 86400000000.0) AS BIGINT) AS lateness_days
+FROM loaded_votes v
+JOIN first_pull f USING (chain_id, round_address, tx_hash, project_key)
+JOIN stored_rounds r USING (chain_id, round_address)
+WHERE r.round_end IS NOT NULL AND f.first_pulled > r.round_end
+"""
+
+PROJECT_HISTORY_SQL = "WITH " + LOADED_APPLICATIONS_SQL + """,
+per_app AS (
+    SELECT a.project_key, count(DISTINCT (a.chain_id, a.round_address)) AS rounds,
+           count(DISTINCT CASE WHEN a.status = 'APPROVED' THEN (a.chain_id, a.round_address) END) AS approved,
+           count(DISTINCT a.chain_id) AS chains, min(r.round_start) AS first_round_start
+    FROM app_last a JOIN stored_rounds r USING (chain_id, round_address) GROUP BY a.project_key
+),
+raised AS (SELECT project_key, sum(amount_usd) AS usd FROM loaded_votes GROUP BY project_key)
+SELECT p.project_key, COALESCE(a.rounds, 0) AS rounds, COALESCE(a.approved, 0) AS approved,
+       COALESCE(a.chains, 0) AS chains, COALESCE(r.usd, 0) AS usd, a.first_round_start
+FROM known_projects p LEFT JOIN per_app a USING (project_key) LEFT JOIN raised r USING (project_key)
+"""
+
+LOAD_COVERAGE_SQL = "WITH " + LOADED_APPLICATIONS_SQL + """,
+lv AS (SELECT chain_id, round_address, count(*) AS n FROM loaded_votes GROUP BY ALL),
+la AS (SELECT chain_id, round_address, count(*) AS n FROM app_last GROUP BY ALL),
+fa AS (SELECT chain_id, round_address, count(DISTINCT (project_key, id)) AS n FROM app_rows GROUP BY ALL)
+SELECT r.chain_id, r.round_address,
+       CASE WHEN r.vote_count <> 0 THEN round(CAST(COALESCE(lv.n, 0) AS DECIMAL(38, 10)) * 100 / r.vote_count, 2) END::DOUBLE AS votes_pct,
+       COALESCE(la.n, 0) AS applications_loaded, COALESCE(fa.n, 0) AS application_feed_rows,
+       CASE WHEN COALESCE(fa.n, 0) <> 0 THEN round(CAST(COALESCE(la.n, 0) AS DECIMAL(38, 10)) * 100 / fa.n, 2) END::DOUBLE AS applications_pct
+FROM stored_rounds r
+LEFT JOIN lv USING (chain_id, round_address) LEFT JOIN la USING (chain_id, round_address)
+LEFT JOIN fa USING (chain_id, round_address)
+"""

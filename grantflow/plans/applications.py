@@ -9,6 +9,7 @@ from grantflow.functions.text import empty_if_null, github_url, json_fields
 from grantflow.operators.dedupe import first_per_key
 from grantflow.operators.joins import join_null_safe
 from grantflow.operators.rangejoin import first_event_in_block_range
+from grantflow.plans.votes import LOADED_VOTES_SQL
 from grantflow.schemas import APPLICATION_KEY, ROUND_KEY
 
 # topics[0] of the event a round contract emits when a project applies.
@@ -119,3 +120,71 @@ def load_applications(
 def distinct_projects(application_feed: DataFrame, round_keys: DataFrame) -> DataFrame:
     """Project dimension: every project that filed to a stored round, whatever its status."""
     return keyed_application_rows(application_feed, round_keys).select("project_key").distinct()
+
+
+# Reference SQL (DuckDB) for the curated applications, on top of the curated votes' CTEs.
+LOADED_APPLICATIONS_SQL = LOADED_VOTES_SQL + """,
+app_rows AS (
+    SELECT a.*, a.chainId AS chain_id, lower(a.roundId) AS round_address, lower(a.projectId) AS project_key,
+           TRY_CAST(a.id AS BIGINT) AS application_id
+    FROM application_feed a JOIN round_keys r ON r.chain_id = a.chainId AND r.round_address = lower(a.roundId)
+),
+app_first AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chain_id, round_address, project_key, application_id
+                                                ORDER BY pulled_at) AS rn FROM app_rows) WHERE rn = 1
+),
+app_last AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY chain_id, round_address, project_key, application_id
+                                                ORDER BY pulled_at DESC,
+                                                         TRY_CAST(statusUpdatedAtBlock AS BIGINT) DESC NULLS LAST) AS rn
+                   FROM app_rows) WHERE rn = 1
+),
+app_events AS (
+    SELECT chain_id, lower(address) AS round_address, lower(topics[2]) AS project_key, block_number, log_index,
+           lower(tx_hash) AS tx_hash
+    FROM chain_logs WHERE topics[1] = '0xca792622046325e9cd4e24b490cb000ef72acea3a15284efc14ee709307a5e00'
+),
+app_event_match AS (
+    SELECT * FROM (
+        SELECT f.chain_id, f.round_address, f.project_key, f.application_id, e.tx_hash,
+               row_number() OVER (PARTITION BY f.chain_id, f.round_address, f.project_key, f.application_id
+                                  ORDER BY e.block_number, e.log_index) AS rn
+        FROM app_first f JOIN app_events e
+          ON e.chain_id = f.chain_id AND e.round_address = f.round_address AND e.project_key = f.project_key
+         AND e.block_number BETWEEN TRY_CAST(f.createdAtBlock AS BIGINT) AND TRY_CAST(f.createdAtBlock AS BIGINT) + 1
+    ) WHERE rn = 1
+),
+loaded_applications AS (
+    SELECT f.chain_id, f.round_address, f.project_key, f.application_id, l.status,
+           l.totalAmountDonatedInUsd AS amount_usd, l.totalDonationsCount AS vote_count,
+           COALESCE(f.uniqueDonorsCount, 0) AS unique_contributors,
+           COALESCE(CASE WHEN json_valid(f.metadata) THEN json_extract_string(f.metadata, '$.application.recipient') END, '') AS payout_address,
+           COALESCE(CASE WHEN json_valid(f.metadata) THEN json_extract_string(f.metadata, '$.application.project.title') END, '') AS project_name,
+           COALESCE(CASE WHEN json_valid(f.metadata) THEN json_extract_string(f.metadata, '$.application.project.description') END, '') AS project_desc,
+           COALESCE(CASE WHEN json_valid(f.metadata) THEN json_extract_string(f.metadata, '$.application.project.website') END, '') AS project_website,
+           'https://github.com/' || NULLIF(CASE WHEN json_valid(f.metadata) THEN json_extract_string(f.metadata, '$.application.project.projectGithub') END, '') AS project_github,
+           'https://github.com/' || NULLIF(CASE WHEN json_valid(f.metadata) THEN json_extract_string(f.metadata, '$.application.project.userGithub') END, '') AS user_github,
+           COALESCE(m.tx_hash, '') AS tx_hash, t.gas_price AS tx_gas_price, t.gas AS tx_gas
+    FROM app_first f
+    JOIN app_last l ON l.chain_id = f.chain_id AND l.round_address = f.round_address
+                   AND l.project_key = f.project_key AND l.application_id IS NOT DISTINCT FROM f.application_id
+    LEFT JOIN app_event_match m ON m.chain_id = f.chain_id AND m.round_address = f.round_address
+                   AND m.project_key = f.project_key AND m.application_id IS NOT DISTINCT FROM f.application_id
+    LEFT JOIN chain_txs t ON t.chain_id = f.chain_id AND lower(t.tx_hash) = m.tx_hash
+)"""
+
+LOAD_APPLICATIONS_SQL = "WITH " + LOADED_APPLICATIONS_SQL + """
+SELECT * FROM loaded_applications
+"""
+
+APPLICATION_TX_SQL = "WITH " + LOADED_APPLICATIONS_SQL + """
+SELECT chain_id, round_address, project_key, application_id, tx_hash, tx_gas_price, tx_gas FROM loaded_applications
+"""
+
+GITHUB_REGISTRY_SQL = "WITH " + LOADED_APPLICATIONS_SQL + """
+SELECT chain_id, round_address, project_key, application_id, project_name, project_github, payout_address,
+       amount_usd, unique_contributors, project_desc
+FROM loaded_applications
+WHERE status = 'APPROVED' AND unique_contributors > 0 AND project_github IS NOT NULL AND project_github <> ''
+  AND project_github NOT IN ('https://github.com/operator-org')
+"""

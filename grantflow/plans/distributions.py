@@ -14,6 +14,7 @@ from grantflow.functions.addresses import ZERO_ADDRESS
 from grantflow.functions.amounts import hex_to_text, token_usd
 from grantflow.operators.asof import asof_backward
 from grantflow.operators.dedupe import first_per_key
+from grantflow.plans.rounds import STORED_ROUNDS_SQL
 from grantflow.schemas import DISTRIBUTION_KEY, ROUND_KEY
 
 # topics[0] of the event a payout contract emits when it publishes a distribution.
@@ -198,3 +199,63 @@ def wide_amounts(priced_config: DataFrame, distribution_docs: DataFrame) -> Data
         hex_to_text(F.col("item.originalMatchAmountInToken.hex")).alias("original_match_amount"),
     )
     return rows.filter((F.length("match_amount") >= 39) | (F.length("original_match_amount") >= 39))
+
+
+# Reference SQL (DuckDB) for prices, payout configuration and pricing.
+LOAD_PRICES_SQL = """
+SELECT chain_id, token, block_number, price_usd, price_time FROM (
+    SELECT chainId AS chain_id, lower(tokenAddress) AS token, TRY_CAST(blockNumber AS BIGINT) AS block_number,
+           priceInUsd AS price_usd, "timestamp" AS price_time,
+           row_number() OVER (PARTITION BY chainId, lower(tokenAddress), TRY_CAST(blockNumber AS BIGINT)
+                              ORDER BY id DESC) AS rn
+    FROM price_feed
+) WHERE rn = 1
+"""
+
+LATEST_DISTRIBUTION_EVENT_SQL = """
+SELECT chain_id, address, block_number, log_index, tx_hash FROM (
+    SELECT chain_id, lower(address) AS address, block_number, log_index, tx_hash,
+           row_number() OVER (PARTITION BY chain_id, lower(address) ORDER BY block_number DESC, log_index DESC) AS rn
+    FROM chain_logs WHERE topics[1] = '0xdc7180ca4affc84269428ed20ef950e745126f11691b010c4a7d49458421008f'
+) WHERE rn = 1
+"""
+
+TOKEN_METADATA_SQL = """
+SELECT chain_id, lower(token) AS token,
+       CASE WHEN lower(token) = '0x0000000000000000000000000000000000000000' THEN 18 ELSE any_value(token_decimals) END AS decimals,
+       CASE WHEN lower(token) = '0x0000000000000000000000000000000000000000' THEN 'ETH' ELSE any_value(token_symbol) END AS symbol
+FROM payout_state GROUP BY chain_id, lower(token)
+"""
+
+PAYOUT_CONFIG_SQL = STORED_ROUNDS_SQL + """,
+payout_config AS (
+    SELECT DISTINCT p.chain_id, lower(p.round_address) AS round_address, lower(p.payout_contract) AS payout_contract,
+           p.pointer, lower(p.token) AS token, p.token_decimals
+    FROM payout_state p
+    JOIN (SELECT DISTINCT chain_id, round_address FROM stored_rounds) r
+      ON r.chain_id = p.chain_id AND r.round_address = lower(p.round_address)
+    WHERE p.pointer IS NOT NULL AND length(p.pointer) > 0
+)"""
+
+ROUND_PAYOUT_CONFIG_SQL = "WITH " + PAYOUT_CONFIG_SQL + """
+SELECT c.chain_id, c.round_address, c.payout_contract, c.pointer, c.token,
+       EXISTS (SELECT 1 FROM distribution_docs d WHERE d.pointer = c.pointer AND d.matchingDistribution IS NOT NULL)
+           AS has_document
+FROM payout_config c
+"""
+
+PRICE_ASOF_SQL = "WITH " + PAYOUT_CONFIG_SQL + """,
+latest_event AS (
+    SELECT chain_id, lower(address) AS payout_contract, max(block_number) AS pricing_block
+    FROM chain_logs WHERE topics[1] = '0xdc7180ca4affc84269428ed20ef950e745126f11691b010c4a7d49458421008f'
+    GROUP BY ALL
+),
+prices AS (""" + LOAD_PRICES_SQL + """),
+probes AS (
+    SELECT c.chain_id, c.round_address, c.token, e.pricing_block
+    FROM payout_config c LEFT JOIN latest_event e USING (chain_id, payout_contract)
+)
+SELECT p.chain_id, p.round_address, p.token, p.pricing_block, x.block_number AS price_block, x.price_usd
+FROM probes p ASOF LEFT JOIN prices x
+  ON x.chain_id = p.chain_id AND x.token = p.token AND p.pricing_block >= x.block_number
+"""

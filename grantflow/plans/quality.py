@@ -111,3 +111,25 @@ def address_spellings(donation_feed: DataFrame, score_dump: DataFrame) -> DataFr
 def canonicalize(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rewrite address columns lower-case; callers then merge rows that became twins."""
     return df.withColumns({c: F.lower(c) for c in cols})
+
+
+# Reference SQL (DuckDB) of the audits over the landed feeds.
+MIXED_CASE_WALLETS_SQL = """
+SELECT DISTINCT donorAddress AS address, lower(donorAddress) AS lower_address
+FROM donation_feed WHERE donorAddress <> lower(donorAddress)
+"""
+
+CANONICALIZE_ADDRESSES_SQL = """
+SELECT lower(spelling) AS address, count(DISTINCT spelling) AS spellings, bool_or(spelling <> lower(spelling)) AS mixed
+FROM (SELECT donorAddress AS spelling FROM donation_feed UNION ALL SELECT passport.address FROM score_dump)
+WHERE regexp_full_match(spelling, '0x[0-9a-fA-F]{40}')
+GROUP BY lower(spelling)
+"""
+
+CHAIN_NAMES_SQL = """
+SELECT c.chain_id, n.chain_name FROM (
+    SELECT chainId AS chain_id FROM round_feed UNION SELECT chainId FROM donation_feed UNION SELECT chainId FROM price_feed
+) c LEFT JOIN (VALUES (1, 'eth'), (10, 'optimism'), (137, 'polygon'), (250, 'fantom'), (424, 'pgn'),
+                      (42161, 'arbitrum'), (534352, 'scroll')) n(chain_id, chain_name) USING (chain_id)
+WHERE c.chain_id IS NOT NULL
+"""

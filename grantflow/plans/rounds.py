@@ -174,3 +174,55 @@ def _looks_like_address(text: str) -> bool:
         and text.startswith("0x")
         and all(ch in "0123456789abcdefABCDEF" for ch in text[2:])
     )
+
+
+# Reference SQL (DuckDB, over the landed feeds as views) for the stored rounds.
+STORED_ROUNDS_SQL = """
+round_pulls AS (
+    SELECT *, chainId AS chain_id, lower(id) AS round_address,
+           CASE WHEN json_valid(roundMetadata)
+                THEN json_extract_string(roundMetadata, '$.programContractAddress') END AS program_text,
+           row_number() OVER (PARTITION BY chainId, lower(id)
+                              ORDER BY pulled_at DESC, TRY_CAST(updatedAtBlock AS BIGINT) DESC NULLS LAST) AS pull_rank
+    FROM round_feed
+    WHERE regexp_full_match(id, '0x[0-9a-fA-F]{40}')
+),
+stored_rounds AS (
+    SELECT chain_id, round_address,
+           CASE WHEN regexp_full_match(program_text, '0x[0-9a-fA-F]{40}') THEN lower(program_text)
+                ELSE '0x0000000000000000000000000000000000000000' END AS program_address,
+           totalAmountDonatedInUsd AS amount_usd, totalDonationsCount AS vote_count,
+           uniqueDonorsCount AS unique_contributors, lower(matchTokenAddress) AS token,
+           matchAmount AS match_amount, matchAmountInUsd AS match_amount_usd,
+           applicationMetadataCid AS application_meta_ptr, roundMetadataCid AS meta_ptr,
+           CASE WHEN TRY_CAST(applicationsStartTime AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+                THEN epoch_ms(TRY_CAST(applicationsStartTime AS BIGINT)) END AS applications_start,
+           CASE WHEN TRY_CAST(applicationsEndTime AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+                THEN epoch_ms(TRY_CAST(applicationsEndTime AS BIGINT)) END AS applications_end,
+           CASE WHEN TRY_CAST(donationsStartTime AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+                THEN epoch_ms(TRY_CAST(donationsStartTime AS BIGINT)) END AS round_start,
+           CASE WHEN TRY_CAST(donationsEndTime AS BIGINT) BETWEEN -62135596800000 AND 253402300799999
+                THEN epoch_ms(TRY_CAST(donationsEndTime AS BIGINT)) END AS round_end,
+           TRY_CAST(createdAtBlock AS BIGINT) AS created_block,
+           TRY_CAST(updatedAtBlock AS BIGINT) AS updated_block
+    FROM round_pulls WHERE pull_rank = 1
+)"""
+
+LOAD_ROUNDS_SQL = "WITH " + STORED_ROUNDS_SQL + """
+SELECT r.*, epoch_ms(c.block_time * 1000) AS created_at, epoch_ms(u.block_time * 1000) AS updated_at
+FROM stored_rounds r
+LEFT JOIN block_times c ON c.chain_id = r.chain_id AND c.block_number = r.created_block
+LEFT JOIN block_times u ON u.chain_id = r.chain_id AND u.block_number = r.updated_block
+"""
+
+LOAD_PROGRAMS_SQL = "WITH " + STORED_ROUNDS_SQL + """
+SELECT DISTINCT program_address FROM stored_rounds
+"""
+
+ROUND_BLOCK_TIMES_SQL = "WITH " + STORED_ROUNDS_SQL + """
+SELECT r.chain_id, r.round_address, r.created_block, epoch_ms(c.block_time * 1000) AS created_at,
+       r.updated_block, epoch_ms(u.block_time * 1000) AS updated_at
+FROM stored_rounds r
+LEFT JOIN block_times c ON c.chain_id = r.chain_id AND c.block_number = r.created_block
+LEFT JOIN block_times u ON u.chain_id = r.chain_id AND u.block_number = r.updated_block
+"""

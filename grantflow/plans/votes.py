@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantflow.functions.times import epoch_seconds
 from grantflow.operators.dedupe import first_per_key
 from grantflow.operators.merge import update_where
+from grantflow.plans.rounds import STORED_ROUNDS_SQL
 from grantflow.schemas import ROUND_KEY, VOTE_KEY
 
 VOTE_COLUMNS = [
@@ -16,8 +17,15 @@ VOTE_COLUMNS = [
     "amount_round_token",
 ]
 
-# The first arrival of a vote wins: earliest pull, then smallest id.
-FIRST_ARRIVAL = [F.col("pulled_at").asc(), F.col("vote_id").asc()]
+# Tie-breaks after (pulled_at, id): among copies of one pull, the most complete row wins.
+TIE_BREAK_COLUMNS = ["amount_usd", "amount_round_token", "amount", "block_number", "application_id",
+                     "voter", "grant_address", "token"]
+
+
+def first_arrival() -> list:
+    """The first arrival of a vote wins: earliest pull, then smallest id, then the most complete copy."""
+    return [F.col("pulled_at").asc(), F.col("vote_id").asc(),
+            *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]]
 
 
 def keyed_donations(donation_feed: DataFrame) -> DataFrame:
@@ -52,13 +60,13 @@ def load_votes(donations: DataFrame, projects: DataFrame) -> DataFrame:
     are not summed.  ``pulled_at`` is kept for incremental loads.
     """
     known = donations.join(projects, "project_key", "left_semi")
-    return first_per_key(known, VOTE_KEY, FIRST_ARRIVAL)
+    return first_per_key(known, VOTE_KEY, first_arrival())
 
 
 def unknown_project_votes(donations: DataFrame, projects: DataFrame) -> DataFrame:
     """Donations of stored rounds whose project no application names, kept for a later retry."""
     unknown = donations.join(projects, "project_key", "left_anti")
-    return first_per_key(unknown, VOTE_KEY, FIRST_ARRIVAL)
+    return first_per_key(unknown, VOTE_KEY, first_arrival())
 
 
 def first_pulls(donations: DataFrame) -> DataFrame:
@@ -121,3 +129,76 @@ def votes_on_chain(votes: DataFrame, rounds: DataFrame, chain_id: int) -> DataFr
     """Votes whose round is a stored round of the chain (a semi-join)."""
     chain_rounds = rounds.filter(F.col("chain_id") == F.lit(chain_id).cast("bigint")).select(*ROUND_KEY)
     return votes.join(chain_rounds, ROUND_KEY, "left_semi")
+
+
+# Reference SQL (DuckDB) for the curated votes, on top of the stored rounds.
+
+LOADED_VOTES_SQL = STORED_ROUNDS_SQL + """,
+round_keys AS (SELECT DISTINCT chain_id, round_address FROM stored_rounds),
+known_projects AS (
+    SELECT DISTINCT lower(a.projectId) AS project_key
+    FROM application_feed a JOIN round_keys r ON r.chain_id = a.chainId AND r.round_address = lower(a.roundId)
+),
+round_donations AS (
+    SELECT d.chainId AS chain_id, lower(d.roundId) AS round_address, lower(d.transactionHash) AS tx_hash,
+           lower(d.projectId) AS project_key, d.id AS vote_id, TRY_CAST(d.blockNumber AS BIGINT) AS block_number,
+           d.applicationId AS application_id, lower(d.donorAddress) AS voter,
+           lower(d.recipientAddress) AS grant_address, lower(d.tokenAddress) AS token, d.amount,
+           d.amountInUsd AS amount_usd, d.amountInRoundMatchToken AS amount_round_token, d.pulled_at
+    FROM donation_feed d JOIN round_keys r ON r.chain_id = d.chainId AND r.round_address = lower(d.roundId)
+),
+loaded_votes AS (
+    SELECT * EXCLUDE (arrival) FROM (
+        SELECT *, row_number() OVER (PARTITION BY chain_id, round_address, tx_hash, project_key
+                                     ORDER BY pulled_at, vote_id, amount_usd, amount_round_token, amount,
+                                              block_number, application_id, voter, grant_address, token) AS arrival
+        FROM round_donations WHERE project_key IN (SELECT project_key FROM known_projects)
+    ) WHERE arrival = 1
+),
+vote_gas AS (
+    SELECT v.chain_id, v.round_address, v.tx_hash, v.project_key, v.block_number, t.gas_price AS tx_gas_price,
+           t.gas AS tx_gas, epoch_ms(b.block_time * 1000) AS tx_time
+    FROM loaded_votes v
+    LEFT JOIN chain_txs t ON t.chain_id = v.chain_id AND lower(t.tx_hash) = v.tx_hash
+    LEFT JOIN block_times b ON b.chain_id = v.chain_id AND b.block_number = v.block_number
+)"""
+
+LOAD_VOTES_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT * EXCLUDE (pulled_at) FROM loaded_votes
+"""
+
+UNKNOWN_PROJECT_VOTES_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT chain_id, round_address, tx_hash, project_key, vote_id, voter, amount_usd FROM (
+    SELECT *, row_number() OVER (PARTITION BY chain_id, round_address, tx_hash, project_key
+                                 ORDER BY pulled_at, vote_id, amount_usd, amount_round_token, amount,
+                                          block_number, application_id, voter, grant_address, token) AS arrival
+    FROM round_donations WHERE project_key NOT IN (SELECT project_key FROM known_projects)
+) WHERE arrival = 1
+"""
+
+FILL_VOTE_GAS_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT chain_id, round_address, tx_hash, project_key, tx_gas_price, tx_gas, tx_time FROM vote_gas
+"""
+
+PENDING_VOTES_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT chain_id, round_address, tx_hash, project_key, block_number FROM vote_gas
+WHERE tx_time IS NULL AND chain_id = 1
+"""
+
+PENDING_TRANSACTIONS_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT chain_id, tx_hash, min(block_number) AS block_number, count(*) AS votes FROM vote_gas
+WHERE tx_time IS NULL GROUP BY chain_id, tx_hash
+"""
+
+VOTES_ON_CHAIN_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT chain_id, round_address, tx_hash, project_key, voter, grant_address, amount_usd
+FROM loaded_votes WHERE (chain_id, round_address) IN (SELECT chain_id, round_address FROM round_keys WHERE chain_id = 1)
+"""
+
+BADGE_WORK_LIST_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT DISTINCT voter AS address FROM loaded_votes
+"""
+
+LOAD_PROJECTS_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT project_key FROM known_projects
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from grantflow.functions.addresses import is_address
 from grantflow.functions.times import day_month_year_text, iso_instant_seconds, utc_datetime_text
 from grantflow.operators.dedupe import first_per_key
+from grantflow.plans.votes import LOADED_VOTES_SQL
 from grantflow.schemas import BADGE_KEY, ENTITY_LABEL_KEY
 
 # The scoring community whose scores the warehouse keeps.
@@ -137,3 +138,52 @@ def load_entity_labels(label_payloads: DataFrame, wallets: DataFrame) -> DataFra
         "fetched_at",
     )
     return first_per_key(rows, ENTITY_LABEL_KEY, [F.col("fetched_at").asc()]).drop("fetched_at")
+
+
+# Reference SQL (DuckDB) for wallets and scores, on top of the curated votes' CTEs.
+CURRENT_SCORES_SQL = LOADED_VOTES_SQL + """,
+valid_lines AS (
+    SELECT *, lower(passport.address) AS address FROM score_dump
+    WHERE passport IS NOT NULL AND regexp_full_match(passport.address, '0x[0-9a-fA-F]{40}')
+      AND TRY_CAST(passport.community AS DOUBLE) = 335
+),
+good_lines AS (
+    SELECT * FROM valid_lines
+    WHERE (evidence.rawScore IS NULL OR TRY_CAST(evidence.rawScore AS DOUBLE) IS NOT NULL)
+      AND (evidence.threshold IS NULL OR TRY_CAST(evidence.threshold AS DOUBLE) IS NOT NULL)
+      AND TRY_CAST(last_score_timestamp AS TIMESTAMPTZ) IS NOT NULL
+),
+current_scores AS (
+    SELECT address, COALESCE(TRY_CAST(evidence.rawScore AS DOUBLE), 0) AS score,
+           COALESCE(TRY_CAST(evidence.threshold AS DOUBLE), 0) AS threshold,
+           date_trunc('second', TRY_CAST(last_score_timestamp AS TIMESTAMPTZ)) AS score_time
+    FROM (SELECT *, row_number() OVER (PARTITION BY address ORDER BY dump_date DESC, line_no DESC) AS rn
+          FROM good_lines) WHERE rn = 1
+)"""
+
+LOAD_SCORES_SQL = "WITH " + CURRENT_SCORES_SQL + """
+SELECT address, score, threshold, score_time FROM current_scores
+"""
+
+VALID_SCORES_SQL = "WITH " + CURRENT_SCORES_SQL + """
+SELECT line_no, dump_date, address FROM valid_lines
+"""
+
+LOAD_WALLETS_SQL = "WITH " + CURRENT_SCORES_SQL + """
+SELECT voter AS address FROM round_donations UNION SELECT address FROM valid_lines
+"""
+
+VOTER_SCORES_SQL = "WITH " + CURRENT_SCORES_SQL + """
+SELECT v.voter, count(*) AS votes, sum(v.amount_usd) AS usd, any_value(s.score) AS score,
+       any_value(s.threshold) AS threshold,
+       CASE WHEN any_value(s.score) IS NOT NULL THEN any_value(s.score) >= any_value(s.threshold) END AS passes
+FROM loaded_votes v LEFT JOIN current_scores s ON s.address = v.voter GROUP BY v.voter
+"""
+
+EXPORT_TRACKED_ADDRESSES_SQL = "WITH " + CURRENT_SCORES_SQL + """,
+voters AS (SELECT DISTINCT voter AS address FROM loaded_votes)
+SELECT COALESCE(v.address, s.address) AS address, v.address IS NOT NULL AS is_voter,
+       s.address IS NOT NULL AS is_holder, s.score, s.score_time
+FROM voters v FULL OUTER JOIN current_scores s ON s.address = v.address
+WHERE v.address IS NOT NULL OR s.score > 0
+"""

@@ -18,7 +18,9 @@ from grantflow.schemas import SCORE_DUMP
 from grantflow.session import join_path
 from grantflow.streaming.state import read_batches, stream_source_path, write_batch
 
-LATEST_LINE = [F.col("dump_date").desc(), F.col("line_no").desc()]
+def latest_line() -> list:
+    """The latest line wins: latest dump date, then larger line number."""
+    return [F.col("dump_date").desc(), F.col("line_no").desc()]
 
 
 def _score_schema(spark: SparkSession):
@@ -36,7 +38,7 @@ def current_scores(spark: SparkSession, root: str) -> DataFrame:
     state = read_batches(spark, root, "scores", _score_schema(spark))
     if state is None:
         return spark.createDataFrame([], _score_schema(spark))
-    return first_per_key(state.drop("batch"), ["address"], LATEST_LINE)
+    return first_per_key(state.drop("batch"), ["address"], latest_line())
 
 
 def run_score_stream(

@@ -63,7 +63,7 @@ def process_vote_batch(
     known_projects = projects()
     known = candidates.join(known_projects, "project_key", "left_semi")
     unknown = candidates.join(known_projects, "project_key", "left_anti")
-    write_batch(first_per_key(known, VOTE_KEY, vote_plans.FIRST_ARRIVAL), root, "votes", batch_id)
+    write_batch(first_per_key(known, VOTE_KEY, vote_plans.first_arrival()), root, "votes", batch_id)
     write_batch(unknown, root, "rejects", batch_id)
 
 
@@ -72,7 +72,7 @@ def current_votes(spark: SparkSession, root: str) -> DataFrame:
     state = read_batches(spark, root, "votes", _state_schema(spark))
     if state is None:
         return spark.createDataFrame([], _state_schema(spark))
-    return first_per_key(state.drop("batch"), VOTE_KEY, vote_plans.FIRST_ARRIVAL)
+    return first_per_key(state.drop("batch"), VOTE_KEY, vote_plans.first_arrival())
 
 
 def current_rejects(spark: SparkSession, root: str) -> DataFrame:
