@@ -118,7 +118,7 @@ def votes_on_chain(spark: SparkSession, folder: str, chain_id: int = 1) -> DataF
 
 def round_summary(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return analytics.round_summary(wh.round_keys, wh.votes)
+    return analytics.round_summary(wh.stored_round_keys, wh.votes)
 
 
 def round_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

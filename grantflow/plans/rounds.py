@@ -101,14 +101,21 @@ def load_rounds(round_feed: DataFrame, block_times: DataFrame) -> DataFrame:
 
 
 def round_keys(round_feed: DataFrame) -> DataFrame:
-    """Keys of the rounds that the load keeps: every valid round id, lower-cased."""
-    return (
-        round_feed.filter(is_address(F.col("id")))
-        .select(F.col("chainId").alias("chain_id"), F.lower("id").alias("round_address"))
-        .distinct()
+    """Keys of the rounds that the load keeps: every valid round id, lower-cased.
+
+    Repeated pulls repeat a key.  That is harmless for the semi-joins that use
+    this set and saves a shuffle; use :func:`stored_round_keys` for one row per round.
+    """
+    return round_feed.filter(is_address(F.col("id"))).select(
+        F.col("chainId").alias("chain_id"), F.lower("id").alias("round_address")
     )
 
 
+def stored_round_keys(round_feed: DataFrame) -> DataFrame:
+    """One row per stored round."""
+    return round_keys(round_feed).distinct()
+
+
 def distinct_programs(rounds: DataFrame) -> DataFrame:
     """Program dimension: every program address of the rounds, the zero address included."""
     return rounds.select("program_address").distinct()
@@ -156,7 +163,7 @@ def close_flags(
 
 def scope_rounds(rounds: DataFrame, chain_id: int, round_address: str | None = None) -> DataFrame:
     """Rounds of one chain, or one round of it; an invalid or unknown round raises ``ValueError``."""
-    scoped = rounds.filter(F.col("chain_id") == F.lit(chain_id).cast("bigint"))
+    scoped = rounds.filter(F.col("chain_id") == F.lit(chain_id).cast("bigint")).select(*ROUND_KEY).distinct()
     if round_address is None:
         return scoped.select(*ROUND_KEY)
     if not _looks_like_address(round_address):

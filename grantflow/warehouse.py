@@ -49,6 +49,10 @@ class Warehouse:
     def round_keys(self) -> DataFrame:
         return round_plans.round_keys(self.feeds.round_feed)
 
+    @cached_property
+    def stored_round_keys(self) -> DataFrame:
+        return round_plans.stored_round_keys(self.feeds.round_feed)
+
     @cached_property
     def rounds_full(self) -> DataFrame:
         return round_plans.load_rounds(self.feeds.round_feed, self.feeds.block_times)
