@@ -81,6 +81,6 @@ def refresh_chain(warehouse, target_root: str, chain_id: int = 1, round_address:
     for name in TABLES:
         location = join_path(target_root, name)
         write_table(written[name], location)
-        counts.append(read_table(spark, location).agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name)))
+        counts.append(read_table(spark, location, written[name].schema).agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name)))
     return reduce(DataFrame.unionByName, counts).select("table", "rows")
 
