@@ -40,11 +40,23 @@ ORACLE_SQL: dict[str, str] = {
     "load_wallets": wallets.LOAD_WALLETS_SQL,
     "voter_scores": wallets.VOTER_SCORES_SQL,
     "export_tracked_addresses": wallets.EXPORT_TRACKED_ADDRESSES_SQL,
+    "load_badges": wallets.LOAD_BADGES_SQL,
+    "donor_badges": wallets.DONOR_BADGES_SQL,
+    "badge_event_counts": wallets.BADGE_EVENT_COUNTS_SQL,
+    "load_entity_labels": wallets.LOAD_ENTITY_LABELS_SQL,
+    "labeled_donors": wallets.LABELED_DONORS_SQL,
     "load_prices": distributions.LOAD_PRICES_SQL,
     "latest_distribution_event": distributions.LATEST_DISTRIBUTION_EVENT_SQL,
     "token_metadata": distributions.TOKEN_METADATA_SQL,
     "round_payout_config": distributions.ROUND_PAYOUT_CONFIG_SQL,
     "price_asof": distributions.PRICE_ASOF_SQL,
+    "stamp_breakdown": wallets.STAMP_BREAKDOWN_SQL,
+    "round_close_flags": analytics.ROUND_CLOSE_FLAGS_SQL,
+    "token_mix": analytics.TOKEN_MIX_SQL,
+    "gas_by_round": analytics.GAS_BY_ROUND_SQL,
+    "load_counts": analytics.LOAD_COUNTS_SQL,
+    "orphan_rows": quality.ORPHAN_ROWS_SQL,
+    "constraint_violations": quality.CONSTRAINT_VIOLATIONS_SQL,
     "mixed_case_wallets": quality.MIXED_CASE_WALLETS_SQL,
     "canonicalize_addresses": quality.CANONICALIZE_ADDRESSES_SQL,
     "chain_names": quality.CHAIN_NAMES_SQL,

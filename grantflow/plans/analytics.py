@@ -505,3 +505,48 @@ FROM stored_rounds r
 LEFT JOIN lv USING (chain_id, round_address) LEFT JOIN la USING (chain_id, round_address)
 LEFT JOIN fa USING (chain_id, round_address)
 """
+
+ROUND_CLOSE_FLAGS_SQL = "WITH " + LOADED_VOTES_SQL + """,
+as_of AS (SELECT max(pulled_at) AS t FROM round_feed)
+SELECT r.chain_id, r.round_address,
+       COALESCE(r.applications_end IS NOT NULL AND (SELECT t FROM as_of) > r.applications_end, false) AS applications_closed,
+       COALESCE(r.round_end IS NOT NULL AND (SELECT t FROM as_of) > r.round_end
+                AND EXISTS (SELECT 1 FROM loaded_votes v WHERE v.chain_id = r.chain_id AND v.round_address = r.round_address),
+                false) AS votes_closed,
+       false AS scores_closed
+FROM stored_rounds r
+"""
+
+TOKEN_MIX_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT chain_id, round_address, token, count(*) AS votes,
+       CASE WHEN bool_and(regexp_full_match(amount, '[0-9]+')) THEN CAST(sum(TRY_CAST(amount AS HUGEINT)) AS VARCHAR) END
+           AS amount,
+       sum(amount_usd) AS usd
+FROM loaded_votes GROUP BY chain_id, round_address, token
+"""
+
+GAS_BY_ROUND_SQL = "WITH " + LOADED_VOTES_SQL + """,
+txs AS (SELECT DISTINCT chain_id, round_address, tx_hash, tx_gas, tx_gas_price FROM vote_gas)
+SELECT chain_id, round_address, count(tx_gas) AS transactions, sum(tx_gas) AS gas,
+       CAST(sum(CAST(tx_gas AS HUGEINT) * tx_gas_price) AS VARCHAR) AS fee_wei,
+       count(*) - count(tx_gas) AS unknown
+FROM txs GROUP BY chain_id, round_address
+"""
+
+LOAD_COUNTS_SQL = "WITH " + LOADED_APPLICATIONS_SQL + """
+SELECT 'chain' AS level, chain_id, NULL AS round_address, count(*) AS rounds, count(DISTINCT program_address) AS programs,
+       NULL::BIGINT AS applications, NULL::BIGINT AS votes, NULL::BIGINT AS wallets
+FROM stored_rounds GROUP BY chain_id
+UNION ALL
+SELECT 'round', r.chain_id, r.round_address, NULL, NULL,
+       (SELECT count(*) FROM app_last a WHERE a.chain_id = r.chain_id AND a.round_address = r.round_address),
+       (SELECT count(*) FROM loaded_votes v WHERE v.chain_id = r.chain_id AND v.round_address = r.round_address),
+       NULL
+FROM stored_rounds r
+UNION ALL
+SELECT 'all', NULL, NULL, NULL, NULL, NULL, NULL,
+       (SELECT count(*) FROM (SELECT voter FROM round_donations UNION
+                              SELECT lower(passport.address) FROM score_dump
+                              WHERE passport IS NOT NULL AND regexp_full_match(passport.address, '0x[0-9a-fA-F]{40}')
+                                AND TRY_CAST(passport.community AS DOUBLE) = 335))
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.addresses import is_address
+from grantflow.plans.wallets import CURRENT_SCORES_SQL
 
 # Chain id to chain name, for every chain the warehouse loads.
 CHAIN_NAMES = [
@@ -133,3 +134,57 @@ SELECT c.chain_id, n.chain_name FROM (
                       (42161, 'arbitrum'), (534352, 'scroll')) n(chain_id, chain_name) USING (chain_id)
 WHERE c.chain_id IS NOT NULL
 """
+
+ORPHAN_ROWS_SQL = "WITH " + CURRENT_SCORES_SQL + """,
+wallet_set AS (SELECT voter AS address FROM round_donations UNION SELECT address FROM valid_lines),
+checks AS (
+    SELECT 'donation_round' AS relation, (chainId, lower(roundId)) AS k FROM donation_feed
+    WHERE roundId IS NOT NULL AND (chainId, lower(roundId)) NOT IN (SELECT (chain_id, round_address) FROM round_keys)
+    UNION ALL
+    SELECT 'donation_project', (lower(projectId), NULL) FROM donation_feed
+    WHERE projectId IS NOT NULL AND lower(projectId) NOT IN (SELECT project_key FROM known_projects)
+    UNION ALL
+    SELECT 'application_round', (chainId, lower(roundId)) FROM application_feed
+    WHERE roundId IS NOT NULL AND (chainId, lower(roundId)) NOT IN (SELECT (chain_id, round_address) FROM round_keys)
+    UNION ALL
+    SELECT 'badge_wallet', (lower(address), NULL) FROM badge_payloads
+    WHERE address IS NOT NULL AND lower(address) NOT IN (SELECT address FROM wallet_set)
+    UNION ALL
+    SELECT 'label_wallet', (lower(address), NULL) FROM label_payloads
+    WHERE address IS NOT NULL AND lower(address) NOT IN (SELECT address FROM wallet_set)
+    UNION ALL
+    SELECT 'payout_round', (chain_id, lower(round_address)) FROM payout_state
+    WHERE round_address IS NOT NULL
+      AND (chain_id, lower(round_address)) NOT IN (SELECT (chain_id, round_address) FROM round_keys)
+    UNION ALL
+    SELECT 'document_pointer', (pointer, NULL) FROM payout_state
+    WHERE length(pointer) > 0 AND pointer NOT IN (SELECT pointer FROM distribution_docs)
+),
+relations(relation) AS (VALUES ('donation_round'), ('donation_project'), ('application_round'), ('badge_wallet'),
+                               ('label_wallet'), ('payout_round'), ('document_pointer'))
+SELECT r.relation, count(c.k) AS orphans, count(DISTINCT c.k) AS distinct_keys
+FROM relations r LEFT JOIN checks c USING (relation) GROUP BY r.relation
+"""
+
+CONSTRAINT_VIOLATIONS_SQL = """
+WITH keyed AS (
+    SELECT 'rounds' AS feed, [chainId::VARCHAR, lower(id)] AS k, to_json(r)::VARCHAR AS row_text FROM round_feed r
+    UNION ALL
+    SELECT 'applications', [chainId::VARCHAR, lower(roundId), lower(projectId), id], to_json(a)::VARCHAR
+    FROM application_feed a
+    UNION ALL
+    SELECT 'votes', [chainId::VARCHAR, lower(roundId), lower(transactionHash), lower(projectId)], to_json(d)::VARCHAR
+    FROM donation_feed d
+    UNION ALL
+    SELECT 'scores', [lower(passport.address)], to_json(s)::VARCHAR FROM score_dump s
+),
+per_key AS (SELECT feed, k, count(*) AS n FROM keyed GROUP BY feed, k),
+per_row AS (SELECT feed, row_text, count(*) AS n FROM keyed GROUP BY feed, row_text)
+SELECT f.feed,
+       (SELECT count(*) FROM per_key p WHERE p.feed = f.feed AND p.n > 1) AS duplicate_keys,
+       (SELECT COALESCE(sum(n - 1), 0) FROM per_key p WHERE p.feed = f.feed)::BIGINT AS duplicate_rows,
+       (SELECT COALESCE(sum(n - 1), 0) FROM per_row p WHERE p.feed = f.feed)::BIGINT AS exact_copies,
+       (SELECT count(*) FROM keyed x WHERE x.feed = f.feed AND list_contains(list_transform(x.k, lambda e: e IS NULL), true))
+           AS null_keys
+FROM (VALUES ('rounds'), ('applications'), ('votes'), ('scores')) f(feed)
+"""

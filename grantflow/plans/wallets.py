@@ -187,3 +187,95 @@ SELECT COALESCE(v.address, s.address) AS address, v.address IS NOT NULL AS is_vo
 FROM voters v FULL OUTER JOIN current_scores s ON s.address = v.address
 WHERE v.address IS NOT NULL OR s.score > 0
 """
+
+BADGES_SQL = CURRENT_SCORES_SQL + """,
+badge_items AS (
+    SELECT b.fetched_at, unnest(b.response) AS item
+    FROM badge_payloads b WHERE lower(b.address) IN (SELECT voter FROM loaded_votes)
+),
+loaded_badges AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT item.event.fancy_id AS fancy_id, lower(item.owner) AS owner, item.tokenId AS token_id,
+               item.event.id AS event_id, item.event.name AS name, item.event.event_url AS event_url,
+               item.event.image_url AS image_url, item.event.country AS country, item.event.city AS city,
+               item.event.description AS description, item.event.year AS year,
+               CAST(TRY_STRPTIME(item.event.start_date, '%d-%b-%Y') AS DATE) AS start_date,
+               CAST(TRY_STRPTIME(item.event.end_date, '%d-%b-%Y') AS DATE) AS end_date,
+               CAST(TRY_STRPTIME(item.event.expiry_date, '%d-%b-%Y') AS DATE) AS expiry_date,
+               item.event.supply AS supply, item.chain AS chain,
+               TRY_STRPTIME(item.created, '%Y-%m-%d %H:%M:%S') AS created,
+               row_number() OVER (PARTITION BY item.event.fancy_id, lower(item.owner), item.tokenId
+                                  ORDER BY fetched_at) AS rn
+        FROM badge_items WHERE item IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+LOAD_BADGES_SQL = "WITH " + BADGES_SQL + """
+SELECT * FROM loaded_badges
+"""
+
+DONOR_BADGES_SQL = "WITH " + BADGES_SQL + """
+SELECT v.voter, count(b.owner) AS badges, count(DISTINCT b.event_id) AS events, min(b.created) AS first_badge
+FROM (SELECT DISTINCT voter FROM loaded_votes) v LEFT JOIN loaded_badges b ON b.owner = v.voter
+GROUP BY v.voter
+"""
+
+BADGE_EVENT_COUNTS_SQL = "WITH " + BADGES_SQL + """,
+holders AS (SELECT DISTINCT event_id, owner AS voter FROM loaded_badges),
+per_voter AS (SELECT voter, sum(amount_usd) AS usd FROM loaded_votes GROUP BY voter),
+names AS (SELECT event_id, arg_min(name, (owner, token_id)) AS name FROM loaded_badges GROUP BY event_id)
+SELECT h.event_id, any_value(n.name) AS name, count(*) AS holders, sum(p.usd) AS usd
+FROM holders h JOIN per_voter p USING (voter) LEFT JOIN names n USING (event_id)
+GROUP BY h.event_id
+"""
+
+LABELS_SQL = CURRENT_SCORES_SQL + """,
+wallet_set AS (SELECT voter AS address FROM round_donations UNION SELECT address FROM valid_lines),
+label_items AS (
+    SELECT lower(l.address) AS address, l.fetched_at, unnest(l.response) AS item
+    FROM label_payloads l WHERE lower(l.address) IN (SELECT address FROM wallet_set)
+),
+loaded_labels AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT address, item.chain AS chain, item.entity.name AS entity_name, item.entity.note AS entity_note,
+               item.entity.id AS entity_id, item.entity.type AS entity_type, item.entity.service AS entity_service,
+               item.entity.addresses AS entity_addresses, item.entity.website AS entity_website,
+               item.entity.twitter AS entity_twitter, item.entity.crunchbase AS entity_crunchbase,
+               item.entity.linkedin AS entity_linkedin, item.label.name AS label_name,
+               item.label.address AS label_address, item.label.chainType AS label_chain_type,
+               item.contract AS is_contract, item.isUserAddress AS is_user_address,
+               row_number() OVER (PARTITION BY address, item.chain ORDER BY fetched_at) AS rn
+        FROM label_items WHERE item IS NOT NULL
+    ) WHERE rn = 1
+)"""
+
+LOAD_ENTITY_LABELS_SQL = "WITH " + LABELS_SQL + """
+SELECT * FROM loaded_labels
+"""
+
+LABELED_DONORS_SQL = "WITH " + LABELS_SQL + """,
+per_voter AS (SELECT voter, count(*) AS votes, sum(amount_usd) AS usd FROM loaded_votes GROUP BY voter)
+SELECT l.chain, l.entity_type, count(DISTINCT l.address) AS voters, CAST(sum(p.votes) AS BIGINT) AS votes,
+       sum(p.usd) AS usd
+FROM loaded_labels l JOIN per_voter p ON p.voter = l.address
+GROUP BY l.chain, l.entity_type
+"""
+
+STAMP_BREAKDOWN_SQL = "WITH " + CURRENT_SCORES_SQL + """,
+current_lines AS (
+    SELECT address, stamp_scores FROM (
+        SELECT *, row_number() OVER (PARTITION BY address ORDER BY dump_date DESC, line_no DESC) AS rn FROM good_lines
+    ) WHERE rn = 1
+),
+stamps AS (
+    SELECT address, s.stamp, s.score, pos FROM (
+        SELECT address, unnest(stamp_scores) AS s, generate_subscripts(stamp_scores, 1) AS pos FROM current_lines
+    ) WHERE s.stamp IS NOT NULL
+),
+last_value AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY address, stamp ORDER BY pos DESC) AS rn FROM stamps)
+    WHERE rn = 1
+)
+SELECT stamp, count(DISTINCT address) AS holders, avg(TRY_CAST(score AS DOUBLE)) AS mean_score
+FROM last_value GROUP BY stamp
+"""
