@@ -290,7 +290,8 @@ def match_share_check(distributions: DataFrame, applications: DataFrame) -> Data
         F.count(F.lit(1)).alias("items"),
         F.sum("match_pool_percentage").alias("share_sum"),
         F.count_if(F.col("__known").isNull()).alias("unknown_items"),
-        F.count_if(F.coalesce(F.col("status"), F.lit("")) != "APPROVED").alias("not_approved"),
+        # Items without an application are counted in unknown_items, not here.
+        F.count_if(F.col("status") != "APPROVED").alias("not_approved"),
         F.count_if(F.length("match_amount") > 38).alias("wide_amounts"),
     )
 
