@@ -87,12 +87,12 @@ def load_entity_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def donor_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Per voter: USD donated and distinct projects, recipients and rounds, largest first."""
-    return analytics.donor_leaderboard(Warehouse(spark, folder).votes)
+    return analytics.donor_leaderboard(Warehouse(spark, folder).votes_with("voter", "grant_address", "amount_usd"))
 
 
 def self_donations(spark: SparkSession, folder: str) -> DataFrame:
     """Votes whose donor is the recipient."""
-    return analytics.self_donations(Warehouse(spark, folder).votes)
+    return analytics.self_donations(Warehouse(spark, folder).votes_with("voter", "grant_address", "amount_usd"))
 
 
 def github_registry(
@@ -105,35 +105,37 @@ def github_registry(
 def top_chain_donations(spark: SparkSession, folder: str, chain_id: int = 1, k: int = 10) -> DataFrame:
     """The k largest single votes on a chain."""
     wh = Warehouse(spark, folder)
-    return analytics.top_chain_donations(vote_plans.votes_on_chain(wh.votes, wh.round_keys, chain_id), k)
+    votes = wh.votes_with("voter", "grant_address", "amount_usd")
+    return analytics.top_chain_donations(vote_plans.votes_on_chain(votes, wh.round_keys, chain_id), k)
 
 
 def votes_on_chain(spark: SparkSession, folder: str, chain_id: int = 1) -> DataFrame:
     """Votes whose round is a stored round of the chain."""
     wh = Warehouse(spark, folder)
-    return vote_plans.votes_on_chain(wh.votes, wh.round_keys, chain_id).select(
+    votes = wh.votes_with("voter", "grant_address", "amount_usd")
+    return vote_plans.votes_on_chain(votes, wh.round_keys, chain_id).select(
         *VOTE_KEY, "voter", "grant_address", "amount_usd"
     )
 
 
 def round_summary(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return analytics.round_summary(wh.stored_round_keys, wh.votes)
+    return analytics.round_summary(wh.stored_round_keys, wh.votes_with("voter", "amount_usd"))
 
 
 def round_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
-    return analytics.round_reconciliation(rounds, wh.votes)
+    return analytics.round_reconciliation(rounds, wh.votes_with("voter", "amount_usd"))
 
 
 def project_funding(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return analytics.project_funding(wh.applications_core, wh.votes, wh.distributions)
+    return analytics.project_funding(wh.applications_core, wh.votes_with("voter", "amount_usd"), wh.distributions)
 
 
 def round_top_projects(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    return analytics.round_top_projects(Warehouse(spark, folder).votes, k)
+    return analytics.round_top_projects(Warehouse(spark, folder).votes_with("voter", "amount_usd"), k)
 
 
 def chain_daily_donations(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +143,7 @@ def chain_daily_donations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.token_mix(Warehouse(spark, folder).votes)
+    return analytics.token_mix(Warehouse(spark, folder).votes_with("token", "amount", "amount_usd"))
 
 
 def fill_vote_gas(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,17 +226,17 @@ def export_tracked_addresses(spark: SparkSession, folder: str, target: str | Non
 
 def voter_scores(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return analytics.voter_scores(wh.votes, wh.scores())
+    return analytics.voter_scores(wh.votes_with("voter", "amount_usd"), wh.scores())
 
 
 def donor_badges(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return analytics.donor_badges(wh.votes, wh.badges)
+    return analytics.donor_badges(wh.votes_with("voter"), wh.badges)
 
 
 def labeled_donors(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return analytics.labeled_donors(wh.votes, wh.entity_labels)
+    return analytics.labeled_donors(wh.votes_with("voter", "amount_usd"), wh.entity_labels)
 
 
 def gas_by_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,31 +249,31 @@ def stamp_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def badge_event_counts(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return analytics.badge_event_counts(wh.badges, wh.votes)
+    return analytics.badge_event_counts(wh.badges, wh.votes_with("voter", "amount_usd"))
 
 
 def project_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
-    return analytics.project_history(wh.projects, wh.applications_core, wh.votes, rounds)
+    return analytics.project_history(wh.projects, wh.applications_core, wh.votes_with("amount_usd"), rounds)
 
 
 def late_donations(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
-    return analytics.late_donations(wh.votes, vote_plans.first_pulls(wh.donations), rounds)
+    return analytics.late_donations(wh.votes_with(), vote_plans.first_pulls(wh.donations), rounds)
 
 
 def load_coverage(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
-    return analytics.load_coverage(rounds, wh.votes, wh.applications_core, wh.application_rows)
+    return analytics.load_coverage(rounds, wh.votes_with(), wh.applications_core, wh.application_rows)
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
-    return analytics.load_counts(rounds, wh.applications_core, wh.votes, wh.wallets)
+    return analytics.load_counts(rounds, wh.applications_core, wh.votes_with(), wh.wallets)
 
 
 def wallet_page(spark: SparkSession, folder: str, after: str = "", n: int = 100) -> DataFrame:

@@ -22,10 +22,14 @@ TIE_BREAK_COLUMNS = ["amount_usd", "amount_round_token", "amount", "block_number
                      "voter", "grant_address", "token"]
 
 
-def first_arrival() -> list:
-    """The first arrival of a vote wins: earliest pull, then smallest id, then the most complete copy."""
-    return [F.col("pulled_at").asc(), F.col("vote_id").asc(),
-            *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS]]
+def first_arrival(columns: list[str] | None = None) -> list:
+    """The first arrival of a vote wins: earliest pull, then smallest id, then the most complete copy.
+
+    ``columns`` limits the completeness tie-break to the columns a report
+    reads, so that the scan can skip the others.
+    """
+    ties = [c for c in TIE_BREAK_COLUMNS if columns is None or c in columns]
+    return [F.col("pulled_at").asc(), F.col("vote_id").asc(), *[F.col(c).asc_nulls_last() for c in ties]]
 
 
 def keyed_donations(donation_feed: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def load_votes(donations: DataFrame, projects: DataFrame) -> DataFrame:
     are not summed.  ``pulled_at`` is kept for incremental loads.
     """
     known = donations.join(projects, "project_key", "left_semi")
-    return first_per_key(known, VOTE_KEY, first_arrival())
+    return first_per_key(known, VOTE_KEY, first_arrival(donations.columns))
 
 
 def unknown_project_votes(donations: DataFrame, projects: DataFrame) -> DataFrame:

@@ -104,6 +104,15 @@ class Warehouse:
     def votes(self) -> DataFrame:
         return self.votes_full.select(*vote_plans.VOTE_COLUMNS)
 
+    def votes_with(self, *columns: str) -> DataFrame:
+        """Curated votes holding only the key, ``vote_id`` and ``columns``.
+
+        The donation scan then reads only those columns; the first-arrival
+        tie-break among copies of one pull looks at the same columns.
+        """
+        donations = self.donations.select(*vote_plans.VOTE_KEY, "vote_id", "pulled_at", *columns)
+        return vote_plans.load_votes(donations, self.projects).select(*vote_plans.VOTE_KEY, "vote_id", *columns)
+
     @cached_property
     def vote_rejects(self) -> DataFrame:
         return vote_plans.unknown_project_votes(self.donations, self.projects)
