@@ -70,17 +70,24 @@ def refresh_chain(warehouse, target_root: str, chain_id: int = 1, round_address:
     meta = vote_plans.vote_tx_metadata(votes, warehouse.feeds.chain_txs, warehouse.feeds.block_times)
     votes = vote_plans.fill_vote_gas(votes, meta)
 
-    when = warehouse.load_time() if as_of is None else as_of
-    flags = round_plans.close_flags(rounds, votes, when, _stored(spark, stored_root, "round_flags"))
-
-    written = {
-        "rounds": rounds, "round_flags": flags, "distributions": distributions,
-        "applications": applications, "projects": projects, "votes": votes,
+    # Each table is written once; the flags are then computed from the written
+    # rounds and votes, so the vote plan is not evaluated a second time.
+    staged = {
+        "rounds": rounds, "distributions": distributions, "applications": applications,
+        "projects": projects, "votes": votes,
     }
-    counts = []
-    for name in TABLES:
+    written = {}
+    for name, df in staged.items():
         location = join_path(target_root, name)
-        write_table(written[name], location)
-        counts.append(read_table(spark, location, written[name].schema).agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name)))
-    return reduce(DataFrame.unionByName, counts).select("table", "rows")
+        write_table(df, location)
+        written[name] = read_table(spark, location, df.schema)
 
+    when = warehouse.load_time() if as_of is None else as_of
+    flags = round_plans.close_flags(written["rounds"], written["votes"], when,
+                                    _stored(spark, stored_root, "round_flags"))
+    location = join_path(target_root, "round_flags")
+    write_table(flags, location)
+    written["round_flags"] = read_table(spark, location, flags.schema)
+
+    counts = [written[name].agg(F.count(F.lit(1)).alias("rows")).withColumn("table", F.lit(name)) for name in TABLES]
+    return reduce(DataFrame.unionByName, counts).select("table", "rows")
