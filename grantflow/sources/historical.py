@@ -49,11 +49,15 @@ HISTORICAL_SCHEMAS: dict[str, StructType] = {
 }
 
 
-def scan_historical(spark: SparkSession, folder: str, table: str, fmt: str = "csv") -> DataFrame:
+def scan_historical(
+    spark: SparkSession, folder: str, table: str, fmt: str = "csv", multi_line: bool = False
+) -> DataFrame:
     """Scan ``<folder>/<table>`` (CSV with a header, or Parquet) with the table's declared schema.
 
     Malformed CSV values become null instead of failing the scan; a row
     without an ``id`` is dropped, as ``id`` is the only required column.
+    ``multi_line`` admits quoted values that span lines; Spark then reads each
+    CSV file in one task, so it is off unless an archive needs it.
     """
     schema = HISTORICAL_SCHEMAS[table]
     location = join_path(folder, table)
@@ -63,6 +67,7 @@ def scan_historical(spark: SparkSession, folder: str, table: str, fmt: str = "cs
             .option("header", True)
             .option("mode", "PERMISSIVE")
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")
+            .option("multiLine", multi_line)
             .csv(location)
         )
     else:
