@@ -8,7 +8,7 @@ returns the others and the comparison covers those.
 
 from __future__ import annotations
 
-from grantflow.plans import analytics, applications, distributions, quality, rounds, votes, wallets
+from grantflow.plans import analytics, applications, distributions, quality, rounds, snapshots, votes, wallets
 
 ORACLE_SQL: dict[str, str] = {
     "load_rounds": rounds.LOAD_ROUNDS_SQL,
@@ -60,4 +60,7 @@ ORACLE_SQL: dict[str, str] = {
     "mixed_case_wallets": quality.MIXED_CASE_WALLETS_SQL,
     "canonicalize_addresses": quality.CANONICALIZE_ADDRESSES_SQL,
     "chain_names": quality.CHAIN_NAMES_SQL,
+    "wallet_page": analytics.WALLET_PAGE_SQL,
+    "scope_rounds": rounds.SCOPE_ROUNDS_SQL,
+    "score_snapshots": snapshots.SCORE_SNAPSHOTS_SQL,
 }

@@ -18,6 +18,7 @@ from grantflow.functions.times import utc_day
 from grantflow.operators.dedupe import top_per_key
 from grantflow.plans.applications import LOADED_APPLICATIONS_SQL
 from grantflow.plans.votes import LOADED_VOTES_SQL
+from grantflow.plans.wallets import CURRENT_SCORES_SQL
 from grantflow.schemas import APPLICATION_KEY, ROUND_KEY, VOTE_KEY
 
 # The operator's own code-host organisation, left out of the project registry.
@@ -551,3 +552,9 @@ SELECT 'all', NULL, NULL, NULL, NULL, NULL, NULL,
                               WHERE passport IS NOT NULL AND regexp_full_match(passport.address, '0x[0-9a-fA-F]{40}')
                                 AND TRY_CAST(passport.community AS DOUBLE) = 335))
 """
+
+# The first page of the wallet work list with the default size (after '', n = 100).
+WALLET_PAGE_SQL = "WITH " + CURRENT_SCORES_SQL + """,
+wallets AS (SELECT voter AS address FROM round_donations UNION SELECT address FROM valid_lines)
+SELECT address FROM wallets WHERE address > '' ORDER BY address LIMIT 100
+"""

@@ -233,3 +233,8 @@ FROM stored_rounds r
 LEFT JOIN block_times c ON c.chain_id = r.chain_id AND c.block_number = r.created_block
 LEFT JOIN block_times u ON u.chain_id = r.chain_id AND u.block_number = r.updated_block
 """
+
+# Rounds of the default scope: every stored round of chain 1.
+SCOPE_ROUNDS_SQL = "WITH " + STORED_ROUNDS_SQL + """
+SELECT chain_id, round_address FROM stored_rounds WHERE chain_id = 1
+"""

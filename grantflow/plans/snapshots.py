@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.operators.merge import merge_keep_first
+from grantflow.plans.wallets import CURRENT_SCORES_SQL
 from grantflow.schemas import ROUND_KEY
 
 SNAPSHOT_KEY = ["address", "chain_id", "round_address"]
@@ -60,3 +61,17 @@ def mark_scores_closed(flags: DataFrame, rounds: Sequence[tuple[int, str]]) -> D
     for c, a in rounds:
         listed = listed | ((F.col("chain_id") == int(c)) & (F.col("round_address") == str(a).lower()))
     return flags.withColumn("scores_closed", F.col("scores_closed") | listed)
+
+
+# Snapshots with the defaults: as of midnight UTC of the latest dump date, for
+# the stored round whose donation period ended last by then.
+SCORE_SNAPSHOTS_SQL = "WITH " + CURRENT_SCORES_SQL + """,
+as_of AS (SELECT CAST(max(dump_date) AS TIMESTAMP) AS t FROM score_dump),
+last_round AS (
+    SELECT chain_id, round_address FROM stored_rounds, as_of
+    WHERE round_end IS NOT NULL AND round_end <= as_of.t
+    ORDER BY round_end DESC, chain_id, round_address LIMIT 1
+)
+SELECT s.address, r.chain_id, r.round_address, s.score, s.threshold, s.score_time
+FROM current_scores s CROSS JOIN last_round r
+"""
