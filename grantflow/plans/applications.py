@@ -44,42 +44,49 @@ def keyed_application_rows(application_feed: DataFrame, round_keys: DataFrame) -
 
 
 def normalize_applications(rows: DataFrame) -> DataFrame:
-    """One row per application: refreshed columns from the latest pull, the rest from the first."""
-    first = first_per_key(rows, APPLICATION_KEY, [F.col("pulled_at").asc()])
-    last = first_per_key(
-        rows,
-        APPLICATION_KEY,
-        [F.col("pulled_at").desc(), F.col("statusUpdatedAtBlock").try_cast("bigint").desc_nulls_last()],
-    ).select(
-        *APPLICATION_KEY,
-        "status",
-        F.col("totalAmountDonatedInUsd").alias("amount_usd"),
-        F.col("totalDonationsCount").alias("vote_count"),
-        "metadata",
+    """One row per application: refreshed columns from the latest pull, the rest from the first.
+
+    Both pulls are picked in one grouped aggregate (a partial aggregate before
+    the shuffle, no join): the first pull is the smallest struct led by
+    ``pulled_at``, the latest the largest struct led by ``pulled_at`` and the
+    status block (a null block sorts lowest, so it loses ties).
+    """
+    picked = rows.groupBy(*APPLICATION_KEY).agg(
+        F.min(F.struct("pulled_at", "uniqueDonorsCount", "createdAtBlock", "metadata")).alias("first"),
+        F.max(F.struct(
+            "pulled_at",
+            F.col("statusUpdatedAtBlock").try_cast("bigint").alias("status_block"),
+            "status",
+            "totalAmountDonatedInUsd",
+            "totalDonationsCount",
+            "metadata",
+        )).alias("last"),
     )
-    meta = json_fields(F.col("metadata"), APPLICATION_METADATA)["application"]
+    meta = json_fields(F.col("first.metadata"), APPLICATION_METADATA)["application"]
     project = meta["project"]
-    frozen = first.select(
+    return picked.select(
         *APPLICATION_KEY,
-        F.coalesce(F.col("uniqueDonorsCount"), F.lit(0)).cast("bigint").alias("unique_contributors"),
+        F.coalesce(F.col("first.uniqueDonorsCount"), F.lit(0)).cast("bigint").alias("unique_contributors"),
         empty_if_null(meta["recipient"]).alias("payout_address"),
         empty_if_null(project["title"]).alias("project_name"),
         empty_if_null(project["description"]).alias("project_desc"),
         empty_if_null(project["website"]).alias("project_website"),
         github_url(project["projectGithub"]).alias("project_github"),
         github_url(project["userGithub"]).alias("user_github"),
-        F.col("createdAtBlock").try_cast("bigint").alias("created_block"),
+        F.col("first.createdAtBlock").try_cast("bigint").alias("created_block"),
+        F.col("last.status").alias("status"),
+        F.col("last.totalAmountDonatedInUsd").alias("amount_usd"),
+        F.col("last.totalDonationsCount").alias("vote_count"),
+        F.col("last.metadata").alias("metadata"),
     )
-    return join_null_safe(frozen, last, APPLICATION_KEY, "inner")
 
 
-def application_tx(applications: DataFrame, chain_logs: DataFrame, chain_txs: DataFrame) -> DataFrame:
-    """The transaction that filed each application.
+def filing_transactions(applications: DataFrame, chain_logs: DataFrame, chain_txs: DataFrame) -> DataFrame:
+    """The filing transaction and its gas for every application that has one.
 
     A range join: the first application event (by block, then log index) of
     that round contract and project in blocks ``[created, created + 1]``.  The
     match is on project only, as the event carries no application index.
-    ``''`` when no event matches; gas from the transaction, else null.
     """
     events = chain_logs.filter(F.col("topics")[0] == NEW_APPLICATION_TOPIC).select(
         "chain_id",
@@ -98,23 +105,34 @@ def application_tx(applications: DataFrame, chain_logs: DataFrame, chain_txs: Da
         start_col="created_block",
         span=1,
     )
-    txs = chain_txs.select("chain_id", F.lower("tx_hash").alias("tx_hash"), "gas_price", "gas")
-    with_gas = found.join(txs, ["chain_id", "tx_hash"], "left")
-    return join_null_safe(probes, with_gas, APPLICATION_KEY, "left").select(
-        *APPLICATION_KEY,
-        F.coalesce(F.col("tx_hash"), F.lit("")).alias("tx_hash"),
-        F.col("gas_price").alias("tx_gas_price"),
-        F.col("gas").alias("tx_gas"),
+    txs = chain_txs.select("chain_id", F.lower("tx_hash").alias("tx_hash"), "gas_price", "gas").dropDuplicates(
+        ["chain_id", "tx_hash"]
+    )
+    return found.join(txs, ["chain_id", "tx_hash"], "left").select(
+        *APPLICATION_KEY, "tx_hash", F.col("gas_price").alias("tx_gas_price"), F.col("gas").alias("tx_gas")
     )
 
 
+def _with_filing(applications: DataFrame, filings: DataFrame) -> DataFrame:
+    """Applications with their filing columns; ``''`` when no event matched."""
+    joined = join_null_safe(applications, filings, APPLICATION_KEY, "left")
+    return joined.withColumn("tx_hash", F.coalesce(F.col("tx_hash"), F.lit("")))
+
+
+def application_tx(applications: DataFrame, chain_logs: DataFrame, chain_txs: DataFrame) -> DataFrame:
+    """The transaction that filed each application (``''`` and null gas when none matched)."""
+    probes = applications.select(*APPLICATION_KEY, "created_block")
+    filings = filing_transactions(probes, chain_logs, chain_txs)
+    return _with_filing(probes, filings).select(*APPLICATION_KEY, "tx_hash", "tx_gas_price", "tx_gas")
+
+
 def load_applications(
     application_feed: DataFrame, round_keys: DataFrame, chain_logs: DataFrame, chain_txs: DataFrame
 ) -> DataFrame:
     """The curated applications table (metadata text included)."""
     apps = normalize_applications(keyed_application_rows(application_feed, round_keys))
-    txs = application_tx(apps, chain_logs, chain_txs)
-    return join_null_safe(apps, txs, APPLICATION_KEY, "left").select(*APPLICATION_COLUMNS, "metadata", "created_block")
+    filings = filing_transactions(apps, chain_logs, chain_txs)
+    return _with_filing(apps, filings).select(*APPLICATION_COLUMNS, "metadata", "created_block")
 
 
 def distinct_projects(application_feed: DataFrame, round_keys: DataFrame) -> DataFrame:
