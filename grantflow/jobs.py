@@ -264,6 +264,18 @@ def late_donations(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.late_donations(wh.votes_with(), vote_plans.first_pulls(wh.donations), rounds)
 
 
+def matching_efficiency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored round: matched USD per crowdfunded USD and per donor."""
+    wh = Warehouse(spark, folder)
+    return analytics.matching_efficiency(wh.stored_round_keys, wh.votes_with("voter", "amount_usd"), wh.distributions)
+
+
+def donor_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per voter and program: rounds given in and whether the voter returned in a later round."""
+    wh = Warehouse(spark, folder)
+    return analytics.donor_retention(wh.votes_with("voter"), wh.rounds_full)
+
+
 def load_coverage(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))

@@ -61,6 +61,7 @@ ORACLE_SQL: dict[str, str] = {
     "canonicalize_addresses": quality.CANONICALIZE_ADDRESSES_SQL,
     "chain_names": quality.CHAIN_NAMES_SQL,
     "wallet_page": analytics.WALLET_PAGE_SQL,
+    "donor_retention": analytics.DONOR_RETENTION_SQL,
     "scope_rounds": rounds.SCOPE_ROUNDS_SQL,
     "score_snapshots": snapshots.SCORE_SNAPSHOTS_SQL,
 }

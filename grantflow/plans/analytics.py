@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantflow.functions.addresses import ZERO_ADDRESS
 from grantflow.functions.amounts import exact_text_sum_aggs, exact_text_sum_result
 from grantflow.functions.times import utc_day
 from grantflow.operators.dedupe import top_per_key
@@ -416,6 +417,56 @@ def wallet_page(wallets: DataFrame, after: str = "", n: int = 100) -> DataFrame:
     return wallets.filter(F.col("address") > F.lit(after)).orderBy("address").limit(n)
 
 
+def matching_efficiency(rounds: DataFrame, votes: DataFrame, distributions: DataFrame) -> DataFrame:
+    """Per stored round: crowdfunded USD and donors from votes, matched USD from payouts, and the ratios.
+
+    ``match_per_crowd_usd`` is matched USD per crowdfunded USD and
+    ``match_per_donor_usd`` matched USD per distinct donor; both are null when
+    the round has no match or the divisor is zero.  Both sides are aggregated
+    per round before they meet, so a busy round is combined map-side.
+    """
+    crowd = votes.groupBy(*ROUND_KEY).agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.count_distinct("voter").alias("donors"),
+        F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("crowdfund_usd"),
+    )
+    matched = distributions.groupBy(*ROUND_KEY).agg(F.sum("match_usd").alias("match_usd"))
+    joined = rounds.select(*ROUND_KEY).join(crowd, ROUND_KEY, "left").join(matched, ROUND_KEY, "left")
+    crowdfund = F.coalesce(F.col("crowdfund_usd"), F.lit(0.0))
+    donors = F.coalesce(F.col("donors"), F.lit(0).cast("bigint"))
+    return joined.select(
+        *ROUND_KEY,
+        F.coalesce(F.col("votes"), F.lit(0).cast("bigint")).alias("votes"),
+        donors.alias("donors"),
+        crowdfund.alias("crowdfund_usd"),
+        "match_usd",
+        F.try_divide(F.col("match_usd"), F.nullif(crowdfund, F.lit(0.0))).alias("match_per_crowd_usd"),
+        F.try_divide(F.col("match_usd"), F.nullif(donors, F.lit(0)).cast("double")).alias("match_per_donor_usd"),
+    )
+
+
+def donor_retention(votes: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Per voter and program: rounds given in, first and last round start, and whether the voter came back.
+
+    ``returned`` is true when the voter gave in a round of the same program
+    that started later than the first round they gave in.  Rounds without a
+    program (the zero address) are left out, as are rounds without a start
+    for the comparison.  Votes are reduced to one row per voter and round
+    before the join, and the per-voter aggregate is combined map-side.
+    """
+    voted = votes.select("voter", *ROUND_KEY).distinct()
+    programs = rounds.where(F.col("program_address") != ZERO_ADDRESS).select(*ROUND_KEY, "program_address", "round_start")
+    joined = voted.join(programs, ROUND_KEY, "inner")
+    per_program = joined.groupBy("voter", "program_address").agg(
+        F.count(F.lit(1)).alias("rounds"),
+        F.min("round_start").alias("first_round_start"),
+        F.max("round_start").alias("last_round_start"),
+    )
+    return per_program.withColumn(
+        "returned", F.coalesce(F.col("last_round_start") > F.col("first_round_start"), F.lit(False))
+    )
+
+
 # Reference SQL (DuckDB) of the reports, on top of the curated tables' CTEs.
 DONOR_LEADERBOARD_SQL = "WITH " + LOADED_VOTES_SQL + """
 SELECT voter, sum(amount_usd) AS sum_usd, count(DISTINCT project_key) AS projects,
@@ -558,3 +609,13 @@ WALLET_PAGE_SQL = "WITH " + CURRENT_SCORES_SQL + """,
 wallets AS (SELECT voter AS address FROM round_donations UNION SELECT address FROM valid_lines)
 SELECT address FROM wallets WHERE address > '' ORDER BY address LIMIT 100
 """
+
+DONOR_RETENTION_SQL = "WITH " + LOADED_VOTES_SQL + """
+SELECT v.voter, r.program_address, count(*) AS rounds, min(r.round_start) AS first_round_start,
+       max(r.round_start) AS last_round_start,
+       COALESCE(max(r.round_start) > min(r.round_start), FALSE) AS returned
+FROM (SELECT DISTINCT voter, chain_id, round_address FROM loaded_votes) v
+JOIN stored_rounds r ON r.chain_id = v.chain_id AND r.round_address = v.round_address
+WHERE r.program_address <> '0x0000000000000000000000000000000000000000'
+GROUP BY v.voter, r.program_address
+"""

@@ -166,3 +166,27 @@ def test_wide_amounts_on_built_items(spark):
         3: (str(10**38), None),
         4: (None, str(16**40 - 1)),
     }
+
+
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_matching_efficiency_matches_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    votes = {}
+    for v in jobs.load_votes(spark, folder).select("chain_id", "round_address", "voter", "amount_usd").collect():
+        votes.setdefault((v[0], v[1]), []).append(v)
+    matched = _by_round(expected_distributions(folder))
+    want = []
+    for r in jobs.load_rounds(spark, folder).select("chain_id", "round_address").collect():
+        key = (r[0], r[1])
+        rows = votes.get(key, [])
+        crowd = float(sum(v[3] for v in rows if v[3] is not None))
+        donors = len({v[2] for v in rows})
+        match = _nullable_sum([d[11] for d in matched.get(key, [])])
+        want.append((*key, len(rows), donors, crowd, match,
+                     match / crowd if match is not None and crowd != 0 else None,
+                     match / donors if match is not None and donors else None))
+    got = [tuple(r) for r in jobs.matching_efficiency(spark, folder).select(
+        "chain_id", "round_address", "votes", "donors", "crowdfund_usd", "match_usd", "match_per_crowd_usd",
+        "match_per_donor_usd").collect()]
+    _same_rows(got, want)
+    assert any(r[5] is not None for r in got)
