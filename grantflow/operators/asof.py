@@ -11,8 +11,11 @@ from landing in a single task, positions are cut into buckets of
    together; a probe takes the last series row before it.
 2. Probes with nothing earlier in their bucket take the last row of the
    nearest earlier non-empty bucket, found by the same window over a table
-   with one row per non-empty bucket (and per bucket that has such probes),
-   which is far smaller than the series.
+   with one row per non-empty bucket and per bucket that holds probes,
+   which is far smaller than the series.  Every probe is left-joined to the
+   carried row of its bucket and keeps its in-bucket match when it has one,
+   so the probes pass through one window and one join, never split and
+   re-unioned.
 
 The matched series row is carried as a struct, so a null value in the latest
 row is returned as null instead of falling back to an older row.
@@ -72,24 +75,23 @@ def asof_backward(
         .withColumn("__found", F.last("__found", ignorenulls=True).over(running))
         .where(F.col("__side") == 1)
     )
-    matched = in_bucket.where(F.col("__found").isNotNull() | F.col("__at").isNull())
-    unmatched = in_bucket.where(F.col("__found").isNull() & F.col("__at").isNotNull())
 
-    # Last series row of every non-empty bucket, and the buckets that still need one.
+    # Last series row of every non-empty bucket, carried forward to every bucket that holds probes.
     bucket_last = tagged_series.groupBy(*keys, "__bucket").agg(F.max("__found").alias("__found"))
-    needy = unmatched.select(*keys, "__bucket").distinct()
+    probe_buckets = tagged_probes.where(F.col("__bucket").isNotNull()).select(*keys, "__bucket").distinct()
     earlier = Window.partitionBy(*keys).orderBy("__bucket", "__side").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     carried = (
         bucket_last.withColumn("__side", F.lit(1))
-        .unionByName(needy.withColumn("__side", F.lit(0)).withColumn("__found", F.lit(None).cast(found_type)))
+        .unionByName(probe_buckets.withColumn("__side", F.lit(0)).withColumn("__found", F.lit(None).cast(found_type)))
         .withColumn("__found", F.last("__found", ignorenulls=True).over(earlier))
         .where(F.col("__side") == 0)
-        .select(*keys, "__bucket", "__found")
+        .select(*keys, "__bucket", F.col("__found").alias("__carried"))
+    )
+    result = in_bucket.join(carried, keys + ["__bucket"], "left").select(
+        "__probe", F.coalesce(F.col("__found"), F.col("__carried")).alias("__found")
     )
-    filled = unmatched.drop("__found").join(carried, keys + ["__bucket"], "left")
-    result = matched.select("__probe", "__found").unionByName(filled.select("__probe", "__found"))
     return result.select(
         *[F.col(f"__probe.{c}").alias(c) for c in probe_cols],
         F.col(f"__found.{matched_at}").alias(matched_at),
