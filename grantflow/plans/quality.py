@@ -37,24 +37,34 @@ def chain_names(spark, chain_ids: DataFrame) -> DataFrame:
 
 
 def key_violations(feed: str, rows: DataFrame, key: Sequence[Column]) -> DataFrame:
-    """Duplicate keys, rows beyond the first per key, exact copies and null key parts of one feed."""
-    keyed = rows.select(*[k.alias(f"__k{i}") for i, k in enumerate(key)], F.struct(*rows.columns).alias("__row"))
+    """Duplicate keys, rows beyond the first per key, exact copies and null key parts of one feed.
+
+    Key statistics come from one aggregate per key (null key parts form
+    their own groups, so null keys are counted there too).  Exact copies
+    are found without shuffling whole rows: a 64-bit hash of each row is
+    counted first, and only rows whose hash occurs more than once (every
+    copy does) are grouped by their full content.  A hash collision only
+    sends extra rows to that exact check, so the count stays exact.
+    """
     key_names = [f"__k{i}" for i in range(len(key))]
-    per_key = keyed.groupBy(*key_names).agg(F.count(F.lit(1)).alias("n"))
+    keyed = rows.select(*[k.alias(n) for k, n in zip(key, key_names)], F.xxhash64(*rows.columns).alias("__h"))
+    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key_names])
+    per_key = keyed.groupBy(*key_names).agg(F.count(F.lit(1)).alias("n")).withColumn("__null", any_null)
     key_stats = per_key.agg(
         F.count_if(F.col("n") > 1).alias("duplicate_keys"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+        F.coalesce(F.sum(F.when(F.col("__null"), F.col("n"))), F.lit(0)).cast("bigint").alias("null_keys"),
     ).withColumn("feed", F.lit(feed))
-    per_row = keyed.groupBy("__row").agg(F.count(F.lit(1)).alias("n"))
+    repeated = keyed.groupBy("__h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("__h")
+    candidates = rows.select(F.xxhash64(*rows.columns).alias("__h"), F.struct(*rows.columns).alias("__row")).join(
+        repeated, "__h", "left_semi"
+    )
+    per_row = candidates.groupBy("__row").agg(F.count(F.lit(1)).alias("n"))
     copy_stats = per_row.agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("exact_copies")
     ).withColumn("feed", F.lit(feed))
-    any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in key_names])
-    null_stats = keyed.agg(F.count_if(any_null).alias("null_keys")).withColumn("feed", F.lit(feed))
-    return (
-        key_stats.join(copy_stats, "feed")
-        .join(null_stats, "feed")
-        .select("feed", "duplicate_keys", "duplicate_rows", "exact_copies", "null_keys")
+    return key_stats.join(copy_stats, "feed").select(
+        "feed", "duplicate_keys", "duplicate_rows", "exact_copies", "null_keys"
     )
 
 
