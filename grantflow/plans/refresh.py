@@ -67,8 +67,7 @@ def refresh_chain(warehouse, target_root: str, chain_id: int = 1, round_address:
     old_votes = _stored(spark, stored_root, "votes")
     if old_votes is not None:
         votes = merge_keep_first(old_votes.select(*votes.columns), votes, VOTE_KEY, [F.col("vote_id").asc()])
-    meta = vote_plans.vote_tx_metadata(votes, warehouse.feeds.chain_txs, warehouse.feeds.block_times)
-    votes = vote_plans.fill_vote_gas(votes, meta)
+    votes = vote_plans.fill_vote_gas(votes, warehouse.feeds.chain_txs, warehouse.feeds.block_times)
 
     # Each table is written once; the flags are then computed from the written
     # rounds and votes, so the vote plan is not evaluated a second time.

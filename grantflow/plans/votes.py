@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from grantflow.functions.times import epoch_seconds
 from grantflow.operators.dedupe import first_per_key
-from grantflow.operators.merge import update_where
 from grantflow.plans.rounds import STORED_ROUNDS_SQL
 from grantflow.schemas import ROUND_KEY, VOTE_KEY
 
@@ -78,13 +77,17 @@ def first_pulls(donations: DataFrame) -> DataFrame:
     return donations.groupBy(*VOTE_KEY).agg(F.min("pulled_at").alias("first_pulled"))
 
 
+TX_COLUMNS = ["tx_gas_price", "tx_gas", "tx_time"]
+
+
 def vote_tx_metadata(votes: DataFrame, chain_txs: DataFrame, block_times: DataFrame) -> DataFrame:
-    """Gas price, gas limit and time of every vote.
+    """Votes (every column they carry) with gas price, gas limit and time looked up.
 
     Gas comes from the vote's transaction and time from the vote's own block,
     so a transaction spanning several rounds fills all its votes in one pass.
-    Both are shuffle joins on their keys; the transaction table is reduced to
-    one row per lower-case hash first.
+    Both are left joins on their keys against lookups reduced to one row per
+    key, so every vote stays one row and its columns ride along: no second
+    pass over the votes and no join back to them.
     """
     txs = chain_txs.select(
         "chain_id", F.lower("tx_hash").alias("tx_hash"), "gas_price", "gas"
@@ -92,26 +95,27 @@ def vote_tx_metadata(votes: DataFrame, chain_txs: DataFrame, block_times: DataFr
     blocks = block_times.select(
         "chain_id", "block_number", epoch_seconds(F.col("block_time")).alias("tx_time")
     ).dropDuplicates(["chain_id", "block_number"])
-    keyed = votes.select(*VOTE_KEY, "block_number")
+    base = votes.drop(*TX_COLUMNS)
     return (
-        keyed.join(txs, ["chain_id", "tx_hash"], "left")
+        base.join(txs, ["chain_id", "tx_hash"], "left")
         .join(blocks, ["chain_id", "block_number"], "left")
-        .select(
-            *VOTE_KEY,
-            F.col("gas_price").alias("tx_gas_price"),
-            F.col("gas").alias("tx_gas"),
-            "tx_time",
-            "block_number",
-        )
+        .select(*base.columns, F.col("gas_price").alias("tx_gas_price"), F.col("gas").alias("tx_gas"), "tx_time")
     )
 
 
-def fill_vote_gas(stored_votes: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Update stored votes that lack transaction metadata; never adds or removes a vote."""
-    pending = stored_votes.filter(F.col("tx_time").isNull())
-    changes = metadata.join(pending.select(*VOTE_KEY), VOTE_KEY, "left_semi")
-    return update_where(stored_votes, changes.select(*VOTE_KEY, "tx_gas_price", "tx_gas", "tx_time"), VOTE_KEY,
-                        ["tx_gas_price", "tx_gas", "tx_time"])
+def fill_vote_gas(stored_votes: DataFrame, chain_txs: DataFrame, block_times: DataFrame) -> DataFrame:
+    """Fill gas and time on stored votes that still lack a time; never adds or removes a vote.
+
+    Votes that already have a time keep their values; for the others a
+    looked-up value replaces the stored one unless the lookup finds nothing.
+    """
+    old = {c: f"__old_{c}" for c in TX_COLUMNS}
+    looked_up = vote_tx_metadata(stored_votes.withColumnsRenamed(old), chain_txs, block_times)
+    pending = F.col(old["tx_time"]).isNull()
+    return looked_up.select(*[
+        F.when(pending, F.coalesce(F.col(c), F.col(old[c]))).otherwise(F.col(old[c])).alias(c) if c in old else F.col(c)
+        for c in stored_votes.columns
+    ])
 
 
 def pending_votes(enriched: DataFrame, chain_id: int | None = None) -> DataFrame:

@@ -123,9 +123,8 @@ class Warehouse:
 
     @cached_property
     def enriched_votes(self) -> DataFrame:
-        """Votes with gas price, gas limit and time filled in."""
-        meta = self.vote_tx.select(*vote_plans.VOTE_KEY, "tx_gas_price", "tx_gas", "tx_time")
-        return self.votes.join(meta, vote_plans.VOTE_KEY, "left")
+        """Votes with gas price, gas limit and time filled in (one pass over the votes)."""
+        return self.vote_tx
 
     # --- wallets -----------------------------------------------------------------
 
