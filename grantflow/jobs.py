@@ -261,7 +261,7 @@ def project_history(spark: SparkSession, folder: str) -> DataFrame:
 def late_donations(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
-    return analytics.late_donations(wh.votes_with(), vote_plans.first_pulls(wh.donations), rounds)
+    return analytics.late_donations(wh.votes_with("pulled_at"), rounds)
 
 
 def matching_efficiency(spark: SparkSession, folder: str) -> DataFrame:

@@ -207,10 +207,15 @@ def tracked_addresses(votes: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
-def late_donations(votes: DataFrame, first_pulls: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Votes first pulled after their round closed, with whole days of lateness."""
+def late_donations(votes: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Votes first pulled after their round closed, with whole days of lateness.
+
+    ``votes`` carry ``pulled_at`` of the winning line.  The earliest pull of
+    a vote key wins the load, so that is the key's first pull time and no
+    second pass over the donations is needed.
+    """
     ends = rounds.select(*ROUND_KEY, "round_end").filter(F.col("round_end").isNotNull())
-    joined = votes.select(*VOTE_KEY).join(first_pulls, VOTE_KEY, "inner").join(ends, ROUND_KEY, "inner")
+    joined = votes.select(*VOTE_KEY, F.col("pulled_at").alias("first_pulled")).join(ends, ROUND_KEY, "inner")
     late = joined.filter(F.col("first_pulled") > F.col("round_end"))
     seconds = F.unix_micros("first_pulled") - F.unix_micros("round_end")
     return late.select(

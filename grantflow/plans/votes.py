@@ -72,11 +72,6 @@ def unknown_project_votes(donations: DataFrame, projects: DataFrame) -> DataFram
     return first_per_key(unknown, VOTE_KEY, first_arrival())
 
 
-def first_pulls(donations: DataFrame) -> DataFrame:
-    """Earliest pull time of every vote key."""
-    return donations.groupBy(*VOTE_KEY).agg(F.min("pulled_at").alias("first_pulled"))
-
-
 TX_COLUMNS = ["tx_gas_price", "tx_gas", "tx_time"]
 
 

@@ -110,7 +110,8 @@ class Warehouse:
         The donation scan then reads only those columns; the first-arrival
         tie-break among copies of one pull looks at the same columns.
         """
-        donations = self.donations.select(*vote_plans.VOTE_KEY, "vote_id", "pulled_at", *columns)
+        extra = [c for c in columns if c != "pulled_at"]
+        donations = self.donations.select(*vote_plans.VOTE_KEY, "vote_id", "pulled_at", *extra)
         return vote_plans.load_votes(donations, self.projects).select(*vote_plans.VOTE_KEY, "vote_id", *columns)
 
     @cached_property
