@@ -255,7 +255,7 @@ def badge_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 def project_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
-    return analytics.project_history(wh.projects, wh.applications_core, wh.votes_with("amount_usd"), rounds)
+    return analytics.project_history(wh.applications_core, wh.votes_with("amount_usd"), rounds)
 
 
 def late_donations(spark: SparkSession, folder: str) -> DataFrame:

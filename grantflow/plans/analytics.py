@@ -326,20 +326,34 @@ def stamp_breakdown(scores: DataFrame) -> DataFrame:
 
 
 def badge_event_counts(badges: DataFrame, votes: DataFrame) -> DataFrame:
-    """Per badge event: holders among voters and the USD they donated (each vote once per event)."""
-    held = badges.select("event_id", "owner", "token_id", "name")
-    names = held.groupBy("event_id").agg(F.min(F.struct("owner", "token_id", "name")).alias("first"))
-    holders = held.select("event_id", F.col("owner").alias("voter")).distinct()
-    per_voter = votes.groupBy("voter").agg(F.sum("amount_usd").alias("usd"))
-    voter_holders = holders.join(per_voter, "voter", "inner")
-    counts = voter_holders.groupBy("event_id").agg(
-        F.count(F.lit(1)).alias("holders"), F.sum("usd").alias("usd")
+    """Per badge event held by voters: its name, how many voters hold it and the USD they donated.
+
+    One pass over the badges: reduced to one row per event and owner (with
+    the owner's smallest badge for the name), then joined to per-voter USD.
+    The name is that of the badge row with the smallest (owner, token id)
+    over all holders; voters count once per event, and events no voter holds
+    are left out.
+    """
+    per_owner = badges.groupBy("event_id", "owner").agg(
+        F.min(F.struct("owner", "token_id", "name")).alias("first")
     )
-    return counts.join(names, "event_id", "left").select("event_id", F.col("first.name").alias("name"), "holders", "usd")
+    per_voter = votes.groupBy("voter").agg(F.sum("amount_usd").alias("usd")).select(
+        F.col("voter").alias("owner"), "usd", F.lit(True).alias("__voter")
+    )
+    counts = per_owner.join(per_voter, "owner", "left").groupBy("event_id").agg(
+        F.min("first").alias("first"),
+        F.count("__voter").alias("holders"),
+        F.sum("usd").alias("usd"),
+    )
+    return counts.where(F.col("holders") > 0).select("event_id", F.col("first.name").alias("name"), "holders", "usd")
+
 
+def project_history(applications: DataFrame, votes: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Per project: rounds applied to and approved in, chains, USD raised and first round start.
 
-def project_history(projects: DataFrame, applications: DataFrame, votes: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Per project: rounds applied to and approved in, chains, USD raised and first round start."""
+    Every project of the dimension has at least one application, so the
+    per-project aggregate of the applications already lists them all.
+    """
     apps = applications.select("project_key", *ROUND_KEY, "status").join(
         rounds.select(*ROUND_KEY, "round_start"), ROUND_KEY, "left"
     )
@@ -350,11 +364,11 @@ def project_history(projects: DataFrame, applications: DataFrame, votes: DataFra
         F.min("round_start").alias("first_round_start"),
     )
     raised = votes.groupBy("project_key").agg(F.sum("amount_usd").alias("usd"))
-    return projects.join(per_app, "project_key", "left").join(raised, "project_key", "left").select(
+    return per_app.join(raised, "project_key", "left").select(
         "project_key",
-        F.coalesce("rounds", F.lit(0)).alias("rounds"),
-        F.coalesce("approved", F.lit(0)).alias("approved"),
-        F.coalesce("chains", F.lit(0)).alias("chains"),
+        "rounds",
+        "approved",
+        "chains",
         F.coalesce("usd", F.lit(0.0)).alias("usd"),
         "first_round_start",
     )
