@@ -123,7 +123,8 @@ def price_asof(config: DataFrame, chain_logs: DataFrame, prices: DataFrame) -> D
         "chain_id", F.col("address").alias("payout_contract"), F.col("block_number").alias("pricing_block")
     )
     probes = config.join(events, ["chain_id", "payout_contract"], "left")
-    tokens = probes.select("chain_id", "token").distinct()
+    # The tokens in use come from the configuration itself, so the price filter does not wait for the log scan.
+    tokens = config.select("chain_id", "token").distinct()
     series = prices.join(tokens, ["chain_id", "token"], "left_semi").select(
         "chain_id", "token", "block_number", "price_usd"
     )
