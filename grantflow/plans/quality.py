@@ -88,12 +88,18 @@ def constraint_violations(round_feed, application_feed, donation_feed, score_dum
 
 
 def orphans(relation: str, child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Child rows (non-null keys) whose key has no parent row, counted with their distinct keys."""
+    """Child rows (non-null keys) whose key has no parent row, counted with their distinct keys.
+
+    Child keys are counted first (combined map-side), so only distinct keys
+    meet the parent keys in the anti-join; the orphan count is the sum of
+    the counts of the keys left over, and the distinct count their number.
+    """
     present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    broken = child.select(*keys).filter(present).join(parent.select(*keys).distinct(), list(keys), "left_anti")
+    per_key = child.select(*keys).filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    broken = per_key.join(parent.select(*keys).distinct(), list(keys), "left_anti")
     return broken.agg(
-        F.count(F.lit(1)).alias("orphans"),
-        F.count_distinct(*keys).alias("distinct_keys"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans"),
+        F.count(F.lit(1)).alias("distinct_keys"),
     ).select(F.lit(relation).alias("relation"), "orphans", "distinct_keys")
 
 
