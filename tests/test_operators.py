@@ -121,3 +121,36 @@ def test_update_where_never_inserts(spark):
     stored = spark.createDataFrame([("a", None), ("b", 1)], "k string, gas int")
     changes = spark.createDataFrame([("a", 5), ("c", 7)], "k string, gas int")
     assert sorted(map(tuple, update_where(stored, changes, ["k"], ["gas"]).collect())) == [("a", 5), ("b", 1)]
+
+
+def test_fill_vote_gas_updates_only_votes_without_a_time(spark):
+    import datetime as dt
+
+    from grantflow.plans.votes import fill_vote_gas
+
+    # Made-up votes, transactions and blocks.
+    votes = spark.createDataFrame(
+        [
+            (1, "0xr", "0xt1", "0xp", 10, 5, 21000, dt.datetime(2024, 1, 1)),  # filled: stays as stored
+            (1, "0xr", "0xt2", "0xp", 11, None, None, None),                     # pending: filled from the lookups
+            (1, "0xr", "0xt3", "0xp", 99, 7, 30000, None),                       # pending, block unknown: keeps gas
+            (1, "0xr", "0xt4", "0xp", 12, None, None, None),                     # pending, transaction unknown
+        ],
+        "chain_id bigint, round_address string, tx_hash string, project_key string, block_number bigint, "
+        "tx_gas_price bigint, tx_gas bigint, tx_time timestamp",
+    )
+    txs = spark.createDataFrame(
+        [(1, "0xT1", 6, 22000), (1, "0xt2", 8, 40000), (1, "0xt3", 9, 50000)],
+        "chain_id bigint, tx_hash string, gas_price bigint, gas bigint",
+    )
+    blocks = spark.createDataFrame([(1, 10, 1_700_000_000), (1, 11, 1_700_000_600), (1, 12, 1_700_001_200)],
+                                   "chain_id bigint, block_number bigint, block_time bigint")
+    out = fill_vote_gas(votes, txs, blocks)
+    assert out.columns == votes.columns
+    got = {r["tx_hash"]: (r["tx_gas_price"], r["tx_gas"], r["tx_time"]) for r in out.collect()}
+    assert got == {
+        "0xt1": (5, 21000, dt.datetime(2024, 1, 1)),
+        "0xt2": (8, 40000, dt.datetime(2023, 11, 14, 22, 23, 20)),
+        "0xt3": (9, 50000, None),
+        "0xt4": (None, None, dt.datetime(2023, 11, 14, 22, 33, 20)),
+    }
