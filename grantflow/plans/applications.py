@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.text import empty_if_null, github_url, json_fields
-from grantflow.operators.dedupe import first_per_key
 from grantflow.operators.joins import join_null_safe
 from grantflow.operators.rangejoin import first_event_in_block_range
 from grantflow.plans.votes import LOADED_VOTES_SQL
