@@ -165,7 +165,7 @@ def round_close_flags(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     """Sticky closed flags of every stored round as of a time (default: the latest pull)."""
     wh = Warehouse(spark, folder)
     when = wh.load_time() if as_of is None else _time(as_of)
-    return round_plans.close_flags(wh.rounds_full, wh.votes, when)
+    return round_plans.close_flags(wh.rounds_full, wh.votes_with(), when)
 
 
 def round_block_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +219,7 @@ def export_tracked_addresses(spark: SparkSession, folder: str, target: str | Non
     from grantflow.session import work_folder
 
     wh = Warehouse(spark, folder)
-    tracked = analytics.tracked_addresses(wh.votes, wh.scores())
+    tracked = analytics.tracked_addresses(wh.votes_with("voter"), wh.scores())
     target = target or work_folder(spark, "tracked-addresses")
     return export_csv(spark, tracked, target)
 

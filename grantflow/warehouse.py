@@ -135,7 +135,7 @@ class Warehouse:
 
     @cached_property
     def voters(self) -> DataFrame:
-        return wallet_plans.distinct_voters(self.votes)
+        return wallet_plans.distinct_voters(self.votes_with("voter"))
 
     def scores(self, as_of: Column | None = None, dumps_until: Column | None = None) -> DataFrame:
         dump = self.feeds.score_dump
