@@ -99,7 +99,7 @@ def github_registry(
     spark: SparkSession, folder: str, exclude: Sequence[str] = analytics.DEFAULT_REGISTRY_EXCLUDE
 ) -> DataFrame:
     """Approved applications with contributors and a code-host link."""
-    return analytics.github_registry(Warehouse(spark, folder).applications, exclude)
+    return analytics.github_registry(Warehouse(spark, folder).applications_core, exclude)
 
 
 def top_chain_donations(spark: SparkSession, folder: str, chain_id: int = 1, k: int = 10) -> DataFrame:
