@@ -125,7 +125,7 @@ def round_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
+    rounds = wh.rounds_core
     return analytics.round_reconciliation(rounds, wh.votes_with("voter", "amount_usd"))
 
 
@@ -165,7 +165,7 @@ def round_close_flags(spark: SparkSession, folder: str, as_of=None) -> DataFrame
     """Sticky closed flags of every stored round as of a time (default: the latest pull)."""
     wh = Warehouse(spark, folder)
     when = wh.load_time() if as_of is None else _time(as_of)
-    return round_plans.close_flags(wh.rounds_full, wh.votes_with(), when)
+    return round_plans.close_flags(wh.rounds_core, wh.votes_with(), when)
 
 
 def round_block_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +209,7 @@ def match_share_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_match_totals(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
+    rounds = wh.rounds_core
     return analytics.round_match_totals(wh.distributions, rounds)
 
 
@@ -254,13 +254,13 @@ def badge_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def project_history(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
+    rounds = wh.rounds_core
     return analytics.project_history(wh.applications_core, wh.votes_with("amount_usd"), rounds)
 
 
 def late_donations(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
+    rounds = wh.rounds_core
     return analytics.late_donations(wh.votes_with("pulled_at"), rounds)
 
 
@@ -273,18 +273,18 @@ def matching_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 def donor_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Per voter and program: rounds given in and whether the voter returned in a later round."""
     wh = Warehouse(spark, folder)
-    return analytics.donor_retention(wh.votes_with("voter"), wh.rounds_full)
+    return analytics.donor_retention(wh.votes_with("voter"), wh.rounds_core)
 
 
 def load_coverage(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
+    rounds = wh.rounds_core
     return analytics.load_coverage(rounds, wh.votes_with(), wh.applications_core, wh.application_rows)
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    rounds = round_plans.normalize_rounds(round_plans.current_round_records(wh.feeds.round_feed))
+    rounds = wh.rounds_core
     return analytics.load_counts(rounds, wh.applications_core, wh.votes_with(), wh.wallets)
 
 
@@ -320,7 +320,7 @@ def score_snapshots(
     wh = Warehouse(spark, folder)
     when = wh.dump_time() if as_of is None else _time(as_of)
     if rounds is None:
-        rounds = snapshot_plans.last_closed_round(wh.rounds_full, when)
+        rounds = snapshot_plans.last_closed_round(wh.rounds_core, when)
     scores = wh.scores(as_of=when, dumps_until=when)
     return snapshot_plans.score_snapshots(scores, rounds, wh.round_keys)
 

@@ -57,15 +57,18 @@ class Warehouse:
     def rounds_full(self) -> DataFrame:
         return round_plans.load_rounds(self.feeds.round_feed, self.feeds.block_times)
 
+    @cached_property
+    def rounds_core(self) -> DataFrame:
+        """Current round records without the block-time lookups (for reports that need no block times)."""
+        return round_plans.normalize_rounds(round_plans.current_round_records(self.feeds.round_feed))
+
     @cached_property
     def rounds(self) -> DataFrame:
         return self.rounds_full.select(*round_plans.ROUND_COLUMNS)
 
     @cached_property
     def programs(self) -> DataFrame:
-        return round_plans.distinct_programs(
-            round_plans.normalize_rounds(round_plans.current_round_records(self.feeds.round_feed))
-        )
+        return round_plans.distinct_programs(self.rounds_core)
 
     @cached_property
     def projects(self) -> DataFrame:
