@@ -139,7 +139,7 @@ def round_top_projects(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 
 
 def chain_daily_donations(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.chain_daily_donations(Warehouse(spark, folder).enriched_votes)
+    return analytics.chain_daily_donations(Warehouse(spark, folder).vote_tx_with("voter", "amount_usd"))
 
 
 def token_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -148,17 +148,17 @@ def token_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_vote_gas(spark: SparkSession, folder: str) -> DataFrame:
     """Gas price, gas limit and time of every loaded vote."""
-    return Warehouse(spark, folder).vote_tx.select(*VOTE_KEY, "tx_gas_price", "tx_gas", "tx_time")
+    return Warehouse(spark, folder).vote_tx_with().select(*VOTE_KEY, "tx_gas_price", "tx_gas", "tx_time")
 
 
 def pending_votes(spark: SparkSession, folder: str, chain_id: int = 1) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return vote_plans.pending_votes(wh.vote_tx, chain_id).select(*VOTE_KEY, "block_number")
+    return vote_plans.pending_votes(wh.vote_tx_with(), chain_id).select(*VOTE_KEY, "block_number")
 
 
 def pending_transactions(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
-    return vote_plans.pending_transactions(vote_plans.pending_votes(wh.vote_tx))
+    return vote_plans.pending_transactions(vote_plans.pending_votes(wh.vote_tx_with()))
 
 
 def round_close_flags(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
@@ -240,7 +240,7 @@ def labeled_donors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gas_by_round(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.gas_by_round(Warehouse(spark, folder).enriched_votes)
+    return analytics.gas_by_round(Warehouse(spark, folder).vote_tx_with())
 
 
 def stamp_breakdown(spark: SparkSession, folder: str) -> DataFrame:

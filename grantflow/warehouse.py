@@ -125,6 +125,12 @@ class Warehouse:
     def vote_tx(self) -> DataFrame:
         return vote_plans.vote_tx_metadata(self.votes, self.feeds.chain_txs, self.feeds.block_times)
 
+    def vote_tx_with(self, *columns: str) -> DataFrame:
+        """Votes holding the key, block and ``columns``, with gas and time looked up (a pruned :attr:`vote_tx`)."""
+        return vote_plans.vote_tx_metadata(
+            self.votes_with("block_number", *columns), self.feeds.chain_txs, self.feeds.block_times
+        )
+
     @cached_property
     def enriched_votes(self) -> DataFrame:
         """Votes with gas price, gas limit and time filled in (one pass over the votes)."""
