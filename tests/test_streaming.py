@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from grantflow.plans import votes as vote_plans
@@ -36,10 +37,12 @@ def _land_in_parts(source: str, landing: str, column: str, parts: int) -> list[s
 
 
 def _rows(df, columns):
-    return sorted(tuple(r[c] for c in columns) for r in df.select(*columns).collect())
+    return sorted((tuple(r[c] for c in columns) for r in df.select(*columns).collect()), key=repr)
 
 
-def test_vote_stream_equals_batch_with_restart_replay_and_reverse_order(spark, small_folder):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_vote_stream_equals_batch_with_restart_replay_and_reverse_order(spark, request, which):
+    small_folder = request.getfixturevalue(which)
     wh = Warehouse(spark, small_folder)
     expected = _rows(wh.votes, VOTE_COLUMNS)
     staging, landing, root = _scratch(), _scratch(), _scratch()
@@ -83,7 +86,9 @@ def test_vote_stream_loads_donations_once_their_project_is_known(spark, small_fo
     )
 
 
-def test_score_stream_equals_batch_out_of_order(spark, small_folder):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_score_stream_equals_batch_out_of_order(spark, request, which):
+    small_folder = request.getfixturevalue(which)
     wh = Warehouse(spark, small_folder)
     columns = ["address", "score", "threshold", "score_time"]
     expected = _rows(wh.scores(), columns)
