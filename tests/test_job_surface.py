@@ -122,7 +122,9 @@ def test_adhoc_sql_runs_over_curated_tables(spark, small_folder):
     assert jobs.adhoc_sql(spark, small_folder, text).first()["n"] == jobs.load_rounds(spark, small_folder).count()
 
 
-def test_refresh_chain_writes_the_curated_tables_and_is_idempotent(spark, small_folder, tmp_path):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_refresh_chain_writes_the_curated_tables_and_is_idempotent(spark, request, which, tmp_path):
+    small_folder = request.getfixturevalue(which)
     chain = 1
     first = str(tmp_path / "first")
     counts = {r["table"]: r["rows"] for r in jobs.refresh_chain(spark, small_folder, chain, target=first).collect()}
