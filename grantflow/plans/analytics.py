@@ -77,7 +77,11 @@ def github_registry(applications: DataFrame, exclude: Sequence[str] = DEFAULT_RE
 
 
 def top_chain_donations(chain_votes: DataFrame, k: int = 10) -> DataFrame:
-    """The k largest single votes; ties by the vote key; numbered 1..k."""
+    """The k largest single votes; ties by the vote key; numbered 1..k.
+
+    The ordered limit runs as a top-k per task merged into one (no global
+    sort), and the numbering window then sees only those k rows.
+    """
     order = [F.col("amount_usd").desc_nulls_last(), *[F.col(c).asc() for c in VOTE_KEY]]
     top = chain_votes.orderBy(*order).limit(k)
     ranked = top_per_key(top.withColumn("__all", F.lit(0)), ["__all"], order, k)
