@@ -100,7 +100,9 @@ def test_score_snapshot_merge_keeps_stored_rows(spark):
     assert got == {("0xa", "0xr1"): 1.0, ("0xb", "0xr1"): 30.0, ("0xa", "0xr2"): 5.0, ("0xb", "0xr2"): 30.0}
 
 
-def test_checksum_addresses(spark, small_folder):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_checksum_addresses(spark, request, which):
+    small_folder = request.getfixturevalue(which)
     programs = set(_col(jobs.load_programs(spark, small_folder), "program_address"))
     badges = pq.read_table(f"{small_folder}/badge_payloads.parquet", columns=["response"]).column(0).to_pylist()
     owners = {item["owner"].lower() for response in badges for item in response or [] if item and item["owner"]}
