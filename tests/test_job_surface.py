@@ -22,7 +22,9 @@ def _col(df, name):
     return [r[0] for r in df.select(name).collect()]
 
 
-def test_wallet_pages_cover_every_wallet_once(spark, small_folder):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_wallet_pages_cover_every_wallet_once(spark, request, which):
+    small_folder = request.getfixturevalue(which)
     wallets = sorted(_col(jobs.load_wallets(spark, small_folder), "address"))
     n = max(1, len(wallets) // 7)
     seen, after = [], ""
@@ -41,7 +43,9 @@ def test_wallet_pages_cover_every_wallet_once(spark, small_folder):
     assert _col(jobs.wallet_page(spark, small_folder, cursor, 5), "address") == expected
 
 
-def test_wallet_page_default_size(spark, small_folder):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_wallet_page_default_size(spark, request, which):
+    small_folder = request.getfixturevalue(which)
     wallets = sorted(_col(jobs.load_wallets(spark, small_folder), "address"))
     assert _col(jobs.wallet_page(spark, small_folder), "address") == wallets[:100]
 
@@ -114,7 +118,9 @@ def test_checksum_addresses(spark, request, which):
         assert checksummed is None or checksummed.lower() == address
 
 
-def test_adhoc_sql_runs_over_curated_tables(spark, small_folder):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_adhoc_sql_runs_over_curated_tables(spark, request, which):
+    small_folder = request.getfixturevalue(which)
     votes = jobs.load_votes(spark, small_folder)
     per_chain = {r[0]: (r[1], r[2]) for r in votes.groupBy("chain_id").agg(
         F.count(F.lit(1)), F.count_distinct("voter")).collect()}
