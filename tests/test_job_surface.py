@@ -68,7 +68,9 @@ def test_scope_rounds(spark, odd_folder):
     assert jobs.scope_rounds(spark, odd_folder, 999999).count() == 0
 
 
-def test_score_snapshots_cross_scores_with_listed_known_rounds(spark, small_folder):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_score_snapshots_cross_scores_with_listed_known_rounds(spark, request, which):
+    small_folder = request.getfixturevalue(which)
     rounds = jobs.load_rounds(spark, small_folder).select(*ROUND_KEY, "round_end").collect()
     listed = [(r[0], r[1].upper().replace("0X", "0x")) for r in rounds[:2]] + [(1, "0x" + "9" * 40)]
     scores = jobs.load_scores(spark, small_folder).select("address", "score", "threshold", "score_time").collect()
@@ -78,7 +80,9 @@ def test_score_snapshots_cross_scores_with_listed_known_rounds(spark, small_fold
     assert got == want
 
 
-def test_score_snapshots_default_round_is_the_last_closed_one(spark, small_folder):
+@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
+def test_score_snapshots_default_round_is_the_last_closed_one(spark, request, which):
+    small_folder = request.getfixturevalue(which)
     dumps = pq.read_table(f"{small_folder}/score_dump.parquet", columns=["dump_date"]).column(0).to_pylist()
     as_of = dt.datetime.combine(max(dumps), dt.time())
     rounds = jobs.load_rounds(spark, small_folder).select(*ROUND_KEY, "round_end").collect()
