@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.llm import mixing, packing, rules, wrappers
+from grantflow.llm import mixing, packing, rules, toxicity, wrappers
 from grantflow.session import join_path
 
 
@@ -48,3 +48,12 @@ def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of all documents in sequences of 2048 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"), tokenizer_file())
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of held-out documents."""
+    docs = table(spark, folder, "documents")
+    model = toxicity.train_on_documents(docs, table(spark, folder, "labels"))
+    scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
+                         toxicity.toxicity(model, F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
