@@ -15,10 +15,10 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.tables import saved, text_rows
+from grantflow.llm.tables import laid_out, text_rows
 
 DIMENSIONS, BITS = 4, 12
 HASH_BUCKETS = 4096
@@ -148,23 +148,10 @@ def pack_documents(
             yield pd.DataFrame(pieces, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
 
     placed = rows.select("row_key", "text").mapInPandas(place, "row_key long, n_tokens long, curve long")
-    placed = saved(
-        placed.groupBy("row_key").agg(F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_tokens"),
-                                      F.max("curve").alias("curve")),
-        "packing-places",
-    )
-    # Neighbours on the curve share a range; each range starts where the ranges before it end.
-    ranged = saved(placed.repartitionByRange("curve", "row_key").withColumn("range", F.spark_partition_id()),
-                   "packing-ranges")
-    starts = ranged.groupBy("range").agg(F.sum("n_tokens").alias("in_range"))
-    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select("range", F.coalesce(F.sum("in_range").over(before), F.lit(0)).alias("range_start"))
-    along = Window.partitionBy("range").orderBy("curve", "row_key").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = (
-        ranged.withColumn("in_front", F.coalesce(F.sum("n_tokens").over(along), F.lit(0)))
-        .join(starts, "range")
-        .select("row_key", "n_rows", (F.col("range_start") + F.col("in_front")).alias("first"))
-    )
+    placed = placed.groupBy("row_key").agg(
+        F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_tokens"), F.max("curve").alias("curve"))
+    firsts = laid_out(placed, ["curve", "row_key"], "n_tokens", "packing-order").select(
+        "row_key", "n_rows", F.col("before").alias("first"))
     schema = (f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
               "offset long")
     return rows.dropDuplicates(["row_key"]).join(firsts, "row_key").select(

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.llm import mixing, packing, rules, toxicity, wrappers
+from grantflow.llm import mixing, neighbours, packing, resampling, rules, toxicity, wrappers
 from grantflow.session import join_path
 
 
@@ -57,3 +57,15 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = docs.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"),
                          toxicity.toxicity(model, F.col("text")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def sample_good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by how much they read like those labelled as good."""
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return resampling.resample(table(spark, folder, "documents"), good)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    found = neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantflow.session import work_folder
@@ -35,3 +35,23 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def laid_out(df: DataFrame, order: list[str], amount: str, purpose: str) -> DataFrame:
+    """``df`` with ``before``: the sum of ``amount`` over all rows ahead of it in the order of the given columns.
+
+    Rows are dealt out by ranges of the order and written; each range is summed
+    on its own and starts at the total of the ranges before it, so no task sees
+    more than one range.
+    """
+    ranged = saved(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), purpose)
+    totals = ranged.groupBy("_range").agg(F.sum(amount).alias("_total"))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_start"))
+    ahead = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        ranged.withColumn("_ahead", F.coalesce(F.sum(amount).over(ahead), F.lit(0)))
+        .join(starts, "_range")
+        .withColumn("before", F.col("_start") + F.col("_ahead"))
+        .drop("_range", "_start", "_ahead")
+    )
