@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.llm import mixing, neighbours, packing, resampling, rules, toxicity, wrappers
+from grantflow.llm import mixing, neighbours, packing, passages, resampling, rules, suffixes, toxicity, wrappers
 from grantflow.session import join_path
 
 
@@ -69,3 +69,15 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth vector."""
     found = neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("id") % 100 == 0)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    cut = suffixes.remove_repeated_strings(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 20-word passages that occur earlier."""
+    cut = passages.remove_repeated_passages(table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
