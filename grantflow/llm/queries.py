@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.llm import mixing, neighbours, packing, passages, resampling, rules, suffixes, toxicity, wrappers
+from grantflow.llm import (
+    mixing,
+    near_copies,
+    neighbours,
+    packing,
+    passages,
+    resampling,
+    rules,
+    suffixes,
+    toxicity,
+    wrappers,
+)
 from grantflow.session import join_path
 
 
@@ -81,3 +92,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 20-word passages that occur earlier."""
     cut = passages.remove_repeated_passages(table(spark, folder, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    return near_copies.near_copies(table(spark, folder, "documents")).select("doc_id", "class_id")

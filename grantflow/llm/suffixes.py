@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm.seeds import merged_spans, repeated_seeds
-from grantflow.llm.tables import saved, text_rows
+from grantflow.llm.tables import row_key, saved, text_rows
 
 ANCHOR_BYTES = 64
 STRIDE = 32
@@ -231,3 +231,29 @@ def remove_repeated_strings(
         "doc_id", "row_key", "text", "starts").mapInPandas(
         cut, f"row_key long, doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept string, "
              "kept_sha256 string")
+
+
+def cut_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
+    """``docs`` with repeated strings cut out of ``text``; other columns stay, but ``n_chars`` follows the text."""
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
+        out = []
+        for text, found in zip(texts, starts):
+            if found is None:
+                out.append(text)
+                continue
+            raw, kept, at = text.encode(), [], 0
+            for begin, end in merged_spans(np.asarray(found, np.int64), length):
+                kept.append(raw[at:begin])
+                at = end
+            out.append(b"".join([*kept, raw[at:]]).decode(errors="ignore"))
+        return pd.Series(out, dtype=object)
+
+    repeated = repeated_byte_windows(text_rows(docs), length).select(F.col("row_key").alias("_row_key"),
+                                                                     F.col("starts").alias("_starts"))
+    cut_docs = docs.withColumn("_row_key", row_key()).join(repeated, "_row_key", "left").withColumn(
+        "text", cut("text", "_starts"))
+    if "n_chars" in docs.columns:
+        cut_docs = cut_docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut_docs.select(*docs.columns)
