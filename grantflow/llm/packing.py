@@ -10,29 +10,52 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.tables import laid_out, text_rows
+from grantflow.llm.tables import laid_out, saved, text_rows
 
 DIMENSIONS, BITS = 4, 12
 HASH_BUCKETS = 4096
 # Words whose ids a worker remembers; the memory starts anew when it is full.
-WORD_MEMORY = 400_000
+WORD_MEMORY = 700_000
 # str.split() also splits at these four control characters, which the tokenizer keeps.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
+# Punctuation that often follows a word, and letters whose lower case depends on their neighbours.
+ENDINGS = ".,;:!?%$*#&"
+CASE_BY_CONTEXT = ("\u03a3", "\u0130")
+
+
+# Byte-level BPE writes a byte as the character of that number if it is printable, and others as 256 and up.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(sorted(set(range(256)) - _PRINTABLE))}
+
+
+class Memory(dict):
+    """A dictionary that works out what it lacks."""
+
+    def __init__(self, work_out: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        self[key] = value = self._work_out(key)
+        return value
 
 
 class WordTokenizer:
     """Token ids of whole texts, with each distinct word tokenized once.
 
-    The vocabulary drops white space and never merges across it, so the ids of
-    a text are those of its words in turn.
+    The vocabulary is lower-case, drops white space and never merges across it
+    or between letters and punctuation, so the ids of a text are those of its
+    words in turn, and a word's are those of its letters and of what follows.
     """
 
     def __init__(self, path: str) -> None:
@@ -40,23 +63,43 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, np.ndarray] = {}
-
-    def ids(self, text: str) -> np.ndarray:
-        """The ids of ``text`` without special tokens, as unsigned 32-bit numbers."""
+        self.kind = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self._words = Memory(self._word)
+        self._parts: dict[str, bytes] = {}
+
+    def _encode(self, text: str) -> bytes:
+        return array(self.kind, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _encode_letters(self, letters: str) -> bytes:
+        """The same for lower-case letters, which are one piece of byte-level BPE as they are."""
+        if not letters.isascii():
+            if not is_normalized("NFC", letters):
+                return self._encode(letters)
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array(self.kind, [token.id for token in self._tokenizer.model.tokenize(letters)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        letters = word.rstrip(ENDINGS)
+        if not letters.isalpha() or any(c in letters for c in CASE_BY_CONTEXT):
+            return self._encode(word)
+        lower, ending = letters.lower(), word[len(letters) :]
+        found = self._parts.get(lower)
+        if found is None:
+            found = self._parts[lower] = self._encode_letters(lower)
+        if not ending:
+            return found
+        if ending not in self._parts:
+            self._parts[ending] = self._encode(ending)
+        return found + self._parts[ending]
+
+    def ids(self, text: str) -> bytes:
+        """The ids of ``text`` without special tokens, as unsigned numbers of type ``kind``."""
         if any(c in text for c in SEPARATORS):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        words = text.split()
-        if not words:
-            return np.empty(0, "<u4")
-        if len(self._known) > WORD_MEMORY:
-            self._known.clear()
-        known = self._known
-        new = list({w for w in words if w not in known})
-        if new:
-            for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), "<u4")
+            return self._encode(text)
+        for memory in (self._words, self._parts):
+            if len(memory) > WORD_MEMORY:
+                memory.clear()
+        return b"".join(map(self._words.__getitem__, text.split()))
 
 
 @lru_cache(maxsize=2)
@@ -99,7 +142,8 @@ def document_points(token_ids: list[np.ndarray]) -> np.ndarray:
     means = np.zeros((len(token_ids), DIMENSIONS))
     for i, ids in enumerate(token_ids):
         if len(ids):
-            counts = np.bincount(ids * np.uint32(2654435761) >> np.uint32(20), minlength=HASH_BUCKETS)
+            hashed = ids.astype(np.uint32) * np.uint32(2654435761) >> np.uint32(20)
+            counts = np.bincount(hashed, minlength=HASH_BUCKETS)
             means[i] = np.sqrt(counts) @ directions / np.sqrt(len(ids))
     return ((np.tanh(means / 2) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
 
@@ -125,34 +169,35 @@ def pack_documents(
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(tokenizer_file)
+        end = array(tokenizer.kind, [end_id]).tobytes()
         for batch in batches:
             ids = [tokenizer.ids(text) for text in batch["text"]]
-            yield pd.DataFrame({"row_key": batch["row_key"], "n_tokens": [len(x) + 1 for x in ids],
-                                "curve": hilbert_keys(document_points(ids))})
+            curve = hilbert_keys(document_points([np.frombuffer(x, tokenizer.kind) for x in ids]))
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "ids": [x + end for x in ids],
+                                "n_tokens": [len(x) // len(end) + 1 for x in ids], "curve": curve})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = word_tokenizer(tokenizer_file)
+        kind = word_tokenizer(tokenizer_file).kind
         for batch in batches:
             pieces = []
-            for doc_id, text, n_rows, first in zip(batch["doc_id"], batch["text"], batch["n_rows"], batch["first"]):
-                ids = np.append(tokenizer.ids(text), np.uint32(end_id)).astype("<u4")
-                for at in range(first, first + n_rows * len(ids), len(ids)):
-                    start = 0
-                    while start < len(ids):
-                        sequence, offset = divmod(at + start, length)
-                        end = min(len(ids), start + length - offset)
-                        crc = zlib.crc32(ids[start:end].tobytes())
-                        pieces.append((doc_id, start, end - start, crc, len(ids), sequence, offset))
-                        start = end
+            for doc_id, packed, first in zip(batch["doc_id"], batch["ids"], batch["before"]):
+                ids, start = np.frombuffer(packed, kind).astype("<u4"), 0
+                while start < len(ids):
+                    sequence, offset = divmod(first + start, length)
+                    end = min(len(ids), start + length - offset)
+                    pieces.append((doc_id, start, end - start, zlib.crc32(ids[start:end].tobytes()), len(ids), sequence,
+                                   offset))
+                    start = end
             columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
             yield pd.DataFrame(pieces, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
 
-    placed = rows.select("row_key", "text").mapInPandas(place, "row_key long, n_tokens long, curve long")
-    placed = placed.groupBy("row_key").agg(
-        F.count("*").alias("n_rows"), F.sum("n_tokens").alias("n_tokens"), F.max("curve").alias("curve"))
-    firsts = laid_out(placed, ["curve", "row_key"], "n_tokens", "packing-order").select(
-        "row_key", "n_rows", F.col("before").alias("first"))
+    # Tokenized once and written; the row number is fixed from then on.
+    tokens = rows.select("doc_id", "row_key", "text").mapInPandas(
+        place, f"doc_id {id_type}, row_key long, ids binary, n_tokens long, curve long")
+    tokens = saved(tokens.withColumn("row", F.monotonically_increasing_id()), "packing-tokens")
+    places = laid_out(tokens.select("row", "row_key", "n_tokens", "curve"), ["curve", "row_key", "row"], "n_tokens",
+                      "packing-order")
     schema = (f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
               "offset long")
-    return rows.dropDuplicates(["row_key"]).join(firsts, "row_key").select(
-        "doc_id", "text", "n_rows", "first").mapInPandas(cut, schema)
+    return tokens.select("doc_id", "row", "ids").join(places.select("row", "before"), "row").select(
+        "doc_id", "ids", "before").mapInPandas(cut, schema)
