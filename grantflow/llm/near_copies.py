@@ -36,7 +36,7 @@ _LEVEL = np.log(_draw.gamma(2, 1, CHUNK))
 
 def shingle_counts(text: str, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of a whole text (sorted hashes) and their counts; a shorter text is one shingle."""
-    words = word_symbols(text)
+    words = word_symbols(text.encode())
     if not len(words):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     return np.unique(gram_hashes(words, min(width, len(words))) * ODD, return_counts=True)

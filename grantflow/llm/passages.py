@@ -9,6 +9,7 @@ passage, by document id and place, stays.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.seeds import gram_hashes, merged_spans, repeated_seeds
+from grantflow.llm.seeds import gram_hashes, merged_spans, repeated_runs, squeezed, without_spans
 from grantflow.llm.tables import saved, text_rows
 
 ANCHOR_WORDS = 6
@@ -25,9 +26,9 @@ WORD_MEMORY = 400_000
 _known: dict[bytes, int] = {}
 
 
-def word_symbols(text: str) -> np.ndarray:
+def word_symbols(raw: bytes) -> np.ndarray:
     """64-bit hashes of the words of a whole text; a worker hashes each distinct word once."""
-    words = text.encode().split()
+    words = raw.split()
     if len(_known) > WORD_MEMORY:
         _known.clear()
     for word in set(words).difference(_known):
@@ -48,56 +49,45 @@ def remove_repeated_passages(
     """
     rows = text_rows(docs, id_col, text_col)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    seeds = repeated_seeds(rows, word_symbols, length, min(ANCHOR_WORDS, length))
+    repeated, leading = repeated_runs(rows, word_symbols, length, min(ANCHOR_WORDS, length))
+    rows = rows.withColumn("text", squeezed("text"))
 
     def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
-            for doc_id, key, text, found in zip(batch["doc_id"], batch["row_key"], batch["text"], batch["seeds"]):
-                windows = gram_hashes(word_symbols(text), length).view(np.int64)
-                first = np.array([s["first"] for s in found])
-                counts = np.array([s["last"] for s in found]) - first + 1
-                start = np.repeat(first - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-                parts.append(pd.DataFrame({"doc_id": doc_id, "row_key": key, "start": start, "window": windows[start],
-                                           "seed": np.repeat([s["seed"] for s in found], counts)}))
+            for doc_id, key, text, runs in zip(batch["doc_id"], batch["row_key"], batch["text"], batch["runs"]):
+                windows = gram_hashes(word_symbols(zlib.decompress(text)), length).view(np.int64)
+                for run in runs:
+                    first, last = run["first"], run["last"] + 1
+                    parts.append((doc_id, key, run["seed"], np.arange(first, last), windows[first:last]))
             if parts:
-                yield pd.concat(parts, ignore_index=True).astype({"doc_id": batch["doc_id"].dtype})
-
-    windows = rows.join(seeds, "row_key").select("doc_id", "row_key", "text", "seeds").mapInPandas(
-        extend, f"doc_id {id_type}, row_key long, start int, window long, seed long")
-    return cut_windows(rows, later_copies(windows), length)
-
-
-def later_copies(windows: DataFrame) -> DataFrame:
-    """Per ``row_key``: sorted ``starts`` of windows that also occur at an earlier place."""
-    windows = saved(windows, "passage-windows")
-    place = F.struct("doc_id", "start")
-    firsts = windows.groupBy("seed", "window").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
-    return (
-        windows.join(firsts, ["seed", "window"]).where(place > F.col("earliest"))
-        .groupBy("row_key").agg(F.array_sort(F.collect_set("start")).alias("starts"))
-    )
-
-
-def cut_windows(rows: DataFrame, repeated: DataFrame, length: int) -> DataFrame:
-    """Cut the words under the ``repeated`` windows out of every document."""
-    id_type = rows.schema["doc_id"].dataType.simpleString()
+                found = pd.DataFrame(parts, columns=["doc_id", "row_key", "seed", "first", "window"])
+                yield found.explode(["first", "window"], ignore_index=True).astype(
+                    {"doc_id": batch["doc_id"].dtype, "first": "int32", "window": "int64"})
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, text, starts in zip(batch["doc_id"], batch["text"], batch["starts"]):
-                words = text.encode().split()
-                kept, at = [], 0
-                for begin, end in merged_spans(np.asarray(starts if starts is not None else [], np.int64), length):
-                    kept += words[at:begin]
-                    at = end
-                kept += words[at:]
+            for doc_id, text, windows in zip(batch["doc_id"], batch["text"], batch["windows"]):
+                words = zlib.decompress(text).split()
+                kept = [word for part in without_spans(words, merged_spans(windows, length)) for word in part]
                 joined = b" ".join(kept)
                 out.append((doc_id, len(words), len(words) - len(kept), joined.decode(),
                             hashlib.sha256(joined).hexdigest()))
             columns = ["doc_id", "n_words", "n_removed", "kept", "kept_sha256"]
             yield pd.DataFrame(out, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
 
-    return rows.join(repeated, "row_key", "left").select("doc_id", "text", "starts").mapInPandas(
+    # Runs that differ but share an anchor: each window out from the anchor is matched on its own.
+    windows = saved(
+        rows.join(leading, "row_key").select("doc_id", "row_key", "text", "runs").mapInPandas(
+            extend, f"doc_id {id_type}, row_key long, seed long, first int, window long"),
+        "passage-windows",
+    )
+    place = F.struct("doc_id", "first")
+    earliest = windows.groupBy("seed", "window").agg(F.min(place).alias("lead"), F.count("*").alias("n")).where("n > 1")
+    later = windows.join(earliest, ["seed", "window"]).where(place > F.col("lead")).select(
+        "row_key", "first", F.col("first").alias("last"))
+    later = later.union(repeated.where(place > F.col("lead")).select("row_key", "first", "last"))
+    later = later.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
+    return rows.join(later, "row_key", "left").select("doc_id", "text", "windows").mapInPandas(
         cut, f"doc_id {id_type}, n_words long, n_removed long, kept string, kept_sha256 string")

@@ -16,6 +16,7 @@ order.  No names are given to substrings and nothing recurses.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,10 +25,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.seeds import merged_spans, repeated_seeds
+from grantflow.llm.seeds import merged_spans, repeated_runs, squeezed, without_spans
 from grantflow.llm.tables import row_key, saved, text_rows
 
-ANCHOR_BYTES = 64
+ANCHOR_BYTES = 32
 STRIDE = 32
 # Contracted strings sorted together, on average; a core with more strings than this goes by window fingerprints.
 BLOCK_STRINGS = 8_000
@@ -35,9 +36,9 @@ BLOCK_STRINGS = 8_000
 _BYTE_SYMBOLS = np.random.default_rng(3).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def byte_symbols(text: str) -> np.ndarray:
+def byte_symbols(raw: bytes) -> np.ndarray:
     """A 64-bit number per UTF-8 byte."""
-    return _BYTE_SYMBOLS[np.frombuffer(text.encode(), np.uint8)]
+    return _BYTE_SYMBOLS[np.frombuffer(raw, np.uint8)]
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -116,8 +117,8 @@ def contracted_strings(raw: bytes, place: int, first: int, last: int, length: in
                raw[core + core_size : place - low + length], place - high)
 
 
-def repeated_windows(cores: list[bytes], lefts: list[bytes], rights: list[bytes]) -> list[np.ndarray]:
-    """Per distinct contracted string: numbers of its windows that also occur at another place in the strings."""
+def repeated_windows(cores: list[bytes], lefts: list[bytes], rights: list[bytes]) -> list[list[tuple[int, int]]]:
+    """Per distinct contracted string: ranges of its windows that also occur at another place in the strings."""
     names: dict[bytes, int] = {}
     parts, starts, at = [], [], 0
     for core, left, right in zip(cores, lefts, rights):
@@ -138,26 +139,32 @@ def repeated_windows(cores: list[bytes], lefts: list[bytes], rights: list[bytes]
         equal &= ahead[1:] == ahead[:-1]
     repeated = np.sort(ranked[np.append(equal, False) | np.append(False, equal)])
     cuts = np.searchsorted(repeated, starts)
-    return [repeated[i:j] - s for i, j, s in zip(cuts, cuts[1:], starts)]
+    out = []
+    for i, j, start in zip(cuts, cuts[1:], starts):
+        own = repeated[i:j] - start
+        breaks = np.flatnonzero(np.diff(own) > 1)
+        out.append(list(zip(own[np.append(0, breaks + 1)].tolist(), own[np.append(breaks, -1)].tolist())) if len(own) else [])
+    return out
 
 
 def repeated_byte_windows(rows: DataFrame, length: int) -> DataFrame:
-    """Per ``row_key``: sorted ``starts`` of all ``length``-byte strings that also start elsewhere."""
-    seeds = repeated_seeds(rows, byte_symbols, length, ANCHOR_BYTES)
+    """Per ``row_key``: ranges (``windows``) of the starts of ``length``-byte strings that also start elsewhere."""
+    repeated, leading = repeated_runs(rows, byte_symbols, length, ANCHOR_BYTES)
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = [
                 (key, *string)
-                for key, text, found in zip(batch["row_key"], batch["text"], batch["seeds"])
-                for raw in (text.encode(),)
-                for s in found
-                for string in contracted_strings(raw, s["place"], s["first"], s["last"], length)
+                for key, text, runs in zip(batch["row_key"], batch["text"], batch["runs"])
+                for raw in (zlib.decompress(text),)
+                for run in runs
+                for string in contracted_strings(raw, run["place"], run["first"], run["last"], length)
             ]
             yield pd.DataFrame(out, columns=["row_key", "core", "left", "right", "start"])
 
     places = saved(
-        rows.join(seeds, "row_key").select("row_key", "text", "seeds").mapInPandas(
+        rows.select("row_key", squeezed("text").alias("text")).join(leading, "row_key")
+        .select("row_key", "text", "runs").mapInPandas(
             contract, "row_key long, core binary, left binary, right binary, start int"),
         "suffix-strings",
     )
@@ -165,20 +172,22 @@ def repeated_byte_windows(rows: DataFrame, length: int) -> DataFrame:
     cores = strings.groupBy("core").agg(F.count("*").alias("n_strings"))
     strings = saved(strings.join(cores, "core"), "suffix-distinct")
     # A string that occurs twice repeats whole; one whose core has no other string repeats nowhere else.
-    whole = strings.where("copies > 1").select("core", "left", "right", F.lit(None).cast("array<int>").alias("windows"))
+    ranges = "array<struct<first:int,last:int>>"
+    whole = F.array(F.struct(F.lit(0).alias("first"), (F.length("left") + F.length("right") + 1 - STRIDE).alias("last")))
+    whole = strings.where("copies > 1").select("core", "left", "right", whole.cast(ranges).alias("windows"))
     mixed = strings.where("n_strings > 1")
     n_blocks = max(1, mixed.count() // BLOCK_STRINGS)
 
     def sort_block(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values(["core", "left", "right"], ignore_index=True)
-        block["windows"] = repeated_windows(*(block[c].tolist() for c in ("core", "left", "right")))
+        found = repeated_windows(*(block[c].tolist() for c in ("core", "left", "right")))
+        block["windows"] = [[{"first": i, "last": j} for i, j in own] for own in found]
         return block.loc[(block["copies"] == 1) & (block["windows"].map(len) > 0), ["core", "left", "right", "windows"]]
 
-    schema = "core binary, left binary, right binary, windows array<int>"
     sorted_blocks = (
         mixed.where(F.col("n_strings") <= BLOCK_STRINGS)
         .groupBy(F.pmod(F.xxhash64("core"), F.lit(n_blocks)).alias("block"))
-        .applyInPandas(sort_block, schema)
+        .applyInPandas(sort_block, f"core binary, left binary, right binary, windows {ranges}")
     )
     # Too many strings around one core for one block: its windows are grouped by their own bytes.
     numbers = F.sequence(F.lit(0), F.length("left") + F.length("right") + 1 - STRIDE)
@@ -188,14 +197,12 @@ def repeated_byte_windows(rows: DataFrame, length: int) -> DataFrame:
         "head", F.expr(f"substring(right, 1, {STRIDE - 1} - length(tail))"))
     shared = crowded.groupBy("core", "tail", "head").count().where("count > 1").drop("count")
     crowded = crowded.where("copies = 1").join(shared, ["core", "tail", "head"]).groupBy("core", "left", "right").agg(
-        F.collect_list("number").alias("windows"))
+        F.collect_list(F.struct(F.col("number").alias("first"), F.col("number").alias("last"))).cast(ranges).alias("windows"))
     found = whole.unionByName(sorted_blocks).unionByName(crowded)
-    numbers = F.coalesce("windows", numbers)
-    return (
-        places.join(found, ["core", "left", "right"])
-        .select("row_key", F.transform(numbers, lambda w: w + F.col("start")).alias("starts"))
-        .groupBy("row_key").agg(F.array_sort(F.flatten(F.collect_set("starts"))).alias("starts"))
-    )
+    found = places.join(found, ["core", "left", "right"]).select("row_key", "start", F.explode("windows").alias("w")).select(
+        "row_key", (F.col("start") + F.col("w.first")).alias("first"), (F.col("start") + F.col("w.last")).alias("last"))
+    return found.union(repeated.select("row_key", "first", "last")).groupBy("row_key").agg(
+        F.collect_set(F.struct("first", "last")).alias("windows"))
 
 
 def remove_repeated_strings(
@@ -215,20 +222,17 @@ def remove_repeated_strings(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc_id, key, text, starts in zip(batch["doc_id"], batch["row_key"], batch["text"], batch["starts"]):
-                raw, kept, at = text.encode(), [], 0
-                spans = merged_spans(np.asarray(starts if starts is not None else [], np.int64), length)
-                for begin, end in spans:
-                    kept.append(raw[at:begin])
-                    at = end
-                rest = b"".join([*kept, raw[at:]])
+            for doc_id, key, text, windows in zip(batch["doc_id"], batch["row_key"], batch["text"], batch["windows"]):
+                raw, spans = zlib.decompress(text), merged_spans(windows, length)
+                rest = b"".join(without_spans(raw, spans))
                 out.append((key, doc_id, len(raw), len(raw) - len(rest), len(spans), rest.decode(errors="ignore"),
                             hashlib.sha256(rest).hexdigest()))
             columns = ["row_key", "doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"]
             yield pd.DataFrame(out, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
 
-    return rows.join(repeated_byte_windows(rows, length), "row_key", "left").select(
-        "doc_id", "row_key", "text", "starts").mapInPandas(
+    found = repeated_byte_windows(rows, length)
+    return rows.withColumn("text", squeezed("text")).join(found, "row_key", "left").select(
+        "doc_id", "row_key", "text", "windows").mapInPandas(
         cut, f"row_key long, doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept string, "
              "kept_sha256 string")
 
@@ -237,23 +241,16 @@ def cut_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text``; other columns stay, but ``n_chars`` follows the text."""
 
     @F.pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series) -> pd.Series:
-        out = []
-        for text, found in zip(texts, starts):
-            if found is None:
-                out.append(text)
-                continue
-            raw, kept, at = text.encode(), [], 0
-            for begin, end in merged_spans(np.asarray(found, np.int64), length):
-                kept.append(raw[at:begin])
-                at = end
-            out.append(b"".join([*kept, raw[at:]]).decode(errors="ignore"))
-        return pd.Series(out, dtype=object)
+    def cut(texts: pd.Series, windows: pd.Series) -> pd.Series:
+        return pd.Series([
+            text if found is None else b"".join(without_spans(text.encode(), merged_spans(found, length))).decode(errors="ignore")
+            for text, found in zip(texts, windows)
+        ], dtype=object)
 
     repeated = repeated_byte_windows(text_rows(docs), length).select(F.col("row_key").alias("_row_key"),
-                                                                     F.col("starts").alias("_starts"))
+                                                                     F.col("windows").alias("_windows"))
     cut_docs = docs.withColumn("_row_key", row_key()).join(repeated, "_row_key", "left").withColumn(
-        "text", cut("text", "_starts"))
+        "text", cut("text", "_windows"))
     if "n_chars" in docs.columns:
         cut_docs = cut_docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cut_docs.select(*docs.columns)
