@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantflow.llm.components import connected
@@ -107,9 +107,10 @@ def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Classes of similar texts: ``node`` (a text id) and ``root``, for texts that are like another one.
 
     ``texts`` has ``text_id`` and ``text``; rows with equal ids are copies.
-    Small buckets compare all their texts.  A large bucket first compares its
-    texts with the one that meets most others; while texts of different classes
-    remain in it and new links turn up, the next one leads.
+    Small buckets compare all their texts.  In a large bucket, the text that
+    meets most others leads: all are compared with it.  Texts left in other
+    classes are then compared with the next three leaders, the next twelve and
+    so on, until a round finds no new link.
     """
     rarity = inverse_frequencies(texts, width)
 
@@ -154,38 +155,29 @@ def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     small = buckets.where(F.col("n") <= SMALL_BUCKET)
     pairs = small.alias("x").join(small.alias("y"), "bucket").where("x.text_id < y.text_id").select(
         *pair("x.text_id", "y.text_id"))
-    large = saved(buckets.where(F.col("n") > SMALL_BUCKET).join(meets, "text_id"), "near-large")
-    turn = F.struct("meets", "text_id")
-    leaders = large.groupBy("bucket").agg(F.max(turn).alias("turn"))
-
-    def led(members: DataFrame) -> DataFrame:
-        leader = F.col("turn.text_id")
-        return members.where(F.col("text_id") != leader).select(F.least("text_id", leader).alias("a"),
-                                                                F.greatest("text_id", leader).alias("b"))
-
-    tested = saved(pairs.union(led(large.join(leaders, "bucket"))).distinct(), "near-pairs")
-    links = linked(tested)
-    classes = connected(links)
+    turn = Window.partitionBy("bucket").orderBy(F.desc("meets"), "text_id")
+    large = saved(
+        buckets.where(F.col("n") > SMALL_BUCKET).join(meets, "text_id").withColumn("turn", F.row_number().over(turn)),
+        "near-large",
+    )
+
+    def led(members: DataFrame, after: int, until: int) -> DataFrame:
+        """Pairs of the texts whose turn it is with those of other classes in their buckets."""
+        leaders = members.where(F.col("turn").between(after + 1, until)).select(
+            "bucket", F.col("turn").alias("leader_turn"), F.col("text_id").alias("leader"),
+            F.col("root").alias("leader_root"))
+        return members.join(leaders, "bucket").where("root <> leader_root AND turn > leader_turn").select(*pair("text_id", "leader"))
+
+    links = linked(pairs.union(led(large.withColumn("root", F.col("text_id")), 0, 1)).distinct())
+    classes, turns = connected(links), 1
     while True:
-        # Large buckets whose texts are still in several classes: the next text leads those outside its class.
         members = large.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
             "root", F.coalesce("root", "text_id"))
-        open_buckets = members.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where(
-            "x <> y").select("bucket")
-        members = saved(members.join(open_buckets, "bucket"), "near-open")
-        leaders = members.join(leaders.select("bucket", F.col("turn").alias("last")), "bucket").where(
-            turn < F.col("last")).groupBy("bucket").agg(F.max(F.struct("meets", "text_id", "root")).alias("turn"))
-        leaders = saved(leaders, "near-leaders")
-        pairs = led(members.join(leaders, "bucket").where(F.col("root") != F.col("turn.root"))).distinct()
-        pairs = saved(pairs.join(tested, ["a", "b"], "left_anti"), "near-pairs")
-        if pairs.isEmpty():
-            return classes
-        more = linked(pairs)
+        more = linked(led(members, turns, 4 * turns).distinct())
         if more.isEmpty():
             return classes
-        tested, links = tested.union(pairs), links.union(more)
-        leaders = leaders.select("bucket", F.struct("turn.meets", "turn.text_id").alias("turn"))
-        classes = connected(links)
+        classes = connected(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+        turns *= 4
 
 
 def near_copies(
