@@ -43,7 +43,7 @@ def day_month_year_text(c: Column) -> Column:
     """``DD-Mon-YYYY`` text with English month names as a date; empty or unparsable gives null."""
     text = F.nullif(F.trim(c), F.lit(""))
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("d-MMM-yyyy Z"))
-    return F.to_date(parsed)
+    return utc_day(parsed)
 
 
 def utc_day(ts: Column) -> Column:

@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grantflow.operators.dedupe import first_per_key
 from grantflow.operators.merge import merge_columns, merge_keep_first, merge_overwrite
 from grantflow.plans import rounds as round_plans
 from grantflow.plans import votes as vote_plans
@@ -21,16 +22,19 @@ from grantflow.schemas import APPLICATION_KEY, DISTRIBUTION_KEY, ROUND_KEY, VOTE
 from grantflow.session import join_path
 from grantflow.sources.sinks import read_table, write_table
 
+# What applications take from their metadata.
+METADATA_COLUMNS = ["payout_address", "project_name", "project_desc", "project_website", "project_github", "user_github"]
 TABLES = ["rounds", "round_flags", "distributions", "applications", "projects", "votes"]
 
 
-def _stored(spark, stored_root: str | None, table: str) -> DataFrame | None:
+def _stored(spark, stored_root: str | None, table: str, schema=None) -> DataFrame | None:
+    """A stored table, or None; a ``schema`` is needed where it may have no rows."""
     if stored_root is None:
         return None
     from grantflow.streaming.state import path_exists
 
     location = join_path(stored_root, table)
-    return read_table(spark, location) if path_exists(spark, location) else None
+    return read_table(spark, location, schema) if path_exists(spark, location) else None
 
 
 def refresh_chain(warehouse, target_root: str, chain_id: int = 1, round_address: str | None = None,
@@ -40,31 +44,40 @@ def refresh_chain(warehouse, target_root: str, chain_id: int = 1, round_address:
     scope = round_plans.scope_rounds(warehouse.round_keys, chain_id, round_address)
 
     rounds = warehouse.rounds.join(scope, ROUND_KEY, "left_semi")
-    old_rounds = _stored(spark, stored_root, "rounds")
+    old_rounds = _stored(spark, stored_root, "rounds", rounds.schema)
     if old_rounds is not None:
-        rounds = merge_overwrite(old_rounds.select(*rounds.columns), rounds, ROUND_KEY, [F.lit(1)])
+        # The later state of a round wins, so an older landing changes nothing.
+        both = old_rounds.withColumn("_new", F.lit(0)).unionByName(rounds.withColumn("_new", F.lit(1)))
+        rounds = first_per_key(both, ROUND_KEY, [F.col("updated_block").desc_nulls_last(), F.desc("_new")]).drop("_new")
 
     distributions = warehouse.distributions.join(scope, ROUND_KEY, "left_semi")
-    old_dist = _stored(spark, stored_root, "distributions")
+    old_dist = _stored(spark, stored_root, "distributions", distributions.schema)
     if old_dist is not None:
         distributions = merge_overwrite(old_dist.select(*distributions.columns), distributions, DISTRIBUTION_KEY,
                                         [F.col("payout_index").desc()], keep_if_null=["match_usd", "original_match_usd"])
 
     applications = warehouse.applications.join(scope, ROUND_KEY, "left_semi")
-    old_apps = _stored(spark, stored_root, "applications")
+    old_apps = _stored(spark, stored_root, "applications", applications.schema)
     if old_apps is not None:
         applications = merge_columns(old_apps.select(*applications.columns), applications, APPLICATION_KEY,
-                                     [F.lit(1)], [F.lit(1)], ["status", "amount_usd", "vote_count"])
+                                     [F.lit(1)], [F.lit(1)], ["status", "amount_usd", "vote_count", *METADATA_COLUMNS])
     projects = applications.select("project_key").distinct()
-    old_projects = _stored(spark, stored_root, "projects")
+    old_projects = _stored(spark, stored_root, "projects", projects.schema)
     if old_projects is not None:
         projects = merge_keep_first(old_projects, projects, ["project_key"], [F.lit(1)])
 
-    votes = warehouse.votes_full.join(scope, ROUND_KEY, "left_semi").select(*vote_plans.VOTE_COLUMNS).withColumns(
+    # Projects of earlier runs are known too, and donations rejected then are tried again.
+    donations = warehouse.donations.join(scope, ROUND_KEY, "left_semi")
+    old_rejects = _stored(spark, stored_root, "vote_rejects", donations.schema)
+    if old_rejects is not None:
+        donations = donations.unionByName(old_rejects)
+    known = projects.unionByName(warehouse.projects.select("project_key")).distinct()
+    rejects = vote_plans.unknown_project_votes(donations, known)
+    votes = vote_plans.load_votes(donations, known).select(*vote_plans.VOTE_COLUMNS).withColumns(
         {"tx_gas_price": F.lit(None).cast("bigint"), "tx_gas": F.lit(None).cast("bigint"),
          "tx_time": F.lit(None).cast("timestamp")}
     )
-    old_votes = _stored(spark, stored_root, "votes")
+    old_votes = _stored(spark, stored_root, "votes", votes.schema)
     if old_votes is not None:
         votes = merge_keep_first(old_votes.select(*votes.columns), votes, VOTE_KEY, [F.col("vote_id").asc()])
     votes = vote_plans.fill_vote_gas(votes, warehouse.feeds.chain_txs, warehouse.feeds.block_times)
@@ -73,7 +86,7 @@ def refresh_chain(warehouse, target_root: str, chain_id: int = 1, round_address:
     # rounds and votes, so the vote plan is not evaluated a second time.
     staged = {
         "rounds": rounds, "distributions": distributions, "applications": applications,
-        "projects": projects, "votes": votes,
+        "projects": projects, "votes": votes, "vote_rejects": rejects,
     }
     written = {}
     for name, df in staged.items():
@@ -82,8 +95,10 @@ def refresh_chain(warehouse, target_root: str, chain_id: int = 1, round_address:
         written[name] = read_table(spark, location, df.schema)
 
     when = warehouse.load_time() if as_of is None else as_of
-    flags = round_plans.close_flags(written["rounds"], written["votes"], when,
-                                    _stored(spark, stored_root, "round_flags"))
+    flags = round_plans.close_flags(written["rounds"], written["votes"], when)
+    old_flags = _stored(spark, stored_root, "round_flags", flags.schema)
+    if old_flags is not None:
+        flags = round_plans.close_flags(written["rounds"], written["votes"], when, old_flags)
     location = join_path(target_root, "round_flags")
     write_table(flags, location)
     written["round_flags"] = read_table(spark, location, flags.schema)

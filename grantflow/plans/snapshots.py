@@ -34,7 +34,7 @@ def score_snapshots(
     )
     if not rounds:
         listed = F.array().cast("array<struct<chain_id:bigint,round_address:string>>")
-    paired = scores.select("address", "score", "threshold", "score_time", F.explode(listed).alias("__round"))
+    paired = scores.select("address", "score", "threshold", "score_time", F.explode(F.array_distinct(listed)).alias("__round"))
     fresh = paired.select(
         "address",
         F.col("__round.chain_id").alias("chain_id"),

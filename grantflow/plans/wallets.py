@@ -20,9 +20,9 @@ def in_community(community: Column, expected: int) -> Column:
     return F.coalesce(community.try_cast("double") == F.lit(float(expected)), F.lit(False))
 
 
-def score_rejects(score_dump: DataFrame) -> DataFrame:
-    """Dump lines quarantined: no passport, or fields that do not parse."""
-    reason = (
+def reject_reason() -> Column:
+    """Why a dump line is quarantined: no passport, or fields that do not parse; null for a good line."""
+    return (
         F.when(F.col("passport").isNull(), F.lit("no passport"))
         .when(
             F.col("evidence.rawScore").isNotNull() & F.col("evidence.rawScore").try_cast("double").isNull(),
@@ -34,7 +34,11 @@ def score_rejects(score_dump: DataFrame) -> DataFrame:
         )
         .when(iso_instant_seconds(F.col("last_score_timestamp")).isNull(), F.lit("unparsable score time"))
     )
-    return score_dump.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+
+
+def score_rejects(score_dump: DataFrame) -> DataFrame:
+    """Quarantined dump lines with their ``reason``."""
+    return score_dump.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
 
 
 def valid_scores(score_dump: DataFrame, community: int = DEFAULT_COMMUNITY) -> DataFrame:
@@ -56,14 +60,16 @@ def stamp_map(stamps: Column) -> Column:
 
 
 def load_scores(score_dump: DataFrame, as_of: Column, community: int = DEFAULT_COMMUNITY) -> DataFrame:
-    """Current score per wallet: the line of the latest dump wins, ties by larger line number.
+    """Current score per wallet: the line of the latest dump wins, ties by larger line number
+    and, in dumps without line numbers, by later score time.
 
     The score is ``evidence.rawScore`` (0 without evidence), never the
     top-level ``score`` field.  Wallets absent from later dumps keep their last
     line, because the latest line per wallet is taken over all dumps.
     """
-    good = valid_scores(score_dump, community).join(score_rejects(score_dump).select("line_no"), "line_no", "left_anti")
-    latest = first_per_key(good, ["address"], [F.col("dump_date").desc(), F.col("line_no").desc()])
+    good = valid_scores(score_dump, community).where(reject_reason().isNull())
+    score_time = iso_instant_seconds(F.col("last_score_timestamp"))
+    latest = first_per_key(good, ["address"], [F.col("dump_date").desc(), F.col("line_no").desc(), score_time.desc()])
     return latest.select(
         "address",
         F.coalesce(F.col("evidence.rawScore").try_cast("double"), F.lit(0.0)).alias("score"),

@@ -47,7 +47,6 @@ def run_score_stream(
     root: str,
     community: int = wallet_plans.DEFAULT_COMMUNITY,
     max_files_per_trigger: int | None = None,
-    timeout_seconds: int | None = None,
 ) -> None:
     reader = spark.readStream.schema(SCORE_DUMP)
     if max_files_per_trigger:
@@ -59,6 +58,4 @@ def run_score_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
+    query.awaitTermination()

@@ -42,6 +42,12 @@ def batch_folder(root: str, table: str, batch_id: int) -> str:
     return join_path(root, table, f"batch={batch_id}")
 
 
+def batch_ids(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Ids of the completely written batches of a state table, empty ones included."""
+    fs, location = _fs_path(spark, join_path(root, table, "batch=*", "_SUCCESS"))
+    return sorted(int(found.getPath().getParent().getName().split("=")[1]) for found in fs.globStatus(location) or [])
+
+
 def write_batch(df: DataFrame, root: str, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(root, table, batch_id))
 

@@ -28,7 +28,7 @@ from grantflow.operators.dedupe import first_per_key
 from grantflow.plans import votes as vote_plans
 from grantflow.schemas import DONATION_FEED, VOTE_KEY
 from grantflow.session import join_path
-from grantflow.streaming.state import read_batches, stream_source_path, write_batch
+from grantflow.streaming.state import batch_folder, batch_ids, read_batches, stream_source_path, write_batch
 
 STATE_COLUMNS = [*vote_plans.VOTE_COLUMNS, "pulled_at"]
 
@@ -39,13 +39,11 @@ def _state_schema(spark: SparkSession):
 
 
 def outstanding_rejects(spark: SparkSession, root: str, before_batch: int) -> DataFrame | None:
-    """Rejects still waiting for their project: the latest rejects folder before ``before_batch``."""
-    rejects = read_batches(spark, root, "rejects", _state_schema(spark))
-    if rejects is None:
+    """Rejects still waiting for their project: those of the last batch before ``before_batch``, which may be none."""
+    batches = [b for b in batch_ids(spark, root, "rejects") if b < before_batch]
+    if not batches:
         return None
-    earlier = rejects.filter(F.col("batch") < before_batch)
-    last = earlier.agg(F.max("batch")).scalar()
-    return earlier.filter(F.col("batch") == last).drop("batch")
+    return spark.read.schema(_state_schema(spark)).parquet(batch_folder(root, "rejects", max(batches)))
 
 
 def process_vote_batch(
@@ -88,7 +86,6 @@ def run_vote_stream(
     round_keys: DataFrame,
     projects: Callable[[], DataFrame],
     max_files_per_trigger: int | None = None,
-    timeout_seconds: int | None = None,
 ) -> None:
     """Process every file that has landed so far (``availableNow``) and stop."""
     reader = spark.readStream.schema(DONATION_FEED)
@@ -103,6 +100,4 @@ def run_vote_stream(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
+    query.awaitTermination()

@@ -110,12 +110,10 @@ class Warehouse:
     def votes_with(self, *columns: str) -> DataFrame:
         """Curated votes holding only the key, ``vote_id`` and ``columns``.
 
-        The donation scan then reads only those columns; the first-arrival
-        tie-break among copies of one pull looks at the same columns.
+        Which of several tied copies wins is decided on all columns, so every
+        report sees the same votes.
         """
-        extra = [c for c in columns if c != "pulled_at"]
-        donations = self.donations.select(*vote_plans.VOTE_KEY, "vote_id", "pulled_at", *extra)
-        return vote_plans.load_votes(donations, self.projects).select(*vote_plans.VOTE_KEY, "vote_id", *columns)
+        return self.votes_full.select(*vote_plans.VOTE_KEY, "vote_id", *columns)
 
     @cached_property
     def vote_rejects(self) -> DataFrame:

@@ -7,6 +7,7 @@ load_rounds, load_scores, load_votes, ...) or against plain Python.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -160,3 +161,15 @@ def test_refresh_chain_writes_the_curated_tables_and_is_idempotent(spark, reques
         a = spark.read.parquet(f"{first}/{table}")
         b = spark.read.parquet(f"{second}/{table}").select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_refresh_keeps_votes_whose_projects_came_a_day_earlier(spark, small_folder, tmp_path):
+    chain, days = 10, [str(tmp_path / "day1"), str(tmp_path / "day2")]
+    for day, empty_feed in zip(days, ["donation_feed", "application_feed"]):
+        for feed in os.listdir(small_folder):
+            table = spark.read.parquet(os.path.join(small_folder, feed))
+            table.where(F.lit(feed != f"{empty_feed}.parquet")).write.parquet(os.path.join(day, feed))
+    stored, target = str(tmp_path / "stored"), str(tmp_path / "target")
+    jobs.refresh_chain(spark, days[0], chain, target=stored).collect()
+    counts = {r["table"]: r["rows"] for r in jobs.refresh_chain(spark, days[1], chain, target=target, stored=stored).collect()}
+    assert counts["votes"] == jobs.load_votes(spark, small_folder).where(F.col("chain_id") == chain).count() > 0

@@ -154,3 +154,15 @@ def test_fill_vote_gas_updates_only_votes_without_a_time(spark):
         "0xt3": (9, 50000, None),
         "0xt4": (None, None, dt.datetime(2023, 11, 14, 22, 33, 20)),
     }
+
+
+def test_merges_with_null_key_parts_change_nothing_when_repeated(spark):
+    rows = spark.createDataFrame([(1, None, "a"), (1, "x", "b"), (None, None, "c")], "k long, part string, v string")
+    want = sorted(map(tuple, rows.collect()), key=repr)
+    keys, order = ["k", "part"], [F.col("v").asc()]
+    for merged in (
+        merge_keep_first(rows, rows, keys, order),
+        merge_overwrite(rows, rows, keys, order),
+        merge_columns(rows, rows, keys, order, order, ["v"]),
+    ):
+        assert sorted(map(tuple, merged.collect()), key=repr) == want
