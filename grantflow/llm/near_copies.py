@@ -11,10 +11,11 @@ linked by ``threshold`` or more, directly or through others, form one class.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched, chain, groupby
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm.components import connected
@@ -24,8 +25,8 @@ from grantflow.llm.tables import row_key, saved
 
 BANDS, BAND_SAMPLES = 10, 3  # a pair of similarity 0.8 shares no band once in 1,300 cases
 FREQUENCY_BUCKETS = 1 << 16
-# Buckets of up to so many different texts compare all of them; larger ones go by leaders.
-SMALL_BUCKET = 16
+# Texts compared by one task at a time: so many characters, with an allowance for each text.
+BLOCK_CHARS, TEXT_OVERHEAD = 1 << 20, 256
 CHUNK = 4096
 
 _draw = np.random.default_rng(17)
@@ -95,22 +96,47 @@ def weighted_samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return samples
 
 
-def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Weighted Jaccard similarity of two weighted sets (sorted elements, weights)."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
-    shared = np.minimum(a[1][i], b[1][j]).sum()
-    total = a[1].sum() + b[1].sum() - shared
-    return float(shared / total) if total else 1.0
+def joining_links(
+    sets: list[tuple[np.ndarray, np.ndarray]], asks: np.ndarray, answers: np.ndarray, classes: np.ndarray, threshold: float
+) -> Iterator[tuple[int, int]]:
+    """Pairs of an asking and an answering weighted set that are alike and join two classes.
+
+    A set is its sorted elements and their weights.  Each asking set looks its
+    elements up in one index of all answering sets, so its weighted Jaccard
+    similarity to every one of them comes from a single pass.  Sets that are in
+    one class already, given or by earlier pairs, are not paired again.
+    """
+    classes = classes.copy()
+    owners = np.flatnonzero(answers)
+    elements = np.concatenate([sets[i][0] for i in owners])
+    order = np.argsort(elements, kind="stable")
+    elements = elements[order]
+    weights = np.concatenate([sets[i][1] for i in owners])[order]
+    owner = np.repeat(owners, [len(sets[i][0]) for i in owners])[order]
+    totals = np.array([weight.sum() for _, weight in sets])
+    for i in np.flatnonzero(asks):
+        others = answers & (classes != classes[i])
+        if not others.any():
+            continue
+        first = np.searchsorted(elements, sets[i][0])
+        n = np.searchsorted(elements, sets[i][0], "right") - first
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        shared = np.bincount(owner[at], np.minimum(weights[at], np.repeat(sets[i][1], n)), len(sets))
+        alike = shared >= (threshold - 1e-9) * (totals + totals[i] - shared)  # sums of weights are rounded
+        for j in np.flatnonzero(alike & others):
+            if classes[j] != classes[i]:
+                yield i, j
+                classes[classes == classes[j]] = classes[i]
 
 
 def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     """Classes of similar texts: ``node`` (a text id) and ``root``, for texts that are like another one.
 
     ``texts`` has ``text_id`` and ``text``; rows with equal ids are copies.
-    Small buckets compare all their texts.  In a large bucket, the text that
-    meets most others leads: all are compared with it.  Texts left in other
-    classes are then compared with the next three leaders, the next twelve and
-    so on, until a round finds no new link.
+    All texts of a bucket are compared, in blocks of bounded size.  A bucket of
+    several blocks first compares each block within itself and with the text
+    that meets most others.  The texts that this leaves outside that text's
+    class are then compared with all blocks, so no pair of the bucket is missed.
     """
     rarity = inverse_frequencies(texts, width)
 
@@ -127,57 +153,81 @@ def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
             for i in range(BAND_SAMPLES):
                 bands = (bands ^ samples[:, :, i]) * ODD
                 bands = bands ^ (bands >> np.uint64(32))
-            yield pd.DataFrame({"text_id": batch["text_id"], "buckets": list(bands.view(np.int64))})
+            yield pd.DataFrame({"text_id": batch["text_id"], "size": batch["text"].str.len() + TEXT_OVERHEAD,
+                                "buckets": list(bands.view(np.int64))})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            alike = [weighted_jaccard(weighted_set(x), weighted_set(y)) >= threshold
-                     for x, y in zip(batch["text_a"], batch["text_b"])]
-            yield batch.loc[alike, ["a", "b"]]
-
-    signed = texts.select("text_id", "text").mapInPandas(sign, "text_id binary, buckets array<long>")
+        columns = ["bucket", "asking", "answering", "text_id", "root", "asks", "answers", "text"]
+        rows = chain.from_iterable(zip(*(batch[c] for c in columns)) for batch in batches)
+
+        def links() -> Iterator[tuple[bytes, bytes]]:
+            for _, tile in groupby(rows, lambda row: row[:3]):
+                _, _, _, ids, roots, asks, answers, contents = zip(*tile)
+                classes = pd.factorize(np.array(roots, object))[0]
+                if len(set(classes)) > 1 and any(answers):
+                    sets = [weighted_set(text) for text in contents]
+                    for i, j in joining_links(sets, np.array(asks), np.array(answers), classes, threshold):
+                        yield ids[i], ids[j]
+
+        for found in batched(links(), 10_000):
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    signed = texts.select("text_id", "text").mapInPandas(sign, "text_id binary, size long, buckets array<long>")
     signed = saved(signed.dropDuplicates(["text_id"]), "near-signatures")
-    buckets = signed.select("text_id", F.explode("buckets").alias("bucket")).distinct()
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = saved(buckets.join(sizes, "bucket"), "near-buckets")
-    meets = buckets.groupBy("text_id").agg(F.sum("n").alias("meets"))
-    pool = saved(texts.join(meets.select("text_id"), "text_id").dropDuplicates(["text_id"]).select("text_id", "text"),
-                 "near-texts")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        sides = [pool.select(F.col("text_id").alias(s), F.col("text").alias(f"text_{s}")) for s in "ab"]
-        return saved(pairs.join(sides[0], "a").join(sides[1], "b").select("a", "b", "text_a", "text_b")
-                     .mapInPandas(compare, "a binary, b binary"), "near-links")
+    members = signed.select("text_id", "size", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    # Buckets of the same texts are compared once.
+    buckets = (
+        members.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.sum("size").alias("chars"),
+             F.sum(F.xxhash64("text_id").cast("decimal(38,0)")).alias("content"))
+        .where("n > 1").groupBy("n", "chars", "content").agg(F.min("bucket").alias("bucket"))
+        .select("bucket", "n", F.ceil(F.col("chars") / BLOCK_CHARS).cast("int").alias("blocks"))
+    )
+    members = saved(members.join(buckets, "bucket").withColumn("block", _block("blocks")), "near-buckets")
+    pool = saved(texts.join(members.select("text_id").distinct(), "text_id").dropDuplicates(["text_id"])
+                 .select("text_id", "text"), "near-texts")
 
-    def pair(x: str, y: str) -> list:
-        return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+    def linked(tiles: DataFrame) -> DataFrame:
+        tile = ["bucket", "asking", "answering"]
+        return saved(tiles.join(pool, "text_id").repartition(*tile).sortWithinPartitions(*tile)
+                     .mapInPandas(compare, "a binary, b binary"), "near-links")
 
-    small = buckets.where(F.col("n") <= SMALL_BUCKET)
-    pairs = small.alias("x").join(small.alias("y"), "bucket").where("x.text_id < y.text_id").select(
-        *pair("x.text_id", "y.text_id"))
-    turn = Window.partitionBy("bucket").orderBy(F.desc("meets"), "text_id")
-    large = saved(
-        buckets.where(F.col("n") > SMALL_BUCKET).join(meets, "text_id").withColumn("turn", F.row_number().over(turn)),
-        "near-large",
+    def tiles(rows: DataFrame, asking: str, answering: str, root: str, asks: bool, answers: bool) -> DataFrame:
+        return rows.select("bucket", F.expr(asking).alias("asking"), F.expr(answering).alias("answering"), "text_id",
+                           F.col(root).alias("root"), F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+
+    large = members.where("blocks > 1")
+    meets = members.groupBy("text_id").agg(F.sum("n").alias("meets"))
+    leaders = saved(
+        large.join(meets, "text_id").groupBy("bucket", "blocks")
+        .agg(F.max_by(F.struct("text_id", "block"), F.struct("meets", "text_id")).alias("leader"))
+        .select("bucket", "blocks", "leader.*"),
+        "near-leaders",
     )
-
-    def led(members: DataFrame, after: int, until: int) -> DataFrame:
-        """Pairs of the texts whose turn it is with those of other classes in their buckets."""
-        leaders = members.where(F.col("turn").between(after + 1, until)).select(
-            "bucket", F.col("turn").alias("leader_turn"), F.col("text_id").alias("leader"),
-            F.col("root").alias("leader_root"))
-        return members.join(leaders, "bucket").where("root <> leader_root AND turn > leader_turn").select(*pair("text_id", "leader"))
-
-    links = linked(pairs.union(led(large.withColumn("root", F.col("text_id")), 0, 1)).distinct())
-    classes, turns = connected(links), 1
-    while True:
-        members = large.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn(
-            "root", F.coalesce("root", "text_id"))
-        more = linked(led(members, turns, 4 * turns).distinct())
-        if more.isEmpty():
-            return classes
-        classes = connected(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
-        turns *= 4
+    visits = leaders.withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("visited <> block")
+    links = linked(tiles(members, "0", "block", "text_id", True, True)
+                   .union(tiles(visits, "0", "visited", "text_id", True, True)))
+    classes = connected(links)
+    if leaders.isEmpty():
+        return classes
+
+    roots = classes.withColumnRenamed("node", "text_id")
+    homes = leaders.join(roots, "text_id", "left").select("bucket", F.coalesce("root", "text_id").alias("home"))
+    placed = saved(large.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+                   .join(homes, "bucket"), "near-placed")
+    strays = placed.where("root <> home")
+    parts = strays.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias("parts"))
+    asking = strays.join(parts, "bucket").withColumn("part", _block("parts")).withColumn(
+        "visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    answering = placed.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    more = linked(tiles(asking, "part", "visited", "root", True, False)
+                  .union(tiles(answering, "part", "block", "root", False, True)))
+    return connected(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+
+
+def _block(blocks: str) -> Column:
+    """The block of a text among so many, by its id."""
+    return F.pmod(F.xxhash64("text_id", F.lit(1)), F.col(blocks)).cast("int")
 
 
 def near_copies(
