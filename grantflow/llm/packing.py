@@ -25,7 +25,7 @@ from grantflow.llm.tables import laid_out, saved, text_rows
 DIMENSIONS, BITS = 4, 12
 HASH_BUCKETS = 4096
 # Words whose ids a worker remembers; the memory starts anew when it is full.
-WORD_MEMORY = 700_000
+WORD_MEMORY = 450_000
 # str.split() also splits at these four control characters, which the tokenizer keeps.
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 # Punctuation that often follows a word, and letters whose lower case depends on their neighbours.
@@ -65,7 +65,6 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self.kind = "H" if self._tokenizer.get_vocab_size() <= 1 << 16 else "I"
         self._words = Memory(self._word)
-        self._parts: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return array(self.kind, self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -83,22 +82,16 @@ class WordTokenizer:
         if not letters.isalpha() or any(c in letters for c in CASE_BY_CONTEXT):
             return self._encode(word)
         lower, ending = letters.lower(), word[len(letters) :]
-        found = self._parts.get(lower)
-        if found is None:
-            found = self._parts[lower] = self._encode_letters(lower)
-        if not ending:
-            return found
-        if ending not in self._parts:
-            self._parts[ending] = self._encode(ending)
-        return found + self._parts[ending]
+        if lower == word:
+            return self._encode_letters(lower)
+        return self._words[lower] + self._words[ending] if ending else self._words[lower]
 
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` without special tokens, as unsigned numbers of type ``kind``."""
         if any(c in text for c in SEPARATORS):
             return self._encode(text)
-        for memory in (self._words, self._parts):
-            if len(memory) > WORD_MEMORY:
-                memory.clear()
+        if len(self._words) > WORD_MEMORY:
+            self._words.clear()
         return b"".join(map(self._words.__getitem__, text.split()))
 
 
