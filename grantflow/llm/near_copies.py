@@ -233,12 +233,14 @@ def _block(blocks: str) -> Column:
 def near_copies(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``row_key``, ``doc_id`` and ``class_id`` of every document.
+    """``row_key``, ``doc_id``, ``class_id`` and ``root`` of every document.
 
-    The class id is the smallest document id of the class; a document like no
+    Documents are in one class exactly when they have the same root, a key made
+    from the texts.  The class id names a class by its smallest document id.  It
+    is null when all ids of the class are, and two classes share it when
+    different texts share an id, so group by the root.  A document like no
     other is a class of its own.  Equal texts are copies, empty and null ones
-    included.  Repeated rows are listed as often as they occur.  Null ids only
-    name a class that has no other id.
+    included.  Repeated rows are listed as often as they occur.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), row_key(id_col, text_col).alias("row_key"),
@@ -250,12 +252,16 @@ def near_copies(
         "near-classes",
     )
     ids = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return named.join(ids, "root").select("row_key", "doc_id", "class_id")
+    return named.join(ids, "root").select("row_key", "doc_id", "class_id", "root")
 
 
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with one document of each class of near copies, that of the smallest id; columns stay as they are."""
+    """``docs`` with one document of each class of near copies, that of the smallest id; columns stay as they are.
+
+    A document without an id is kept only when no other of its class has one.
+    """
     classes = near_copies(docs, threshold)
-    winners = classes.groupBy("class_id").agg(F.min_by("row_key", F.struct("doc_id", "row_key")).alias("_winner"))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")
+    winners = classes.groupBy("root").agg(F.min_by("row_key", order).alias("_winner"))
     keyed = docs.withColumn("_winner", row_key())
     return keyed.join(winners.select("_winner"), "_winner").dropDuplicates(["_winner"]).select(*docs.columns)

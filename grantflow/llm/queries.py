@@ -95,5 +95,5 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of near copies that every document belongs to."""
-    return near_copies.near_copies(table(spark, folder, "documents")).select("doc_id", "class_id")
+    """The class of near copies that every document belongs to; ``root`` tells classes apart, ``class_id`` names them."""
+    return near_copies.near_copies(table(spark, folder, "documents")).select("doc_id", "class_id", "root")
