@@ -1,7 +1,7 @@
 """Near-duplicate documents by consistent weighted sampling.
 
 A document is a weighted set of its five-word shingles, weighted by how often it
-has them and how few documents do.  Improved consistent weighted sampling draws
+has them and how few different texts do.  Improved consistent weighted sampling draws
 the same shingle from two such sets with a chance equal to their weighted
 Jaccard similarity.  Documents that agree on all samples of a band are compared,
 by the exact weighted Jaccard similarity of their whole texts, and documents
@@ -49,7 +49,10 @@ def frequency_bucket(shingles: np.ndarray) -> np.ndarray:
 
 
 def inverse_frequencies(texts: DataFrame, width: int = 5) -> np.ndarray:
-    """Inverse document frequency per bucket, over all ``texts``.
+    """Inverse document frequency per bucket, over all ``texts``, which should be distinct.
+
+    Copies would lower the weight of what they share, and any edit would count
+    for more the more often its text is copied.
 
     Each task sends at most one count per bucket, so what the driver gets does
     not depend on the corpus.  Rare shingles that share a bucket look slightly
@@ -138,6 +141,7 @@ def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
     that meets most others.  The texts that this leaves outside that text's
     class are then compared with all blocks, so no pair of the bucket is missed.
     """
+    texts = saved(texts.select("text_id", "text").dropDuplicates(["text_id"]), "near-distinct")
     rarity = inverse_frequencies(texts, width)
 
     def weighted_set(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -172,8 +176,7 @@ def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
         for found in batched(links(), 10_000):
             yield pd.DataFrame(found, columns=["a", "b"])
 
-    signed = texts.select("text_id", "text").mapInPandas(sign, "text_id binary, size long, buckets array<long>")
-    signed = saved(signed.dropDuplicates(["text_id"]), "near-signatures")
+    signed = saved(texts.mapInPandas(sign, "text_id binary, size long, buckets array<long>"), "near-signatures")
     members = signed.select("text_id", "size", F.explode(F.array_distinct("buckets")).alias("bucket"))
     # Buckets of the same texts are compared once.
     buckets = (
@@ -184,8 +187,7 @@ def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
         .select("bucket", "n", F.ceil(F.col("chars") / BLOCK_CHARS).cast("int").alias("blocks"))
     )
     members = saved(members.join(buckets, "bucket").withColumn("block", _block("blocks")), "near-buckets")
-    pool = saved(texts.join(members.select("text_id").distinct(), "text_id").dropDuplicates(["text_id"])
-                 .select("text_id", "text"), "near-texts")
+    pool = saved(texts.join(members.select("text_id").distinct(), "text_id"), "near-texts")
 
     def linked(tiles: DataFrame) -> DataFrame:
         tile = ["bucket", "asking", "answering"]
