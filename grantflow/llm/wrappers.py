@@ -32,6 +32,7 @@ ATTRIBUTE = re.compile(r"([a-zA-Z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]
 
 # Elements whose content is not page text.
 RAW = frozenset("script style noscript template textarea title svg iframe object select option button".split())
+RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>]|$)[^>]*>?", re.I) for tag in RAW}
 # Elements that hold blocks; only these form the outline.
 CONTAINERS = frozenset(
     "html head body main article section div nav header footer aside form ul ol dl table tbody figure details dialog".split())
@@ -73,22 +74,20 @@ class Element:
 def parse(page: str) -> Element:
     """The element tree of a page, tolerant of missing end tags and cut-off pages."""
     root = Element("html")
-    stack, at, in_link, raw = [root], 0, False, None
-    for match in TOKEN.finditer(page):
+    stack, at, in_link = [root], 0, False
+    while match := TOKEN.search(page, at):
         start = match.start()
         tag = (match[2] or match[5] or "").lower()
         closes = bool(match[1] or match[4])
-        if raw:
-            if closes and tag == raw:
-                raw, at = None, match.end()
-            continue
         if start > at:
             stack[-1].items.append(("text", page[at:start], in_link))
         at = match.end()
         if not tag:
             continue
         if tag in RAW and not closes:
-            raw = tag
+            # What looks like a tag in a script is none: only the element's own end tag counts.
+            end = RAW_END[tag].search(page, at)
+            at = end.end() if end else len(page)
         elif tag == "a":
             in_link = not closes
         elif tag == "br":
@@ -111,7 +110,7 @@ def parse(page: str) -> Element:
             if stack[-1].tag == "head":
                 stack.pop()
             stack[-1].items.append(("end" if closes else "start", tag, False))
-    if not raw and at < len(page):
+    if at < len(page):
         stack[-1].items.append(("text", page[at:], in_link))
     return root
 
