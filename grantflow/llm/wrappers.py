@@ -7,7 +7,8 @@ outline after another; elements that only one side has become optional, runs
 of equal elements become repeated groups, and text becomes a slot.  Partial
 wrappers are aligned in the same way, so a host of any size is worked on by
 many tasks.  The wrapper's slots count text and link text over all pages of the
-host, which tells where its articles are.
+host, which tells where its articles are.  Elements whose names say menu, advert
+or the like are set aside, unless the wrapper shows that they hold the articles.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -48,6 +49,8 @@ ASIDE_WORDS = frozenset(
     "copyright".split())
 COMMENT_WORDS = frozenset("comment comments reply replies disqus".split())
 HEADER_WORDS = frozenset(("header",))
+# Starts the signature of an element that is set aside for its name.
+ASIDE_MARK = "~"
 
 
 class Element:
@@ -59,6 +62,7 @@ class Element:
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
         label = " ".join(named.get(k, "") for k in ("class", "id", "role")).lower()
         words = set(re.findall(r"[a-z]+", label))
+        hidden = bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes))
         self.tag = tag
         self.signature = " ".join([tag, *sorted(set(re.sub(r"\d+", "0", label).split()))])
         if tag in ("html", "body", "main"):
@@ -66,7 +70,9 @@ class Element:
         elif tag == "article":
             self.aside = bool(words & COMMENT_WORDS)
         else:
-            self.aside = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS) or bool(re.search(r"(?:^|\s)hidden(?:\s|=|$)", attributes))
+            self.aside = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS) or hidden
+        if self.aside and tag != "head" and not hidden:
+            self.signature = ASIDE_MARK + self.signature
         self.header = self.aside and (tag == "header" or words & ASIDE_WORDS == HEADER_WORDS)
         self.items: list[Element | tuple[str, str, bool]] = []  # elements and (kind, text, in a link)
 
@@ -116,12 +122,15 @@ def parse(page: str) -> Element:
 
 
 def outline(element: Element) -> list:
-    """An element as a wrapper node: [signature, mark, characters, link characters, children]."""
+    """An element as a wrapper node: [signature, mark, characters, link characters, children].
+
+    Elements set aside for their names are included, for the host to judge.
+    """
     chars = links = 0
     children = []
     for item in element.items:
         if isinstance(item, Element):
-            if not item.aside:
+            if not item.aside or item.signature.startswith(ASIDE_MARK):
                 children.append(outline(item))
         elif item[0] == "text" and (n := len(item[1].strip())):
             chars += n
@@ -166,6 +175,66 @@ def expression(node: list) -> str:
     return node[0] if node[0] == "#" else f"<{node[0]}>({inner}){node[1]}"
 
 
+def without_aside(node: list, opened: set[str]) -> list:
+    """A wrapper without the elements that are set aside, but for those of the ``opened`` signatures."""
+    children = [without_aside(c, opened) for c in node[4] if not c[0].startswith(ASIDE_MARK) or c[0] in opened]
+    chars, links = (node[k] - sum(c[k] for c in node[4]) + sum(c[k] for c in children) for k in (2, 3))
+    return [node[0], node[1], chars, links, fold_repeats(children)]
+
+
+def article_holders(wrapper: list) -> set[str]:
+    """Signatures of elements that are set aside for their names but hold the articles.
+
+    None where an article or main element is in plain view.  Else those around
+    a main element, around an article element with more text than is in view,
+    and those with nearly all text outside links, comments not counted, whose
+    names only mention what they have ("has-sidebar") or that are forms.
+    """
+
+    def articles(node: list) -> float:
+        """Most text outside links in an article element; infinite for a main element."""
+        tag, text = node[0].split(" ")[0], node[2] - node[3]
+        own = (float("inf") if tag == "main" else text) if tag in ("main", "article") and text > 0 else 0
+        most = max([own, *map(articles, node[4])])
+        return most if most == float("inf") or not is_comments(node) else 0
+
+    def is_comments(node: list) -> bool:
+        return not COMMENT_WORDS.isdisjoint(node[0].split(" "))
+
+    def text_of(node: list) -> int:
+        if is_comments(node):
+            return 0
+        return node[2] - node[3] - sum(c[2] - c[3] - text_of(c) for c in node[4])
+
+    view = without_aside(wrapper, set())
+    if articles(view):
+        return set()
+    in_view, total = view[2] - view[3], text_of(wrapper)
+    opened: set[str] = set()
+
+    def look(node: list) -> None:
+        for child in node[4]:
+            if child[0].startswith(ASIDE_MARK):
+                tag, *names = child[0][len(ASIDE_MARK):].split(" ")
+                wraps = (tag == "form" or tag not in ASIDE_TAGS) and ASIDE_WORDS.isdisjoint(names)
+                if articles(child) <= in_view and not (wraps and text_of(child) >= max(1, 0.8 * total)):
+                    continue
+                opened.add(child[0])
+            look(child)
+
+    look(wrapper)
+    return opened
+
+
+def open_up(element: Element, opened: set[str]) -> None:
+    """Treat the elements of these signatures as part of the page's text."""
+    for item in element.items:
+        if isinstance(item, Element):
+            if item.signature in opened:
+                item.aside = item.header = False
+            open_up(item, opened)
+
+
 def article_signature(wrapper: list) -> str:
     """The signature of the element that holds the articles.
 
@@ -221,13 +290,16 @@ def blocks(element: Element) -> list[str]:
     return out
 
 
-def main_text(page: str | None, signature: str | None = None) -> str:
+def main_text(page: str | None, signature: str | None = None, opened: Iterable[str] = ()) -> str:
     """The article of a page: blocks joined by an empty line.
 
     ``signature`` names the element that holds the articles in the page's
-    host; a page without such an element is judged by its own outline.
+    host, and ``opened`` what is around it in spite of its name; a page without
+    such an element is judged by its own outline.
     """
     root = parse(page or "")
+    if opened := set(opened):
+        open_up(root, opened)
 
     def find(node: Element, wanted: str) -> list[Element]:
         if node.signature == wanted:
@@ -238,7 +310,11 @@ def main_text(page: str | None, signature: str | None = None) -> str:
     text = "\n\n".join(b for element in found for b in blocks(element))
     if text:
         return text
-    return "\n\n".join(b for element in find(root, article_signature(outline(root))) for b in blocks(element))
+    wrapper = outline(root)
+    opened |= article_holders(wrapper)
+    open_up(root, opened)
+    wanted = article_signature(without_aside(wrapper, opened))
+    return "\n\n".join(b for element in find(root, wanted) for b in blocks(element))
 
 
 def _page_wrappers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -260,9 +336,12 @@ def _merge_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        nodes = [json.loads(w) for w in batch["wrapper"]]
+        wrappers = [json.loads(w) for w in batch["wrapper"]]
+        opened = [article_holders(w) for w in wrappers]
+        nodes = [without_aside(w, o) for w, o in zip(wrappers, opened)]
         yield pd.DataFrame({"host": batch["host"], "expression": [expression(n) for n in nodes],
-                            "signature": [article_signature(n) for n in nodes]}, dtype=object)
+                            "signature": [article_signature(n) for n in nodes], "opened": [sorted(o) for o in opened]},
+                           dtype=object)
 
 
 def host_of(url_col: str = "url") -> Column:
@@ -271,18 +350,19 @@ def host_of(url_col: str = "url") -> Column:
 
 
 def infer_wrappers(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """Per host: the wrapper as an ``expression``, and the ``signature`` of the element with its articles."""
+    """Per host: the wrapper as an ``expression``, the ``signature`` of the element with its articles, and what is ``opened``."""
     rows = pages.select(host_of(url_col).alias("host"), F.col(html_col).alias("html")).where("html IS NOT NULL")
     schema = "host string, wrapper string"
     partial = rows.mapInPandas(_page_wrappers, schema).withColumn("part", F.pmod(F.hash("wrapper"), F.lit(64)))
     merged = partial.groupBy("host", "part").applyInPandas(_merge_wrappers, schema)
     merged = merged.groupBy("host").applyInPandas(_merge_wrappers, schema)
-    return merged.mapInPandas(_describe, "host string, expression string, signature string")
+    return merged.mapInPandas(_describe, "host string, expression string, signature string, opened array<string>")
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        batch["text"] = [main_text(page, signature) for page, signature in zip(batch["html"], batch["signature"])]
+        batch["text"] = [main_text(page, signature, () if opened is None else opened)
+                         for page, signature, opened in zip(batch["html"], batch["signature"], batch["opened"])]
         yield batch[["page_id", "url", "text"]]
 
 
@@ -295,9 +375,9 @@ def extract_articles(
     table of hosts is written first, so Spark knows its size when it chooses
     between a broadcast and a shuffled join.
     """
-    hosts = saved(infer_wrappers(pages, url_col, html_col).select("host", "signature"), "wrappers")
+    hosts = saved(infer_wrappers(pages, url_col, html_col).select("host", "signature", "opened"), "wrappers")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host_of(url_col).alias("host"))
     id_type = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(hosts, "host", "left").select("page_id", "url", "html", "signature").mapInPandas(
+    return rows.join(hosts, "host", "left").select("page_id", "url", "html", "signature", "opened").mapInPandas(
         _extract, f"page_id {id_type}, url string, text string")
