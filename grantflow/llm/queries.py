@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.llm import (
+    divergence,
+    languages,
+    manifest,
     mixing,
     near_copies,
     neighbours,
@@ -97,3 +100,27 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near copies that every document belongs to; ``root`` tells classes apart, ``class_id`` names them."""
     return near_copies.near_copies(table(spark, folder, "documents")).select("doc_id", "class_id", "root")
+
+
+def tell_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned without those that are held out."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    known = languages.prototypes(docs.where(~held_out))
+    told = docs.select("doc_id", held_out.alias("held_out"), languages.language(known, F.col("text")).alias("told"))
+    return told.select("doc_id", "held_out", F.col("told.lang").alias("lang_pred"), "told.score")
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Proofs of every document in a Merkle manifest, after a seventh of them was tampered with."""
+    docs = table(spark, folder, "documents")
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    n_chars = F.when(tampered, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    before, after = (manifest.leaf_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n, F.col("text"))
+                     for n in (F.col("n_chars"), n_chars))
+    return manifest.prove_rows(docs, before, after).withColumnsRenamed({"id": "doc_id", "proof": "proof_sha256"})
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each of them apart."""
+    return divergence.source_divergences(table(spark, folder, "documents"))
