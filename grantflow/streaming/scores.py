@@ -1,10 +1,11 @@
 """Current identity score per wallet across successive score dumps, as a stream.
 
 Each micro-batch keeps the valid lines of the scoring community, quarantines
-bad lines, and appends the latest line per wallet to the score state.  The
-latest line wins on read (latest dump date, then larger line number), so
-dumps may arrive out of order, replays change nothing, and wallets missing
-from a later dump keep their row.
+bad lines, and keeps the latest line per wallet as its rows of the score state.
+The latest line wins (latest dump date, then larger line number), so dumps may
+arrive out of order, replays change nothing, and wallets missing from a later
+dump keep their row.  After each run the batches are folded into one row per
+wallet, so further dumps add no state.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantflow.operators.dedupe import first_per_key
 from grantflow.plans import wallets as wallet_plans
 from grantflow.schemas import SCORE_DUMP
 from grantflow.session import join_path
-from grantflow.streaming.state import read_batches, stream_source_path, write_batch
+from grantflow.sources.store import ONE_PART
+from grantflow.streaming.state import compact, current_rows, stream_source_path, write_batch
+
 
 def latest_line() -> list:
     """The latest line wins: latest dump date, then larger line number."""
@@ -35,10 +37,7 @@ def process_score_batch(batch: DataFrame, batch_id: int, root: str, community: i
 
 
 def current_scores(spark: SparkSession, root: str) -> DataFrame:
-    state = read_batches(spark, root, "scores", _score_schema(spark))
-    if state is None:
-        return spark.createDataFrame([], _score_schema(spark))
-    return first_per_key(state.drop("batch"), ["address"], latest_line())
+    return current_rows(spark, root, "scores", _score_schema(spark), ["address"], latest_line())
 
 
 def run_score_stream(
@@ -48,14 +47,23 @@ def run_score_stream(
     community: int = wallet_plans.DEFAULT_COMMUNITY,
     max_files_per_trigger: int | None = None,
 ) -> None:
+    """Process every dump file that has landed so far, fold the batches into the stored scores and stop."""
+    done: list[int] = []
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        process_score_batch(batch, batch_id, root, community)
+        done.append(batch_id)
+
     reader = spark.readStream.schema(SCORE_DUMP)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     source = reader.parquet(stream_source_path(spark, landing))
     query = (
-        source.writeStream.foreachBatch(lambda df, batch_id: process_score_batch(df, batch_id, root, community))
+        source.writeStream.foreachBatch(process)
         .option("checkpointLocation", join_path(root, "checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    # A dump holds wallets of all kinds, so the scores are one part.
+    compact(spark, root, "scores", _score_schema(spark), ["address"], latest_line(), F.lit(ONE_PART), done)

@@ -12,7 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantflow.plans import votes as vote_plans
+from grantflow.sources.store import Run, Store
 from grantflow.streaming import scores as score_stream
+from grantflow.streaming import state
 from grantflow.streaming import votes as vote_stream
 from grantflow.warehouse import Warehouse
 
@@ -106,3 +108,48 @@ def test_score_stream_equals_batch_out_of_order(spark, request, which):
     shutil.copy(os.path.join(staging, "d0.parquet"), os.path.join(landing, "again.parquet"))
     score_stream.run_score_stream(spark, landing, root)
     assert _rows(score_stream.current_scores(spark, root), columns) == expected
+
+
+
+def _state_rows(spark, root: str, table: str) -> tuple[int, int]:
+    """Rows stored for a table and rows of batches beside it, as they lie in the files."""
+    stored = Store(spark, root).read(table, "address string").count()
+    batches = [state.batch_folder(root, table, batch) for batch in state.batch_ids(spark, root, table)]
+    return stored, sum(spark.read.parquet(folder).count() for folder in batches)
+
+
+def test_repeated_pulls_add_no_state(spark, small_folder):
+    """One row per vote, and none in batches, however often the same donations land."""
+    wh = Warehouse(spark, small_folder)
+    landing, root = _scratch(), _scratch()
+    n = wh.votes.count()
+    for name in ["first", "second", "third"]:
+        shutil.copy(os.path.join(small_folder, "donation_feed.parquet"), os.path.join(landing, f"{name}.parquet"))
+        vote_stream.run_vote_stream(spark, landing, root, wh.round_keys, lambda: wh.projects)
+        assert _state_rows(spark, root, "votes") == (n, 0)
+        assert vote_stream.current_rejects(spark, root).count() == wh.vote_rejects.count()
+
+
+def test_a_stop_while_compacting_loses_nothing(spark, small_folder, monkeypatch):
+    wh = Warehouse(spark, small_folder)
+    columns = ["address", "score", "threshold", "score_time"]
+    staging, landing, root = _scratch(), _scratch(), _scratch()
+    parts = _land_in_parts(os.path.join(small_folder, "score_dump.parquet"), staging, "line_no", 3)
+    shutil.copy(parts[0], landing)
+    score_stream.run_score_stream(spark, landing, root)
+    before = _rows(score_stream.current_scores(spark, root), columns)
+
+    def stopped(run):
+        raise OSError("stopped by the test")
+
+    shutil.copy(parts[1], landing)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(Run, "commit", stopped)
+        score_stream.run_score_stream(spark, landing, root)
+    # The old table and the new batch are both readable, and the next run folds both batches.
+    assert len(_rows(score_stream.current_scores(spark, root), columns)) > len(before)
+    shutil.copy(parts[2], landing)
+    score_stream.run_score_stream(spark, landing, root)
+    assert _rows(score_stream.current_scores(spark, root), columns) == _rows(wh.scores(), columns)
+    stored = Store(spark, root).read("scores", "address string")
+    assert stored.count() == stored.distinct().count() == wh.scores().count()
