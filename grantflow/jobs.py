@@ -21,6 +21,8 @@ from grantflow.plans import snapshots as snapshot_plans
 from grantflow.plans import votes as vote_plans
 from grantflow.plans import wallets as wallet_plans
 from grantflow.schemas import APPLICATION_KEY, ROUND_KEY, VOTE_KEY
+from grantflow.session import work_folder
+from grantflow.sources.store import Store
 from grantflow.warehouse import Warehouse
 
 # --- loads of curated tables -----------------------------------------------------
@@ -216,7 +218,6 @@ def round_match_totals(spark: SparkSession, folder: str) -> DataFrame:
 def export_tracked_addresses(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the tracked-address export as one CSV file with a header and return what was written."""
     from grantflow.sources.sinks import export_csv
-    from grantflow.session import work_folder
 
     wh = Warehouse(spark, folder)
     tracked = analytics.tracked_addresses(wh.votes_with("voter"), wh.scores())
@@ -407,19 +408,17 @@ def adhoc_sql(spark: SparkSession, folder: str, text: str | None = None) -> Data
 
 
 def refresh_chain(
-    spark: SparkSession,
-    folder: str,
-    chain_id: int = 1,
-    round_address: str | None = None,
-    target: str | None = None,
-    stored: str | None = None,
+    spark: SparkSession, folder: str, chain_id: int = 1, round_address: str | None = None, root: str | None = None
 ) -> DataFrame:
-    """Daily refresh of one chain (or round): write the curated tables and return rows per table."""
+    """Daily refresh of one chain (or round) in the tables stored below ``root``; returns rows per table."""
     from grantflow.plans.refresh import refresh_chain as run_refresh
-    from grantflow.session import work_folder
 
-    target = target or work_folder(spark, "refresh-chain")
-    return run_refresh(Warehouse(spark, folder), target, chain_id, round_address, stored)
+    return run_refresh(Warehouse(spark, folder), _store(spark, root, "refresh-chain"), chain_id, round_address)
+
+
+def _store(spark: SparkSession, root: str | None, purpose: str) -> Store:
+    """The stored tables below ``root``; new ones in the shared work folder if none is given."""
+    return Store(spark, root or work_folder(spark, purpose))
 
 
 def _time(value):

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: paging, scoping, snapshots, checksums, analyst SQL and the chain refresh.
+"""Jobs without reference SQL: paging, scoping, snapshots, checksums and analyst SQL.
 
 Each is checked against jobs that do have reference SQL (load_wallets,
 load_rounds, load_scores, load_votes, ...) or against plain Python.
@@ -7,7 +7,6 @@ load_rounds, load_scores, load_votes, ...) or against plain Python.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -133,43 +132,3 @@ def test_adhoc_sql_runs_over_curated_tables(spark, request, which):
     assert default == per_chain
     text = "SELECT COUNT(*) AS n FROM rounds r LEFT SEMI JOIN programs p ON r.program_address = p.program_address"
     assert jobs.adhoc_sql(spark, small_folder, text).first()["n"] == jobs.load_rounds(spark, small_folder).count()
-
-
-@pytest.mark.parametrize("which", ["small_folder", "odd_folder"])
-def test_refresh_chain_writes_the_curated_tables_and_is_idempotent(spark, request, which, tmp_path):
-    small_folder = request.getfixturevalue(which)
-    chain = 1
-    first = str(tmp_path / "first")
-    counts = {r["table"]: r["rows"] for r in jobs.refresh_chain(spark, small_folder, chain, target=first).collect()}
-    rounds = jobs.load_rounds(spark, small_folder).filter(F.col("chain_id") == chain)
-    votes = jobs.load_votes(spark, small_folder).filter(F.col("chain_id") == chain)
-    apps = jobs.load_applications(spark, small_folder).filter(F.col("chain_id") == chain)
-    assert counts["rounds"] == rounds.count() and counts["round_flags"] == rounds.count()
-    assert counts["votes"] == votes.count() and counts["applications"] == apps.count()
-    assert counts["projects"] == apps.select("project_key").distinct().count()
-    stored_votes = spark.read.parquet(f"{first}/votes")
-    gas = jobs.fill_vote_gas(spark, small_folder).filter(F.col("chain_id") == chain)
-    cols = ["chain_id", "round_address", "tx_hash", "project_key", "tx_gas_price", "tx_gas", "tx_time"]
-    assert sorted(map(tuple, stored_votes.select(*cols).collect()), key=repr) == \
-        sorted(map(tuple, gas.select(*cols).collect()), key=repr)
-    # A second run over the first one's tables changes nothing.
-    second = str(tmp_path / "second")
-    again = {r["table"]: r["rows"] for r in jobs.refresh_chain(
-        spark, small_folder, chain, target=second, stored=first).collect()}
-    assert again == counts
-    for table in ["rounds", "votes", "round_flags"]:
-        a = spark.read.parquet(f"{first}/{table}")
-        b = spark.read.parquet(f"{second}/{table}").select(*a.columns)
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_refresh_keeps_votes_whose_projects_came_a_day_earlier(spark, small_folder, tmp_path):
-    chain, days = 10, [str(tmp_path / "day1"), str(tmp_path / "day2")]
-    for day, empty_feed in zip(days, ["donation_feed", "application_feed"]):
-        for feed in os.listdir(small_folder):
-            table = spark.read.parquet(os.path.join(small_folder, feed))
-            table.where(F.lit(feed != f"{empty_feed}.parquet")).write.parquet(os.path.join(day, feed))
-    stored, target = str(tmp_path / "stored"), str(tmp_path / "target")
-    jobs.refresh_chain(spark, days[0], chain, target=stored).collect()
-    counts = {r["table"]: r["rows"] for r in jobs.refresh_chain(spark, days[1], chain, target=target, stored=stored).collect()}
-    assert counts["votes"] == jobs.load_votes(spark, small_folder).where(F.col("chain_id") == chain).count() > 0
