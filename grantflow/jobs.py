@@ -19,6 +19,7 @@ from grantflow.plans import distributions as dist_plans
 from grantflow.plans import rounds as round_plans
 from grantflow.plans import snapshots as snapshot_plans
 from grantflow.plans import votes as vote_plans
+from grantflow.plans import wallet_refresh
 from grantflow.plans import wallets as wallet_plans
 from grantflow.schemas import APPLICATION_KEY, ROUND_KEY, VOTE_KEY
 from grantflow.session import work_folder
@@ -316,14 +317,20 @@ def score_snapshots(
     folder: str,
     rounds: Sequence[tuple[int, str]] | None = None,
     as_of=None,
+    root: str | None = None,
 ) -> DataFrame:
-    """Scores frozen for the listed rounds (default: the round that closed last by ``as_of``)."""
+    """Scores frozen for the listed rounds (default: the round that closed last by ``as_of``), once per wallet and round.
+
+    Snapshots stored below ``root`` by earlier runs stay as they are; the listed rounds are closed for scores.
+    """
     wh = Warehouse(spark, folder)
     when = wh.dump_time() if as_of is None else _time(as_of)
     if rounds is None:
         rounds = snapshot_plans.last_closed_round(wh.rounds_core, when)
     scores = wh.scores(as_of=when, dumps_until=when)
-    return snapshot_plans.score_snapshots(scores, rounds, wh.round_keys)
+    fresh = snapshot_plans.score_snapshots(scores, rounds, wh.round_keys)
+    listed = snapshot_plans.listed_rounds(rounds, wh.round_keys)
+    return snapshot_plans.store_snapshots(_store(spark, root, "snapshots"), fresh, listed)
 
 
 # --- audits ---------------------------------------------------------------------------
@@ -416,6 +423,32 @@ def refresh_chain(
     return run_refresh(Warehouse(spark, folder), _store(spark, root, "refresh-chain"), chain_id, round_address)
 
 
+def refresh_scores(spark: SparkSession, folder: str, root: str | None = None, export: str | None = None) -> DataFrame:
+    """Merge every new score dump into the scores stored below ``root``, then export the tracked addresses.
+
+    The export is one CSV file in the folder ``export`` (default: a new one in the shared work folder).
+    """
+    from grantflow.sources.sinks import export_csv
+
+    wh = Warehouse(spark, folder)
+    scores = wallet_refresh.refresh_scores(wh.feeds.score_dump, _store(spark, root, "refresh-scores"), wh.community)
+    tracked = analytics.tracked_addresses(wh.votes_with("voter"), scores)
+    export_csv(spark, tracked, export or work_folder(spark, "tracked-addresses"))
+    return scores.drop("stamps")
+
+
+def refresh_badges(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add the new attendance badges of all voters to those stored below ``root``."""
+    wh = Warehouse(spark, folder)
+    return wallet_refresh.refresh_badges(wh.feeds.badge_payloads, wh.voters, _store(spark, root, "refresh-badges"))
+
+
+def refresh_entity_labels(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Add the new entity labels of all wallets to those stored below ``root``."""
+    wh = Warehouse(spark, folder)
+    return wallet_refresh.refresh_labels(wh.feeds.label_payloads, wh.wallets, _store(spark, root, "refresh-labels"))
+
+
 def _store(spark: SparkSession, root: str | None, purpose: str) -> Store:
     """The stored tables below ``root``; new ones in the shared work folder if none is given."""
     return Store(spark, root or work_folder(spark, purpose))

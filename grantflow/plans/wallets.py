@@ -93,12 +93,16 @@ def distinct_voters(votes: DataFrame) -> DataFrame:
     return votes.select(F.col("voter").alias("address")).distinct()
 
 
-def load_badges(badge_payloads: DataFrame, voters: DataFrame) -> DataFrame:
-    """Badges of voters: one row per badge, event flattened, dates parsed; earliest fetch wins."""
+# Of several payload items with one key, the first fetched counts, then the earlier one in its list.
+FIRST_FETCHED = ["fetched_at", "place"]
+
+
+def badge_items(badge_payloads: DataFrame, voters: DataFrame) -> DataFrame:
+    """Every badge that the payloads of voters list, event flattened and dates parsed, with where it was listed."""
     payloads = badge_payloads.withColumn("address", F.lower("address")).join(voters, "address", "left_semi")
-    items = payloads.select("fetched_at", F.explode("response").alias("item")).filter(F.col("item").isNotNull())
+    items = payloads.select("fetched_at", F.posexplode("response").alias("place", "item")).filter(F.col("item").isNotNull())
     event = F.col("item.event")
-    rows = items.select(
+    return items.select(
         event["fancy_id"].alias("fancy_id"),
         F.lower("item.owner").alias("owner"),
         F.col("item.tokenId").alias("token_id"),
@@ -116,22 +120,26 @@ def load_badges(badge_payloads: DataFrame, voters: DataFrame) -> DataFrame:
         event["supply"].alias("supply"),
         F.col("item.chain").alias("chain"),
         utc_datetime_text(F.col("item.created")).alias("created"),
-        "fetched_at",
+        *FIRST_FETCHED,
     )
-    return first_per_key(rows, BADGE_KEY, [F.col("fetched_at").asc()]).drop("fetched_at")
 
 
-def load_entity_labels(label_payloads: DataFrame, wallets: DataFrame) -> DataFrame:
-    """Entity labels of stored wallets: one row per wallet and chain; earliest fetch wins.
+def load_badges(badge_payloads: DataFrame, voters: DataFrame) -> DataFrame:
+    """Badges of voters: one row per badge; the first fetched wins."""
+    return first_per_key(badge_items(badge_payloads, voters), BADGE_KEY, [F.col(c) for c in FIRST_FETCHED]).drop(*FIRST_FETCHED)
+
+
+def label_items(label_payloads: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Every entity label that the payloads of stored wallets list, with where it was listed.
 
     The address is the wallet that was requested, not the one inside the item.
     """
     payloads = label_payloads.withColumn("address", F.lower("address")).join(wallets, "address", "left_semi")
-    items = payloads.select("address", "fetched_at", F.explode("response").alias("item")).filter(
+    items = payloads.select("address", "fetched_at", F.posexplode("response").alias("place", "item")).filter(
         F.col("item").isNotNull()
     )
     entity, label = F.col("item.entity"), F.col("item.label")
-    rows = items.select(
+    return items.select(
         "address",
         F.col("item.chain").alias("chain"),
         *[entity[f].alias(f"entity_{f}") for f in
@@ -141,9 +149,14 @@ def load_entity_labels(label_payloads: DataFrame, wallets: DataFrame) -> DataFra
         label["chainType"].alias("label_chain_type"),
         F.col("item.contract").alias("is_contract"),
         F.col("item.isUserAddress").alias("is_user_address"),
-        "fetched_at",
+        *FIRST_FETCHED,
     )
-    return first_per_key(rows, ENTITY_LABEL_KEY, [F.col("fetched_at").asc()]).drop("fetched_at")
+
+
+def load_entity_labels(label_payloads: DataFrame, wallets: DataFrame) -> DataFrame:
+    """Entity labels of stored wallets: one row per wallet and chain; the first fetched wins."""
+    rows = label_items(label_payloads, wallets)
+    return first_per_key(rows, ENTITY_LABEL_KEY, [F.col(c) for c in FIRST_FETCHED]).drop(*FIRST_FETCHED)
 
 
 # Reference SQL (DuckDB) for wallets and scores, on top of the curated votes' CTEs.
