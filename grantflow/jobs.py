@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grantflow.functions.checksum import checksum_addresses as add_checksums
-from grantflow.plans import analytics, quality
+from grantflow.plans import analytics, archives, quality, valuation, voting
+from grantflow.plans import applications as app_plans
 from grantflow.plans import distributions as dist_plans
 from grantflow.plans import rounds as round_plans
 from grantflow.plans import snapshots as snapshot_plans
@@ -26,6 +27,9 @@ from grantflow.session import work_folder
 from grantflow.sources.store import Store
 from grantflow.warehouse import Warehouse
 
+#: The landed archives of the earlier grant programs.
+ARCHIVES = ["archive_contributions", "archive_grants", "archive_matches", "archive_round_timings"]
+
 # --- loads of curated tables -----------------------------------------------------
 
 
@@ -278,6 +282,47 @@ def donor_retention(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.donor_retention(wh.votes_with("voter"), wh.rounds_core)
 
 
+def application_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How the status of every application changed over the pulls."""
+    return app_plans.status_history(Warehouse(spark, folder).application_rows)
+
+
+def quadratic_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """How quadratic funding would split each round's matching pool among its projects."""
+    wh = Warehouse(spark, folder)
+    return voting.quadratic_matching(wh.votes_with("voter", "amount_usd"), wh.rounds_core)
+
+
+def donor_clusters(spark: SparkSession, folder: str, min_projects: int = voting.MIN_PROJECTS) -> DataFrame:
+    """Groups of wallets that vote alike, a sign of one person behind many wallets."""
+    return voting.donor_clusters(Warehouse(spark, folder).votes_with("voter"), min_projects)
+
+
+def fill_vote_usd(spark: SparkSession, folder: str) -> DataFrame:
+    """Votes with their USD value, worked out from token prices where the indexer gave none."""
+    wh = Warehouse(spark, folder)
+    votes = wh.votes_with("block_number", "token", "amount", "amount_usd")
+    return valuation.fill_vote_usd(votes, wh.prices, wh.feeds.payout_state)
+
+
+def load_historical(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed scans of the archives of the earlier grant programs, with what each of them holds."""
+    feeds = Warehouse(spark, folder).feeds
+    return archives.archive_counts({name: feeds.read(name) for name in ARCHIVES})
+
+
+def archive_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """Funding of every grant and round of the earlier programs."""
+    return archives.archive_funding(*[Warehouse(spark, folder).feeds.read(name) for name in ARCHIVES])
+
+
+def grantee_funding(spark: SparkSession, folder: str) -> DataFrame:
+    """Archived grants and current projects by grantee, with what each grantee raised over all programs."""
+    wh = Warehouse(spark, folder)
+    grants, contributions = wh.feeds.read("archive_grants"), wh.feeds.read("archive_contributions")
+    return archives.grantee_funding(grants, contributions, wh.applications_core, wh.votes_with("amount_usd"))
+
+
 def load_coverage(spark: SparkSession, folder: str) -> DataFrame:
     wh = Warehouse(spark, folder)
     rounds = wh.rounds_core

@@ -8,7 +8,19 @@ returns the others and the comparison covers those.
 
 from __future__ import annotations
 
-from grantflow.plans import analytics, applications, distributions, quality, rounds, snapshots, votes, wallets
+from grantflow.plans import (
+    analytics,
+    applications,
+    archives,
+    distributions,
+    quality,
+    rounds,
+    snapshots,
+    valuation,
+    votes,
+    voting,
+    wallets,
+)
 
 ORACLE_SQL: dict[str, str] = {
     "load_rounds": rounds.LOAD_ROUNDS_SQL,
@@ -64,4 +76,10 @@ ORACLE_SQL: dict[str, str] = {
     "donor_retention": analytics.DONOR_RETENTION_SQL,
     "scope_rounds": rounds.SCOPE_ROUNDS_SQL,
     "score_snapshots": snapshots.SCORE_SNAPSHOTS_SQL,
+    "application_status_history": applications.APPLICATION_STATUS_HISTORY_SQL,
+    "quadratic_matching": voting.QUADRATIC_MATCHING_SQL,
+    "donor_clusters": voting.DONOR_CLUSTERS_SQL,
+    "fill_vote_usd": valuation.FILL_VOTE_USD_SQL,
+    "archive_funding": archives.ARCHIVE_FUNDING_SQL,
+    "grantee_funding": archives.GRANTEE_FUNDING_SQL,
 }

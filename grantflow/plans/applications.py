@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantflow.functions.text import empty_if_null, github_url, json_fields
@@ -134,6 +134,23 @@ def load_applications(
     return _with_filing(apps, filings).select(*APPLICATION_COLUMNS, "metadata", "created_block")
 
 
+def status_history(rows: DataFrame) -> DataFrame:
+    """One row per application and unbroken run of pulls with the same status, in the order of the pulls.
+
+    ``rows`` are pulled applications with their key.  Each window covers the
+    pulls of one application only.
+    """
+    block = F.col("statusUpdatedAtBlock").try_cast("bigint")
+    pulls = rows.select(*APPLICATION_KEY, "pulled_at", block.alias("status_block"), "status")
+    in_order = Window.partitionBy(*APPLICATION_KEY).orderBy(
+        F.col("pulled_at").asc(), F.col("status_block").asc_nulls_first(), F.col("status").asc())
+    before = F.lag(F.struct("status")).over(in_order)
+    starts = pulls.withColumn("before", before).where("before IS NULL OR NOT before.status <=> status")
+    return starts.select(
+        *APPLICATION_KEY, F.row_number().over(in_order).cast("bigint").alias("step"), "status", "status_block",
+        F.col("pulled_at").alias("first_seen"), F.lead("pulled_at").over(in_order).alias("replaced_at"))
+
+
 def distinct_projects(application_feed: DataFrame, round_keys: DataFrame) -> DataFrame:
     """Project dimension: every project that filed to a stored round, whatever its status."""
     return keyed_application_rows(application_feed, round_keys).select("project_key").distinct()
@@ -205,3 +222,21 @@ FROM loaded_applications
 WHERE status = 'APPROVED' AND unique_contributors > 0 AND project_github IS NOT NULL AND project_github <> ''
   AND project_github NOT IN ('https://github.com/operator-org')
 """
+
+APPLICATION_STATUS_HISTORY_SQL = "WITH " + LOADED_APPLICATIONS_SQL + """,
+pulls AS (
+    SELECT DISTINCT chain_id, round_address, project_key, application_id, pulled_at, status,
+           TRY_CAST(statusUpdatedAtBlock AS BIGINT) AS status_block
+    FROM app_rows
+),
+placed AS (
+    SELECT *, lag(status) OVER (PARTITION BY chain_id, round_address, project_key, application_id
+                                ORDER BY pulled_at, status_block NULLS FIRST, status) AS earlier
+    FROM pulls
+)
+SELECT chain_id, round_address, project_key, application_id, row_number() OVER steps AS step, status, status_block,
+       pulled_at AS first_seen, lead(pulled_at) OVER steps AS replaced_at
+FROM placed WHERE earlier IS DISTINCT FROM status
+WINDOW steps AS (PARTITION BY chain_id, round_address, project_key, application_id
+                 ORDER BY pulled_at, status_block NULLS FIRST, status)
+"""

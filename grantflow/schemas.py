@@ -20,6 +20,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from grantflow.sources.historical import HISTORICAL_SCHEMAS
+
 
 def _f(name: str, data_type) -> StructField:
     return StructField(name, data_type, True)
@@ -111,6 +113,11 @@ FEEDS: dict[str, StructType] = {
     "distribution_docs": DISTRIBUTION_DOCS,
     "badge_payloads": BADGE_PAYLOADS,
     "label_payloads": LABEL_PAYLOADS,
+    # Archives of the earlier grant programs.
+    "archive_contributions": HISTORICAL_SCHEMAS["cgrantsContributions"],
+    "archive_grants": HISTORICAL_SCHEMAS["cgrantsGrants"],
+    "archive_matches": HISTORICAL_SCHEMAS["cgrantsMatches"],
+    "archive_round_timings": HISTORICAL_SCHEMAS["cgrantsRoundTimings"],
 }
 
 # --- curated tables -----------------------------------------------------------
