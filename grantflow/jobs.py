@@ -22,6 +22,7 @@ from grantflow.plans import snapshots as snapshot_plans
 from grantflow.plans import votes as vote_plans
 from grantflow.plans import wallet_refresh
 from grantflow.plans import wallets as wallet_plans
+from grantflow.plans.repair import repair_addresses
 from grantflow.schemas import APPLICATION_KEY, ROUND_KEY, VOTE_KEY
 from grantflow.session import work_folder
 from grantflow.sources.store import Store
@@ -385,7 +386,10 @@ def mixed_case_wallets(spark: SparkSession, folder: str) -> DataFrame:
     return quality.mixed_case_wallets(Warehouse(spark, folder).feeds.donation_feed)
 
 
-def canonicalize_addresses(spark: SparkSession, folder: str) -> DataFrame:
+def canonicalize_addresses(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Spellings of every address in the feeds; tables stored below ``root`` are first rewritten in lower case."""
+    if root is not None:
+        repair_addresses(Store(spark, root))
     feeds = Warehouse(spark, folder).feeds
     return quality.address_spellings(feeds.donation_feed, feeds.score_dump)
 
@@ -412,33 +416,29 @@ def orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Broken references between raw feeds and the curated parents they point to."""
     wh = Warehouse(spark, folder)
     feeds = wh.feeds
-    donations = feeds.donation_feed.select(
-        F.col("chainId").alias("chain_id"),
-        F.lower("roundId").alias("round_address"),
-        F.lower("projectId").alias("project_key"),
-    )
-    apps = feeds.application_feed.select(
-        F.col("chainId").alias("chain_id"), F.lower("roundId").alias("round_address")
-    )
-    payouts = feeds.payout_state.select("chain_id", F.lower("round_address").alias("round_address"), "pointer")
-    docs = feeds.distribution_docs.select("pointer")
-    checks = [
-        quality.orphans("donation_round", donations, wh.round_keys, ROUND_KEY),
-        quality.orphans("donation_project", donations, wh.projects, ["project_key"]),
-        quality.orphans("application_round", apps, wh.round_keys, ROUND_KEY),
-        quality.orphans(
-            "badge_wallet", feeds.badge_payloads.select(F.lower("address").alias("address")), wh.wallets, ["address"]
-        ),
-        quality.orphans(
-            "label_wallet", feeds.label_payloads.select(F.lower("address").alias("address")), wh.wallets, ["address"]
-        ),
-        quality.orphans("payout_round", payouts, wh.round_keys, ROUND_KEY),
-        quality.orphans("document_pointer", payouts.filter(F.length("pointer") > 0), docs, ["pointer"]),
+
+    def round_key(chain: str, address: str):
+        return F.concat(F.col(chain).cast("string"), F.lit(":"), F.lower(address))
+
+    wallet, stored_round = F.lower("address"), round_key("chain_id", "round_address")
+    children = [
+        quality.references(feeds.donation_feed, {
+            "donation_round": round_key("chainId", "roundId"), "donation_project": F.lower("projectId")}),
+        quality.references(feeds.application_feed, {"application_round": round_key("chainId", "roundId")}),
+        quality.references(feeds.badge_payloads, {"badge_wallet": wallet}),
+        quality.references(feeds.label_payloads, {"label_wallet": wallet}),
+        quality.references(feeds.payout_state, {
+            "payout_round": stored_round, "document_pointer": F.nullif(F.col("pointer"), F.lit(""))}),
+    ]
+    parents = [
+        quality.references(wh.round_keys, dict.fromkeys(["donation_round", "application_round", "payout_round"], stored_round)),
+        quality.references(wh.projects, {"donation_project": F.col("project_key")}),
+        quality.references(wh.wallets, dict.fromkeys(["badge_wallet", "label_wallet"], wallet)),
+        quality.references(feeds.distribution_docs, {"document_pointer": F.col("pointer")}),
     ]
-    out = checks[0]
-    for check in checks[1:]:
-        out = out.unionByName(check)
-    return out
+    relations = ["donation_round", "donation_project", "application_round", "badge_wallet", "label_wallet", "payout_round",
+                 "document_pointer"]
+    return quality.orphans(children, parents, relations)
 
 
 def checksum_addresses(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.addresses import ZERO_ADDRESS
-from grantflow.functions.amounts import exact_text_sum_aggs, exact_text_sum_result
+from grantflow.functions.amounts import sum_amounts
 from grantflow.functions.times import utc_day
 from grantflow.operators.dedupe import top_per_key
 from grantflow.plans.applications import LOADED_APPLICATIONS_SQL
@@ -190,11 +190,9 @@ def chain_daily_donations(enriched_votes: DataFrame) -> DataFrame:
 
 def token_mix(votes: DataFrame) -> DataFrame:
     """Per round and donated token: votes, exact summed amount in base units and USD."""
-    return votes.groupBy(*ROUND_KEY, "token").agg(
-        F.count(F.lit(1)).alias("votes"),
-        *exact_text_sum_aggs(F.col("amount"), "amount"),
-        F.sum("amount_usd").alias("usd"),
-    ).select(*ROUND_KEY, "token", "votes", exact_text_sum_result("amount").alias("amount"), "usd")
+    sums = {"votes": F.lit(1), "usd": F.col("amount_usd")}
+    return sum_amounts(votes, [*ROUND_KEY, "token"], F.col("amount"), "amount", sums).select(
+        *ROUND_KEY, "token", "votes", "amount", "usd")
 
 
 def tracked_addresses(votes: DataFrame, scores: DataFrame) -> DataFrame:
@@ -285,12 +283,9 @@ def gas_by_round(enriched_votes: DataFrame) -> DataFrame:
     known = F.col("tx_gas").isNotNull()
     fee = (F.col("tx_gas").cast("decimal(38,0)") * F.col("tx_gas_price").cast("decimal(38,0)")).cast("decimal(38,0)")
     fee_text = F.when(known & F.col("tx_gas_price").isNotNull(), fee.cast("string"))
-    return txs.groupBy(*ROUND_KEY).agg(
-        F.count_if(known).alias("transactions"),
-        F.sum(F.when(known, F.col("tx_gas"))).alias("gas"),
-        *exact_text_sum_aggs(fee_text, "fee"),
-        F.count_if(~known).alias("unknown"),
-    ).select(*ROUND_KEY, "transactions", "gas", exact_text_sum_result("fee").alias("fee_wei"), "unknown")
+    sums = {"transactions": known.cast("int"), "gas": F.when(known, F.col("tx_gas")), "unknown": (~known).cast("int")}
+    return sum_amounts(txs, ROUND_KEY, fee_text, "fee_wei", sums).select(
+        *ROUND_KEY, "transactions", "gas", "fee_wei", "unknown")
 
 
 def match_share_check(distributions: DataFrame, applications: DataFrame) -> DataFrame:
@@ -309,14 +304,11 @@ def match_share_check(distributions: DataFrame, applications: DataFrame) -> Data
 
 def round_match_totals(distributions: DataFrame, rounds: DataFrame) -> DataFrame:
     """Per distributed round: payouts, exact token total and USD against the announced pool."""
-    totals = distributions.groupBy(*ROUND_KEY).agg(
-        F.count(F.lit(1)).alias("payouts"),
-        *exact_text_sum_aggs(F.col("match_amount"), "match"),
-        F.sum("match_usd").alias("match_usd"),
-    )
+    totals = sum_amounts(distributions, ROUND_KEY, F.col("match_amount"), "match_amount",
+                         {"payouts": F.lit(1), "match_usd": F.col("match_usd")})
     pool = rounds.select(*ROUND_KEY, F.col("match_amount").alias("pool_amount"), F.col("match_amount_usd").alias("pool_usd"))
     return totals.join(pool, ROUND_KEY, "left").select(
-        *ROUND_KEY, "payouts", exact_text_sum_result("match").alias("match_amount"), "match_usd", "pool_amount", "pool_usd"
+        *ROUND_KEY, "payouts", "match_amount", "match_usd", "pool_amount", "pool_usd"
     )
 
 

@@ -7,11 +7,14 @@ distribution-published event fixes the token price used to value it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.functions.addresses import ZERO_ADDRESS
-from grantflow.functions.amounts import hex_to_text, token_usd
+from grantflow.functions.amounts import hex_digits, hex_to_text, token_usd
 from grantflow.operators.asof import asof_backward
 from grantflow.operators.dedupe import first_per_key
 from grantflow.plans.rounds import STORED_ROUNDS_SQL
@@ -76,8 +79,8 @@ def token_metadata(payout_state: DataFrame) -> DataFrame:
     )
     native = F.col("token") == ZERO_ADDRESS
     return tokens.groupBy("chain_id", "token").agg(
-        F.first("token_decimals", ignorenulls=True).alias("token_decimals"),
-        F.first("token_symbol", ignorenulls=True).alias("token_symbol"),
+        F.max("token_decimals").alias("token_decimals"),
+        F.max("token_symbol").alias("token_symbol"),
     ).select(
         "chain_id",
         "token",
@@ -134,12 +137,11 @@ def price_asof(config: DataFrame, chain_logs: DataFrame, prices: DataFrame) -> D
 
 
 def distribution_items(config: DataFrame, distribution_docs: DataFrame) -> DataFrame:
-    """One row per item of each round's distribution document."""
+    """One row per item of each round's distribution document, with the columns of ``config``."""
     docs = distribution_docs.filter(F.col("matchingDistribution").isNotNull())
-    joined = config.join(docs, "pointer", "inner")
-    return joined.select(*ROUND_KEY, F.explode("matchingDistribution").alias("item")).filter(
-        F.col("item").isNotNull()
-    )
+    return config.join(docs, "pointer", "inner").select(
+        *[c for c in config.columns if c != "pointer"], F.explode("matchingDistribution").alias("item")
+    ).filter(F.col("item").isNotNull())
 
 
 def load_distributions(priced_config: DataFrame, distribution_docs: DataFrame) -> DataFrame:
@@ -152,12 +154,8 @@ def load_distributions(priced_config: DataFrame, distribution_docs: DataFrame) -
         F.col("token_decimals")
     )
     config = priced_config.select(*ROUND_KEY, "pointer", "token", decimals.alias("decimals"), "price_usd")
-    docs = distribution_docs.filter(F.col("matchingDistribution").isNotNull())
-    items = config.join(docs, "pointer", "inner").select(
-        *ROUND_KEY, "decimals", "price_usd", F.explode("matchingDistribution").alias("item")
-    ).filter(F.col("item").isNotNull())
     item = F.col("item")
-    rows = items.select(
+    rows = distribution_items(config, distribution_docs).select(
         *ROUND_KEY,
         F.lower(item["projectId"]).alias("project_key"),
         to_id(item["applicationId"]).alias("application_id"),
@@ -186,18 +184,17 @@ def load_distributions(priced_config: DataFrame, distribution_docs: DataFrame) -
 
 def wide_amounts(priced_config: DataFrame, distribution_docs: DataFrame) -> DataFrame:
     """Distribution items whose match or original amount is 10^38 or more, with exact text."""
-    config = priced_config.select(*ROUND_KEY, "pointer")
-    docs = distribution_docs.filter(F.col("matchingDistribution").isNotNull())
-    items = config.join(docs, "pointer", "inner").select(
-        *ROUND_KEY, F.explode("matchingDistribution").alias("item")
-    ).filter(F.col("item").isNotNull())
+    match, original = F.col("item.matchAmountInToken.hex"), F.col("item.originalMatchAmountInToken.hex")
+    # 10^38 has 32 hex digits, so shorter amounts are never converted.
+    long = reduce(or_, [F.length(hex_digits(amount)) >= 32 for amount in (match, original)])
+    items = distribution_items(priced_config.select(*ROUND_KEY, "pointer"), distribution_docs).where(long)
     rows = items.select(
         *ROUND_KEY,
         F.col("item.index").alias("payout_index"),
-        F.col("item.matchAmountInToken.hex").alias("match_hex"),
-        hex_to_text(F.col("item.matchAmountInToken.hex")).alias("match_amount"),
-        F.col("item.originalMatchAmountInToken.hex").alias("original_match_hex"),
-        hex_to_text(F.col("item.originalMatchAmountInToken.hex")).alias("original_match_amount"),
+        match.alias("match_hex"),
+        hex_to_text(match).alias("match_amount"),
+        original.alias("original_match_hex"),
+        hex_to_text(original).alias("original_match_amount"),
     )
     return rows.filter((F.length("match_amount") >= 39) | (F.length("original_match_amount") >= 39))
 

@@ -87,20 +87,24 @@ def constraint_violations(round_feed, application_feed, donation_feed, score_dum
     return reduce(DataFrame.unionByName, checks)
 
 
-def orphans(relation: str, child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Child rows (non-null keys) whose key has no parent row, counted with their distinct keys.
+def references(rows: DataFrame, keys: dict[str, Column]) -> DataFrame:
+    """The key that each row has for every named relation, as one table; null keys are left out."""
+    tagged = F.array(*[F.struct(F.lit(name).alias("relation"), key.cast("string").alias("key")) for name, key in keys.items()])
+    return rows.select(F.explode(tagged).alias("reference")).select("reference.*").where("key IS NOT NULL")
 
-    Child keys are counted first (combined map-side), so only distinct keys
-    meet the parent keys in the anti-join; the orphan count is the sum of
-    the counts of the keys left over, and the distinct count their number.
+
+def orphans(children: Sequence[DataFrame], parents: Sequence[DataFrame], relations: Sequence[str]) -> DataFrame:
+    """Per relation the child rows whose key has no parent row, and their distinct keys.
+
+    Children and parents are :func:`references`, so a feed that points to several
+    parents is read once.  Child keys are counted before they are compared, so a
+    busy key is one row in the join.
     """
-    present = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    per_key = child.select(*keys).filter(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    broken = per_key.join(parent.select(*keys).distinct(), list(keys), "left_anti")
-    return broken.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("orphans"),
-        F.count(F.lit(1)).alias("distinct_keys"),
-    ).select(F.lit(relation).alias("relation"), "orphans", "distinct_keys")
+    counted = reduce(DataFrame.unionByName, children).groupBy("relation", "key").agg(F.count("*").alias("rows"))
+    broken = counted.join(reduce(DataFrame.unionByName, parents), ["relation", "key"], "left_anti")
+    found = broken.groupBy("relation").agg(F.sum("rows").alias("orphans"), F.count("*").alias("distinct_keys"))
+    names = children[0].sparkSession.createDataFrame([(name,) for name in relations], "relation string")
+    return names.join(found, "relation", "left").na.fill(0)
 
 
 def mixed_case_wallets(donation_feed: DataFrame) -> DataFrame:

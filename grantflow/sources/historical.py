@@ -66,6 +66,7 @@ def scan_historical(
             spark.read.schema(schema)
             .option("header", True)
             .option("mode", "PERMISSIVE")
+            .option("escape", '"')
             .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")
             .option("multiLine", multi_line)
             .csv(location)
@@ -73,18 +74,3 @@ def scan_historical(
     else:
         df = spark.read.schema(schema).parquet(location)
     return df.where(df["id"].isNotNull())
-
-
-def historical_row_counts(spark: SparkSession, folder: str, tables: list[str], fmt: str = "csv") -> DataFrame:
-    """Rows and distinct ids per historical table present in ``folder``."""
-    from functools import reduce
-
-    from pyspark.sql import functions as F
-
-    counts = [
-        scan_historical(spark, folder, t, fmt).agg(
-            F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("distinct_ids")
-        ).select(F.lit(t).alias("table"), "rows", "distinct_ids")
-        for t in tables
-    ]
-    return reduce(DataFrame.unionByName, counts)

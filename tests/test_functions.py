@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from grantflow.functions.addresses import ZERO_ADDRESS, canonical_address, is_address
-from grantflow.functions.amounts import exact_text_sum_aggs, exact_text_sum_result, hex_to_text, token_usd
+from grantflow.functions.amounts import hex_to_text, sum_amounts, token_usd
 from grantflow.functions.checksum import keccak256, to_checksum_address
 from grantflow.functions.text import github_url
 from grantflow.functions.times import day_month_year_text, epoch_millis_text, iso_instant_seconds, utc_datetime_text
@@ -30,13 +30,16 @@ def test_hex_to_text_matches_python_int(spark):
 
 def test_exact_text_sum_matches_python(spark):
     rng = random.Random(2)
-    rows = [("g", str(rng.getrandbits(rng.choice([10, 64, 130, 250])))) for _ in range(300)]
-    rows += [("h", "12"), ("h", "1.5"), ("i", None), ("j", "007")]
+    rows = [("g", str(rng.getrandbits(rng.choice([10, 64, 130, 250, 900])))) for _ in range(300)]
+    rows += [("h", "12"), ("h", "1.5"), ("i", None), ("j", "007"), ("j", None), ("k", "0"), ("l", "9" * 96), ("l", "1"), ("m", "")]
     df = spark.createDataFrame(rows, "g string, v string")
-    out = {r.g: r.s for r in df.groupBy("g").agg(*exact_text_sum_aggs(F.col("v"), "v"))
-           .select("g", exact_text_sum_result("v").alias("s")).collect()}
+    summed = sum_amounts(df, ["g"], F.col("v"), "s", {"n": F.lit(1), "known": F.col("v").isNotNull().cast("int")}).collect()
+    out = {r.g: r.s for r in summed}
     assert out["g"] == str(sum(int(v) for g, v in rows if g == "g"))
-    assert out["h"] is None and out["i"] is None and out["j"] == "7"
+    assert out["h"] is None and out["i"] is None and out["m"] is None and out["j"] == "7" and out["k"] == "0"
+    assert out["l"] == "1" + "0" * 96
+    assert {r.g: (r.n, r.known) for r in summed} == {
+        "g": (300, 300), "h": (2, 2), "i": (1, 0), "j": (2, 1), "k": (1, 1), "l": (2, 2), "m": (1, 1)}
 
 
 def test_token_usd(spark):
