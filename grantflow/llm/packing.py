@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.tables import laid_out, saved, text_rows
+from grantflow.llm.tables import laid_out, map_rows, saved, text_rows
 
 DIMENSIONS, BITS = 4, 12
 HASH_BUCKETS = 4096
@@ -158,7 +158,6 @@ def pack_documents(
     gapless from 0.  Repeated rows are packed once each.
     """
     rows = text_rows(docs, id_col, text_col)
-    id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = word_tokenizer(tokenizer_file)
@@ -185,12 +184,12 @@ def pack_documents(
             yield pd.DataFrame(pieces, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
 
     # Tokenized once and written; the row number is fixed from then on.
-    tokens = rows.select("doc_id", "row_key", "text").mapInPandas(
-        place, f"doc_id {id_type}, row_key long, ids binary, n_tokens long, curve long")
+    tokens = map_rows(
+        rows.select("doc_id", "row_key", "text"), place, "doc_id string, row_key long, ids binary, n_tokens long, curve long")
     tokens = saved(tokens.withColumn("row", F.monotonically_increasing_id()), "packing-tokens")
     places = laid_out(tokens.select("row", "row_key", "n_tokens", "curve"), ["curve", "row_key", "row"], "n_tokens",
                       "packing-order")
-    schema = (f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
+    schema = ("doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
               "offset long")
-    return tokens.select("doc_id", "row", "ids").join(places.select("row", "before"), "row").select(
-        "doc_id", "ids", "before").mapInPandas(cut, schema)
+    placed = tokens.select("doc_id", "row", "ids").join(places.select("row", "before"), "row")
+    return map_rows(placed.select("doc_id", "ids", "before"), cut, schema)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm.seeds import gram_hashes, merged_spans, repeated_runs, squeezed, without_spans
-from grantflow.llm.tables import saved, text_rows
+from grantflow.llm.tables import map_rows, saved, text_rows
 
 ANCHOR_WORDS = 6
 WORD_MEMORY = 400_000
@@ -48,7 +48,6 @@ def remove_repeated_passages(
     often as they occur.
     """
     rows = text_rows(docs, id_col, text_col)
-    id_type = rows.schema["doc_id"].dataType.simpleString()
     repeated, leading = repeated_runs(rows, word_symbols, length, min(ANCHOR_WORDS, length))
     rows = rows.withColumn("text", squeezed("text"))
 
@@ -79,8 +78,9 @@ def remove_repeated_passages(
 
     # Runs that differ but share an anchor: each window out from the anchor is matched on its own.
     windows = saved(
-        rows.join(leading, "row_key").select("doc_id", "row_key", "text", "runs").mapInPandas(
-            extend, f"doc_id {id_type}, row_key long, seed long, first int, window long"),
+        map_rows(
+            rows.join(leading, "row_key").select("doc_id", "row_key", "text", "runs"), extend,
+            "doc_id string, row_key long, seed long, first int, window long"),
         "passage-windows",
     )
     place = F.struct("doc_id", "first")
@@ -89,5 +89,6 @@ def remove_repeated_passages(
         "row_key", "first", F.col("first").alias("last"))
     later = later.union(repeated.where(place > F.col("lead")).select("row_key", "first", "last"))
     later = later.groupBy("row_key").agg(F.collect_set(F.struct("first", "last")).alias("windows"))
-    return rows.join(later, "row_key", "left").select("doc_id", "text", "windows").mapInPandas(
-        cut, f"doc_id {id_type}, n_words long, n_removed long, kept string, kept_sha256 string")
+    return map_rows(
+        rows.join(later, "row_key", "left").select("doc_id", "text", "windows"), cut,
+        "doc_id string, n_words long, n_removed long, kept string, kept_sha256 string")

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.tables import laid_out, text_rows
+from grantflow.llm.tables import laid_out, map_rows, text_rows
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 BUCKETS = 1 << 14
@@ -103,8 +103,7 @@ def resample(
             weights = [float(log_ratio[hasher.buckets(text)].sum()) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "log_weight": weights})
 
-    id_type = rows.schema["doc_id"].dataType.simpleString()
-    weighed = rows.mapInPandas(weigh, f"doc_id {id_type}, row_key long, log_weight double")
+    weighed = map_rows(rows, weigh, "doc_id string, row_key long, log_weight double")
     uniform = (F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = weighed.withColumn("order", F.log(-F.log(uniform)) - F.col("log_weight")).withColumn("one", F.lit(1))
     ranked = laid_out(noisy, ["order", "row_key"], "one", "resampling")

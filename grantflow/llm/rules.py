@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.tables import text_rows
+from grantflow.llm.tables import map_rows, text_rows
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -92,11 +92,11 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     each get their own, equal, line; other columns are not read.
     """
     rows = text_rows(docs, id_col, text_col).select("doc_id", "text")
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, " + ", ".join(f"{m} long" for m in MEASURES)
+    schema = "doc_id string, " + ", ".join(f"{m} long" for m in MEASURES)
     failed = F.lit(0).cast("long")
     for bit, condition in enumerate(RULES.values()):
         failed = failed.bitwiseOR(F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long"))
-    return rows.mapInPandas(_measure_batches, schema).withColumn("failed", failed)
+    return map_rows(rows, _measure_batches, schema).withColumn("failed", failed)
 
 
 def policy_mask(policy: str) -> int:

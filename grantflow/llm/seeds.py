@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.tables import saved
+from grantflow.llm.tables import map_rows, saved
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -72,7 +72,6 @@ def repeated_runs(
     ``row_key``, the leading ``runs`` that share their anchor with different
     runs: what they have in common is still to be found.
     """
-    id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def collect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,8 +89,9 @@ def repeated_runs(
             yield pd.concat([batch[["row_key", "doc_id"]].iloc[whose].reset_index(drop=True), runs], axis=1)
 
     every = saved(
-        rows.select("row_key", "doc_id", "text").mapInPandas(
-            collect, f"row_key long, doc_id {id_type}, seed long, place int, first int, last int, content long"),
+        map_rows(
+            rows.select("row_key", "doc_id", "text"), collect,
+            "row_key long, doc_id string, seed long, place int, first int, last int, content long"),
         "runs",
     )
     shared = every.groupBy("seed").count().where("count > 1").select("seed")

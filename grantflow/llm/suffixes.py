@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm.seeds import merged_spans, repeated_runs, squeezed, without_spans
-from grantflow.llm.tables import row_key, saved, text_rows
+from grantflow.llm.tables import map_rows, row_key, saved, text_rows
 
 ANCHOR_BYTES = 32
 STRIDE = 32
@@ -217,7 +217,6 @@ def remove_repeated_strings(
     in ``kept_sha256``.  A null text is empty; repeated rows are copies.
     """
     rows = text_rows(docs, id_col, text_col)
-    id_type = rows.schema["doc_id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -231,10 +230,10 @@ def remove_repeated_strings(
             yield pd.DataFrame(out, columns=columns).astype({"doc_id": batch["doc_id"].dtype})
 
     found = repeated_byte_windows(rows, length)
-    return rows.withColumn("text", squeezed("text")).join(found, "row_key", "left").select(
-        "doc_id", "row_key", "text", "windows").mapInPandas(
-        cut, f"row_key long, doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept string, "
-             "kept_sha256 string")
+    matched = rows.withColumn("text", squeezed("text")).join(found, "row_key", "left")
+    return map_rows(
+        matched.select("doc_id", "row_key", "text", "windows"), cut,
+        "row_key long, doc_id string, n_bytes long, n_removed long, n_spans long, kept string, kept_sha256 string")
 
 
 def cut_repeated_strings(docs: DataFrame, length: int = 200) -> DataFrame:

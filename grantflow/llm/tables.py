@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grantflow.session import work_folder
+from grantflow.sources.files import delete_folder
 
 # Words are runs of anything but space and the control characters 9 to 13.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -37,6 +41,36 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Intermediate tables of one operator, kept like those of :func:`saved` and deleted together once it is done."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[SparkSession, str]] = []
+
+    def save(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = work_folder(df.sparkSession, purpose)
+        self._made.append((df.sparkSession, path))
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+
+    def clear(self) -> None:
+        for spark, path in self._made:
+            delete_folder(spark, path)
+        self._made.clear()
+
+
+def map_rows(rows: DataFrame, function: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str,
+             id_col: str = "doc_id") -> DataFrame:
+    """``mapInPandas`` for rows with an id, whose type ``schema`` gives as text.
+
+    pandas turns whole numbers beside nulls into doubles, which lose digits, so
+    ids travel as text and get their own type back.
+    """
+    kind = rows.schema[id_col].dataType
+    found = rows.withColumn(id_col, F.col(id_col).cast("string")).mapInPandas(function, schema)
+    return found.withColumn(id_col, F.col(id_col).cast(kind))
+
+
 def laid_out(df: DataFrame, order: list[str], amount: str, purpose: str) -> DataFrame:
     """``df`` with ``before``: the sum of ``amount`` over all rows ahead of it in the order of the given columns.
 

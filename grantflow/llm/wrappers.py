@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.tables import saved
+from grantflow.llm.tables import map_rows, saved
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<(/?)([a-zA-Z][^\s/>]*)[^>]*>?",
@@ -378,6 +378,5 @@ def extract_articles(
     hosts = saved(infer_wrappers(pages, url_col, html_col).select("host", "signature", "opened"), "wrappers")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                         host_of(url_col).alias("host"))
-    id_type = rows.schema["page_id"].dataType.simpleString()
-    return rows.join(hosts, "host", "left").select("page_id", "url", "html", "signature", "opened").mapInPandas(
-        _extract, f"page_id {id_type}, url string, text string")
+    known = rows.join(hosts, "host", "left").select("page_id", "url", "html", "signature", "opened")
+    return map_rows(known, _extract, "page_id string, url string, text string", "page_id")
