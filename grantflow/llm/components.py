@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.llm.tables import saved
 
 
-def connected(links: DataFrame) -> DataFrame:
+def connected(links: DataFrame, save: Callable[[DataFrame, str], DataFrame] = saved) -> DataFrame:
     """``node`` and ``root`` (the smallest node of its component) for every node of ``links`` (``a``, ``b``).
 
     Each round hangs the larger neighbours of every node on its smallest
     neighbour, then the smaller ones; the number of rounds grows with the
-    logarithm of the longest path.  Rounds are written to the shared folder.
+    logarithm of the longest path.  ``save`` writes each round to the shared folder.
     """
-    edges = saved(
+    edges = save(
         links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct(),
         "components",
     )
@@ -27,7 +29,7 @@ def connected(links: DataFrame) -> DataFrame:
         least = larger.groupBy("node").agg(F.min("root").alias("least"))
         smaller = larger.join(least, "node").select(
             F.explode(F.array("node", "root")).alias("node"), F.col("least").alias("root"))
-        edges = saved(smaller.where("node <> root").distinct(), "components")
+        edges = save(smaller.where("node <> root").distinct(), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
             return edges.union(edges.select(F.col("root").alias("node"), "root").distinct())

@@ -10,7 +10,7 @@ linked by ``threshold`` or more, directly or through others, form one class.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, chain, groupby
 
 import numpy as np
@@ -21,9 +21,11 @@ from pyspark.sql import functions as F
 from grantflow.llm.components import connected
 from grantflow.llm.passages import word_symbols
 from grantflow.llm.seeds import ODD, gram_hashes
-from grantflow.llm.tables import row_key, saved
+from grantflow.llm.tables import Scratch, row_key, saved
 
 BANDS, BAND_SAMPLES = 10, 3  # a pair of similarity 0.8 shares no band once in 1,300 cases
+# The buckets of so many bands are compared before the others; they hold nearly all copies.
+FIRST_BANDS = 2
 FREQUENCY_BUCKETS = 1 << 16
 # Texts compared by one task at a time: so many characters, with an allowance for each text.
 BLOCK_CHARS, TEXT_OVERHEAD = 1 << 20, 256
@@ -132,16 +134,15 @@ def joining_links(
                 classes[classes == classes[j]] = classes[i]
 
 
-def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
+def similar_texts(texts: DataFrame, threshold: float, width: int, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Classes of similar texts: ``node`` (a text id) and ``root``, for texts that are like another one.
 
     ``texts`` has ``text_id`` and ``text``; rows with equal ids are copies.
-    All texts of a bucket are compared, in blocks of bounded size.  A bucket of
-    several blocks first compares each block within itself and with the text
-    that meets most others.  The texts that this leaves outside that text's
-    class are then compared with all blocks, so no pair of the bucket is missed.
+    ``save`` keeps intermediate tables.  The buckets of the first bands are
+    compared first.  Copies share most of their buckets, so few of the others
+    then still hold texts of different classes, and only their texts are sent again.
     """
-    texts = saved(texts.select("text_id", "text").dropDuplicates(["text_id"]), "near-distinct")
+    texts = save(texts.select("text_id", "text").dropDuplicates(["text_id"]), "near-distinct")
     rarity = inverse_frequencies(texts, width)
 
     def weighted_set(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -176,55 +177,80 @@ def similar_texts(texts: DataFrame, threshold: float, width: int) -> DataFrame:
         for found in batched(links(), 10_000):
             yield pd.DataFrame(found, columns=["a", "b"])
 
-    signed = saved(texts.mapInPandas(sign, "text_id binary, size long, buckets array<long>"), "near-signatures")
-    members = signed.select("text_id", "size", F.explode(F.array_distinct("buckets")).alias("bucket"))
+    signed = save(texts.mapInPandas(sign, "text_id binary, size long, buckets array<long>"), "near-signatures")
+    members = signed.select("text_id", "size", F.posexplode("buckets").alias("band", "bucket")).dropDuplicates(["text_id", "bucket"])
     # Buckets of the same texts are compared once.
     buckets = (
         members.groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.sum("size").alias("chars"),
+        .agg(F.count("*").alias("n"), F.sum("size").alias("chars"), F.min("band").alias("band"),
              F.sum(F.xxhash64("text_id").cast("decimal(38,0)")).alias("content"))
-        .where("n > 1").groupBy("n", "chars", "content").agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "n", F.ceil(F.col("chars") / BLOCK_CHARS).cast("int").alias("blocks"))
+        .where("n > 1").groupBy("n", "chars", "content").agg(F.min(F.struct("band", "bucket")).alias("first"))
+        .select("first.*", "n", F.ceil(F.col("chars") / BLOCK_CHARS).cast("int").alias("blocks"))
     )
-    members = saved(members.join(buckets, "bucket").withColumn("block", _block("blocks")), "near-buckets")
-    pool = saved(texts.join(members.select("text_id").distinct(), "text_id"), "near-texts")
+    members = save(members.drop("band").join(buckets, "bucket").withColumn("block", _block("blocks")), "near-buckets")
+    pool = save(texts.join(members.select("text_id").distinct(), "text_id"), "near-texts")
 
     def linked(tiles: DataFrame) -> DataFrame:
         tile = ["bucket", "asking", "answering"]
-        return saved(tiles.join(pool, "text_id").repartition(*tile).sortWithinPartitions(*tile)
-                     .mapInPandas(compare, "a binary, b binary"), "near-links")
+        return save(tiles.join(pool, "text_id").repartition(*tile).sortWithinPartitions(*tile)
+                    .mapInPandas(compare, "a binary, b binary"), "near-links")
+
+    classes = _compare_buckets(members.where(F.col("band") < FIRST_BANDS).withColumn("root", F.col("text_id")), None, linked, save)
+    rest = save(_with_roots(members.where(F.col("band") >= FIRST_BANDS), classes), "near-rest")
+    mixed = rest.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    return _compare_buckets(rest.join(mixed.select("bucket"), "bucket"), classes, linked, save)
 
-    def tiles(rows: DataFrame, asking: str, answering: str, root: str, asks: bool, answers: bool) -> DataFrame:
+
+def _with_roots(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with the ``root`` of their text, which is the text itself as long as it is like no other."""
+    roots = classes.withColumnRenamed("node", "text_id")
+    return rows.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
+
+
+def _compare_buckets(
+    members: DataFrame,
+    known: DataFrame | None,
+    linked: Callable[[DataFrame], DataFrame],
+    save: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """The ``known`` classes joined by all links between the texts of each bucket.
+
+    All texts of a bucket are compared, in blocks of bounded size.  A bucket of
+    several blocks first compares each block within itself and with the text
+    that meets most others.  The texts that this leaves outside that text's
+    class are then compared with all blocks, so no pair of the bucket is missed.
+    """
+
+    def tiles(rows: DataFrame, asking: str, answering: str, asks: bool, answers: bool) -> DataFrame:
         return rows.select("bucket", F.expr(asking).alias("asking"), F.expr(answering).alias("answering"), "text_id",
-                           F.col(root).alias("root"), F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+                           "root", F.lit(asks).alias("asks"), F.lit(answers).alias("answers"))
+
+    def joined(links: DataFrame, classes: DataFrame | None) -> DataFrame:
+        if classes is not None:
+            links = links.union(classes.select(F.col("node").alias("a"), F.col("root").alias("b")))
+        return connected(links, save)
 
     large = members.where("blocks > 1")
     meets = members.groupBy("text_id").agg(F.sum("n").alias("meets"))
-    leaders = saved(
+    leaders = save(
         large.join(meets, "text_id").groupBy("bucket", "blocks")
-        .agg(F.max_by(F.struct("text_id", "block"), F.struct("meets", "text_id")).alias("leader"))
+        .agg(F.max_by(F.struct("text_id", "block", "root"), F.struct("meets", "text_id")).alias("leader"))
         .select("bucket", "blocks", "leader.*"),
         "near-leaders",
     )
     visits = leaders.withColumn("visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("visited <> block")
-    links = linked(tiles(members, "0", "block", "text_id", True, True)
-                   .union(tiles(visits, "0", "visited", "text_id", True, True)))
-    classes = connected(links)
+    classes = joined(linked(tiles(members, "0", "block", True, True).union(tiles(visits, "0", "visited", True, True))), known)
     if leaders.isEmpty():
         return classes
 
-    roots = classes.withColumnRenamed("node", "text_id")
-    homes = leaders.join(roots, "text_id", "left").select("bucket", F.coalesce("root", "text_id").alias("home"))
-    placed = saved(large.join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id"))
-                   .join(homes, "bucket"), "near-placed")
+    homes = _with_roots(leaders.drop("root"), classes).select("bucket", F.col("root").alias("home"))
+    placed = save(_with_roots(large.drop("root"), classes).join(homes, "bucket"), "near-placed")
     strays = placed.where("root <> home")
     parts = strays.groupBy("bucket").agg(F.ceil(F.sum("size") / BLOCK_CHARS).cast("int").alias("parts"))
     asking = strays.join(parts, "bucket").withColumn("part", _block("parts")).withColumn(
         "visited", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     answering = placed.join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    more = linked(tiles(asking, "part", "visited", "root", True, False)
-                  .union(tiles(answering, "part", "block", "root", False, True)))
-    return connected(classes.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
+    return joined(linked(tiles(asking, "part", "visited", True, False).union(tiles(answering, "part", "block", False, True))), classes)
 
 
 def _block(blocks: str) -> Column:
@@ -247,12 +273,14 @@ def near_copies(
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), row_key(id_col, text_col).alias("row_key"),
                        F.unhex(F.md5(text)).alias("text_id"))
-    classes = similar_texts(rows.select("text_id", "text"), threshold, width)
+    scratch = Scratch()
+    classes = similar_texts(rows.select("text_id", "text"), threshold, width, scratch.save)
     named = saved(
         rows.select("row_key", "doc_id", "text_id").join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
         .select("row_key", "doc_id", F.coalesce("root", "text_id").alias("root")),
         "near-classes",
     )
+    scratch.clear()
     ids = named.groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return named.join(ids, "root").select("row_key", "doc_id", "class_id", "root")
 
