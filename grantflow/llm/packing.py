@@ -79,7 +79,8 @@ class WordTokenizer:
 
     def _word(self, word: str) -> bytes:
         letters = word.rstrip(ENDINGS)
-        if not letters.isalpha() or any(c in letters for c in CASE_BY_CONTEXT):
+        # Normalizing can turn a letter into a letter and a mark, which then belongs to what follows.
+        if not letters.isalpha() or any(c in letters for c in CASE_BY_CONTEXT) or not is_normalized("NFC", word):
             return self._encode(word)
         lower, ending = letters.lower(), word[len(letters) :]
         if lower == word:
