@@ -299,6 +299,11 @@ def donor_clusters(spark: SparkSession, folder: str, min_projects: int = voting.
     return voting.donor_clusters(Warehouse(spark, folder).votes_with("voter"), min_projects)
 
 
+def project_affinity(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """For every project the k projects whose donors overlap most with its own."""
+    return voting.project_affinity(Warehouse(spark, folder).votes_with("voter"), k)
+
+
 def fill_vote_usd(spark: SparkSession, folder: str) -> DataFrame:
     """Votes with their USD value, worked out from token prices where the indexer gave none."""
     wh = Warehouse(spark, folder)

@@ -78,6 +78,7 @@ ORACLE_SQL: dict[str, str] = {
     "score_snapshots": snapshots.SCORE_SNAPSHOTS_SQL,
     "application_status_history": applications.APPLICATION_STATUS_HISTORY_SQL,
     "quadratic_matching": voting.QUADRATIC_MATCHING_SQL,
+    "project_affinity": voting.PROJECT_AFFINITY_SQL,
     "donor_clusters": voting.DONOR_CLUSTERS_SQL,
     "fill_vote_usd": valuation.FILL_VOTE_USD_SQL,
     "archive_funding": archives.ARCHIVE_FUNDING_SQL,

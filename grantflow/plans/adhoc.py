@@ -1,12 +1,14 @@
 """Analyst SQL over the curated tables.
 
-The curated tables are registered as temporary views under their own names
-and the text runs through ``spark.sql``, so analysts get the same optimizer as
-every built-in report.
+The curated tables that a text names are views while it is analysed, and the text
+runs through ``spark.sql``, so analysts get the same optimizer as every built-in
+report.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 # The example question answered when no text is given: votes, donors and USD per chain.
@@ -21,26 +23,39 @@ GROUP BY r.chain_id
 """
 
 
-def register_views(warehouse) -> list[str]:
-    """Register the curated tables as temporary views and return their names."""
-    views = {
-        "rounds": warehouse.rounds,
-        "programs": warehouse.programs,
-        "projects": warehouse.projects,
-        "applications": warehouse.applications,
-        "votes": warehouse.votes,
-        "wallets": warehouse.wallets,
-        "identity_scores": warehouse.scores(),
-        "prices": warehouse.prices,
-        "distributions": warehouse.distributions,
-        "badges": warehouse.badges,
-        "entity_labels": warehouse.entity_labels,
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return list(views)
+# Every curated table by the name that analysts use.
+TABLES = {
+    "rounds": lambda wh: wh.rounds,
+    "programs": lambda wh: wh.programs,
+    "projects": lambda wh: wh.projects,
+    "applications": lambda wh: wh.applications,
+    "votes": lambda wh: wh.votes,
+    "wallets": lambda wh: wh.wallets,
+    "identity_scores": lambda wh: wh.scores(),
+    "prices": lambda wh: wh.prices,
+    "distributions": lambda wh: wh.distributions,
+    "badges": lambda wh: wh.badges,
+    "entity_labels": lambda wh: wh.entity_labels,
+}
 
 
 def run_sql(warehouse, text: str | None = None) -> DataFrame:
-    register_views(warehouse)
-    return warehouse.spark.sql(text or DEFAULT_SQL)
+    """The result of ``text`` over the curated tables it names.
+
+    Views exist only while the text is analysed; the session's own temporary
+    views of the same names are there again afterwards.
+    """
+    spark, text = warehouse.spark, text or DEFAULT_SQL
+    named = [name for name in TABLES if re.search(rf"\b{name}\b", text, re.IGNORECASE)]
+    temporary = {view.name for view in spark.catalog.listTables() if view.isTemporary}
+    own = {name: spark.table(name) for name in named if name in temporary}
+    for name in named:
+        TABLES[name](warehouse).createOrReplaceTempView(name)
+    try:
+        return spark.sql(text)
+    finally:
+        for name in named:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)

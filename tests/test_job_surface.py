@@ -131,4 +131,7 @@ def test_adhoc_sql_runs_over_curated_tables(spark, request, which):
     default = {r["chain_id"]: (r["votes"], r["donors"]) for r in jobs.adhoc_sql(spark, small_folder).collect()}
     assert default == per_chain
     text = "SELECT COUNT(*) AS n FROM rounds r LEFT SEMI JOIN programs p ON r.program_address = p.program_address"
+    spark.range(3).createOrReplaceTempView("rounds")
     assert jobs.adhoc_sql(spark, small_folder, text).first()["n"] == jobs.load_rounds(spark, small_folder).count()
+    assert spark.table("rounds").count() == 3 and not spark.catalog.tableExists("programs")
+    spark.catalog.dropTempView("rounds")
