@@ -322,6 +322,13 @@ def archive_funding(spark: SparkSession, folder: str) -> DataFrame:
     return archives.archive_funding(*[Warehouse(spark, folder).feeds.read(name) for name in ARCHIVES])
 
 
+def donation_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Circular donations: wallets whose gifts come back to them within one round."""
+    wh = Warehouse(spark, folder)
+    contributions, grants, _, timings = [wh.feeds.read(name) for name in ARCHIVES]
+    return archives.donation_rings(wh.votes_with("voter", "grant_address", "amount_usd"), contributions, grants, timings)
+
+
 def grantee_funding(spark: SparkSession, folder: str) -> DataFrame:
     """Archived grants and current projects by grantee, with what each grantee raised over all programs."""
     wh = Warehouse(spark, folder)

@@ -81,6 +81,7 @@ ORACLE_SQL: dict[str, str] = {
     "project_affinity": voting.PROJECT_AFFINITY_SQL,
     "donor_clusters": voting.DONOR_CLUSTERS_SQL,
     "fill_vote_usd": valuation.FILL_VOTE_USD_SQL,
+    "donation_rings": archives.DONATION_RINGS_SQL,
     "archive_funding": archives.ARCHIVE_FUNDING_SQL,
     "grantee_funding": archives.GRANTEE_FUNDING_SQL,
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from grantflow.functions.addresses import ZERO_ADDRESS, canonical_address
 from grantflow.operators.components import connected_components
+from grantflow.operators.rings import strong_components
 from grantflow.plans.applications import LOADED_APPLICATIONS_SQL
 from grantflow.sources.sinks import materialize
 
@@ -25,18 +26,22 @@ def archive_counts(archives: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def archive_funding(contributions: DataFrame, grants: DataFrame, matches: DataFrame, timings: DataFrame) -> DataFrame:
-    """Crowdfunding and matching per grant and round of the earlier programs.
+def contributions_by_round(contributions: DataFrame, timings: DataFrame) -> DataFrame:
+    """Contributions with the ``round_num`` of every round whose period holds them.
 
-    A contribution counts in every round whose period holds it.  There is one
-    period per round, so all of them travel to the contributions as one array
-    and no two tables are joined on ranges.
+    There is one period per round, so all of them travel to the contributions as
+    one array and no two tables are joined on ranges.
     """
     periods = timings.groupBy("round_num").agg(F.min("start_date").alias("start"), F.max("end_date").alias("end"))
     periods = periods.agg(F.collect_list(F.struct("round_num", "start", "end"))).scalar()
-    counted = contributions.select(
+    return contributions.select(
         "grant_id", "amountUSD", F.lower("voter_address").alias("voter"), "created_on", F.explode(periods).alias("period")
-    ).where("created_on >= period.start AND created_on < period.end").withColumn("round_num", F.col("period.round_num"))
+    ).where("created_on >= period.start AND created_on < period.end").select("period.round_num", "grant_id", "voter", "amountUSD")
+
+
+def archive_funding(contributions: DataFrame, grants: DataFrame, matches: DataFrame, timings: DataFrame) -> DataFrame:
+    """Crowdfunding and matching per grant and round of the earlier programs."""
+    counted = contributions_by_round(contributions, timings)
     gifts = counted.groupBy("round_num", "grant_id").agg(
         F.count("*").alias("contributions"), F.count_distinct("voter").alias("contributors"), F.sum("amountUSD").alias("crowdfund_usd"))
     matched = matches.groupBy("round_num", "grant_id").agg(F.sum("match_amount").alias("match_usd"))
@@ -79,7 +84,63 @@ def grantee_funding(grants: DataFrame, contributions: DataFrame, applications: D
     return members.join(totals.na.fill(0.0), "grantee").select("member", "grantee", "members", "archived_usd", "voted_usd")
 
 
+def donation_rings(votes: DataFrame, contributions: DataFrame, grants: DataFrame, timings: DataFrame) -> DataFrame:
+    """Wallets whose gifts come back to them through other wallets within one round, of the current or earlier programs.
+
+    A ring is a group of wallets that all reach each other by gifts of the round.
+    ``given_usd`` is what a wallet gave to its own ring.
+    """
+    addresses = grants.groupBy(F.col("grantid").alias("grant_id")).agg(F.max_by("payoutaddress", "id").alias("to"))
+    archived = contributions_by_round(contributions, timings).join(addresses, "grant_id").select(
+        F.col("round_num").cast("string").alias("round"), F.col("voter").alias("from"), "to", F.col("amountUSD").alias("usd"))
+    current = votes.select(
+        F.concat_ws(":", "chain_id", "round_address").alias("round"), F.col("voter").alias("from"),
+        F.col("grant_address").alias("to"), F.col("amount_usd").alias("usd"))
+    gifts = archived.unionByName(current).withColumns({c: canonical_address(F.col(c)) for c in ("from", "to")})
+    # A wallet is a node of its own in every round, so all rounds are searched at once.
+    gifts = materialize(
+        gifts.where("from <> to").groupBy("round", "from", "to").agg(F.sum("usd").alias("usd"))
+        .withColumns({"a": F.concat_ws(" ", "round", "from"), "b": F.concat_ws(" ", "round", "to")}), "gifts")
+    rings = materialize(strong_components(gifts), "rings")
+    members = gifts.join(rings.select(F.col("node").alias("a"), "ring"), "a").join(
+        rings.select(F.col("node").alias("b"), F.col("ring").alias("ring_of_b")), "b").where("ring = ring_of_b")
+    given = members.groupBy("round", F.col("from").alias("wallet"), "ring").agg(F.coalesce(F.sum("usd"), F.lit(0.0)).alias("given_usd"))
+    sizes = rings.groupBy("ring").agg(F.count("*").alias("ring_size"))
+    return given.join(sizes, "ring").select(
+        "round", "wallet", F.substring_index("ring", " ", -1).alias("ring"), "ring_size", "given_usd")
+
+
 # Reference SQL (DuckDB) over the landed archives and feeds.
+DONATION_RINGS_SQL = "WITH RECURSIVE " + LOADED_APPLICATIONS_SQL + """,
+periods AS (
+    SELECT round_num, min(start_date) AS start_date, max(end_date) AS end_date FROM archive_round_timings GROUP BY round_num
+),
+addresses AS (SELECT grantid, arg_max(COALESCE(payoutaddress, ''), id) AS address FROM archive_grants GROUP BY grantid),
+gifts AS (
+    SELECT chain_id || ':' || round_address AS round, voter AS a, grant_address AS b, amount_usd AS usd FROM loaded_votes
+    UNION ALL
+    SELECT CAST(p.round_num AS VARCHAR), lower(c.voter_address), lower(g.address), c.amountUSD
+    FROM archive_contributions c JOIN periods p ON c.created_on >= p.start_date AND c.created_on < p.end_date
+    JOIN addresses g ON g.grantid = c.grant_id
+),
+links AS (
+    SELECT round, a, b, sum(usd) AS usd FROM gifts
+    WHERE a <> b AND regexp_full_match(a, '0x[0-9a-f]{40}') AND regexp_full_match(b, '0x[0-9a-f]{40}') GROUP BY round, a, b
+),
+-- Wallets that only give or only receive are in no ring.
+inner_links AS (
+    SELECT * FROM links WHERE (round, a) IN (SELECT (round, b) FROM links) AND (round, b) IN (SELECT (round, a) FROM links)
+),
+reached AS (
+    SELECT round, a, b FROM inner_links
+    UNION SELECT r.round, r.a, l.b FROM reached r JOIN inner_links l ON l.round = r.round AND l.a = r.b
+),
+mates AS (SELECT x.round, x.a, x.b FROM reached x JOIN reached y ON y.round = x.round AND y.a = x.b AND y.b = x.a)
+SELECT m.round, m.a AS wallet, min(m.b) AS ring, count(*) AS ring_size, COALESCE(sum(l.usd), 0) AS given_usd
+FROM mates m LEFT JOIN links l ON l.round = m.round AND l.a = m.a AND l.b = m.b
+GROUP BY m.round, m.a HAVING count(*) > 1
+"""
+
 ARCHIVE_FUNDING_SQL = """
 WITH periods AS (
     SELECT round_num, min(start_date) AS start_date, max(end_date) AS end_date FROM archive_round_timings GROUP BY round_num

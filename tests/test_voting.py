@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 from grantflow.operators.components import connected_components
+from grantflow.operators.rings import strong_components
 from grantflow.plans.applications import status_history
 from grantflow.plans.archives import grantee_funding
 from grantflow.plans.valuation import fill_vote_usd
@@ -48,6 +49,33 @@ def test_components_of_chains_hubs_and_repeated_links(spark):
     assert connected_components(frame.where("false")).count() == 0
 
 
+def test_rings_of_cycles_chains_and_nested_components(spark):
+    """A long cycle, a long chain into it, two cycles that share a node, and cycles joined one way only."""
+    rng = random.Random(2)
+    cycle, chain = rng.sample(range(1000, 2000), 30), rng.sample(range(3000, 4000), 30)
+    links = [*zip(cycle, cycle[1:] + cycle[:1]), *zip(chain, chain[1:]), (chain[-1], cycle[0]), (1, 2), (2, 1), (2, 3), (3, 2), (3, 9), (9, 8),
+             (8, 9), (8, 20), (7, 7), *((rng.randrange(100, 160), rng.randrange(100, 160)) for _ in range(70))]
+    near = defaultdict(set)
+    for a, b in links:
+        near[a].add(b)
+    reached = {}
+    for start in {node for link in links for node in link}:
+        todo, seen = [start], set()
+        while todo:
+            for node in near[todo.pop()] - seen:
+                seen.add(node)
+                todo.append(node)
+        reached[start] = seen
+    want = {}
+    for node, others in reached.items():
+        mates = {other for other in others if node in reached[other]} | {node}
+        if len(mates) > 1:
+            want[node] = min(mates)
+    frame = spark.createDataFrame(links, "a bigint, b bigint")
+    assert {r["node"]: r["ring"] for r in strong_components(frame).collect()} == want
+    assert strong_components(frame.where("false")).count() == 0
+
+
 def test_wallets_are_clustered_over_a_long_chain_of_ballots(spark):
     """Voter i shares its ballot with voter i + 1 in round i; one more ballot is too small and one is nobody else's."""
     votes = [(1, f"r{i}", f"p{p}", f"v{voter:02}", 1.0) for i in range(40) for voter in (i, i + 1) for p in (i, i + 1, i + 2)]
