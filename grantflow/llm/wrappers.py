@@ -49,6 +49,8 @@ ASIDE_WORDS = frozenset(
     "copyright".split())
 COMMENT_WORDS = frozenset("comment comments reply replies disqus".split())
 HEADER_WORDS = frozenset(("header",))
+# Elements nested deeper only separate blocks, unless they are set aside; their text belongs to the element at this depth.
+MAX_DEPTH = 200
 # Starts the signature of an element that is set aside for its name.
 ASIDE_MARK = "~"
 
@@ -81,6 +83,7 @@ def parse(page: str) -> Element:
     """The element tree of a page, tolerant of missing end tags and cut-off pages."""
     root = Element("html")
     stack, at, in_link = [root], 0, False
+    below: list[str] = []  # open elements beyond the greatest depth
     while match := TOKEN.search(page, at):
         start = match.start()
         tag = (match[2] or match[5] or "").lower()
@@ -102,15 +105,24 @@ def parse(page: str) -> Element:
             in_link = False
             if stack[-1].tag == "head" and not closes:
                 stack.pop()
-            if closes:
+            if closes and tag in below:
+                while below.pop() != tag:
+                    pass
+                stack[-1].items.append(("end", tag, False))
+            elif closes:
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth].tag == tag:
                         del stack[depth:]
+                        below.clear()
                         break
             elif tag not in ("html", "body"):
                 element = Element(tag, match[3] or "")
-                stack[-1].items.append(element)
-                stack.append(element)
+                if len(stack) > MAX_DEPTH and (stack[-1].aside or not element.aside):
+                    below.append(tag)
+                    stack[-1].items.append(("start", tag, False))
+                else:
+                    stack[-1].items.append(element)
+                    stack.append(element)
         elif tag in BLOCKS:
             in_link = False
             if stack[-1].tag == "head":
