@@ -56,7 +56,7 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 def mix_to_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes from every document, with its source's size and target."""
     mixed = mixing.mix_sources(table(spark, folder, "documents"))
-    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
