@@ -5,10 +5,14 @@ probability of each hashed word and word pair.  The log ratio of the two, summed
 over a text, is its importance weight.  Adding Gumbel noise to the weights and
 keeping the ``k`` largest draws ``k`` texts without replacement, each with a
 chance in proportion to its weight.
+
+The models grow with the corpus: vocabularies grow about as the square root of
+the text they are counted in, and so does the number of hash buckets.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -21,15 +25,22 @@ from pyspark.sql import functions as F
 from grantflow.llm.tables import laid_out, map_rows, text_rows
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
-BUCKETS = 1 << 14
+# Hash buckets per square root of a character: 20,000 for 100 million characters, before rounding up to a power of two.
+BUCKETS_PER_ROOT = 2
 WORD_MEMORY = 400_000
 
 
+def bucket_bits(n_chars: int) -> int:
+    """Bits of a bucket number for models of a corpus of ``n_chars`` characters."""
+    return max(10, math.ceil(math.log2(BUCKETS_PER_ROOT * math.sqrt(max(1, n_chars)))))
+
+
 class NgramHasher:
-    """Hashed counts of words and word pairs; each distinct word is hashed once."""
+    """Words and word pairs as numbers of ``bits`` bits; each distinct word is hashed once."""
 
-    def __init__(self) -> None:
+    def __init__(self, bits: int) -> None:
         self._known: dict[str, int] = {}
+        self._shift = np.uint64(64 - bits)
 
     def buckets(self, text: str) -> np.ndarray:
         """Buckets of all words and pairs of neighbouring words of a whole text."""
@@ -42,33 +53,34 @@ class NgramHasher:
         words = np.fromiter(map(known.__getitem__, tokens), np.uint64, len(tokens))
         pairs = words[:-1] * np.uint64(0x9E3779B1) + words[1:] * np.uint64(0x85EBCA77)
         mixed = np.concatenate([words, pairs]) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(50)).astype(np.int64)
+        return (mixed >> self._shift).astype(np.int64)
 
 
-def fit_log_ratio(texts: DataFrame) -> np.ndarray:
-    """Log ratio of target to raw probability per bucket.
+def fit_log_ratio(texts: DataFrame, bits: int) -> np.ndarray:
+    """Log ratio of target to raw probability for each of the ``2 ** bits`` buckets.
 
     ``texts`` has ``text`` and ``is_target``.  The raw model counts every text;
-    each task sends one count per bucket, and the driver gets ``BUCKETS`` rows.
+    each task sends one count per bucket, and the driver gets one row per bucket.
     """
+    size = 1 << bits
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher, raw, target = NgramHasher(), np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+        hasher, raw, target = NgramHasher(bits), np.zeros(size, np.int64), np.zeros(size, np.int64)
         for batch in batches:
             for text, is_target in zip(batch["text"], batch["is_target"]):
-                counts = np.bincount(hasher.buckets(text), minlength=BUCKETS)
-                raw += counts
+                seen, counts = np.unique(hasher.buckets(text), return_counts=True)
+                raw[seen] += counts
                 if is_target:
-                    target += counts
+                    target[seen] += counts
         seen = np.flatnonzero(raw)
         yield pd.DataFrame({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
     counts = texts.mapInPandas(count, "bucket int, raw long, target long").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas()
-    raw, target = np.ones(BUCKETS), np.ones(BUCKETS)
+    raw, target = np.ones(size), np.ones(size)
     raw[counts["bucket"]] += counts["raw"]
     target[counts["bucket"]] += counts["target"]
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    return (np.log(target / target.sum()) - np.log(raw / raw.sum())).astype(np.float32)
 
 
 def resample(
@@ -93,19 +105,18 @@ def resample(
         F.xxhash64("doc_id"), "doc_id").limit(max_target_rows)
     flagged = rows.join(F.broadcast(picked.withColumn("is_target", F.lit(True))), "doc_id", "left").select(
         "text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
-    log_ratio = fit_log_ratio(flagged)
-    if target_ids.isEmpty():
-        log_ratio = np.zeros(BUCKETS)
+    n_rows, n_chars = rows.agg(F.count("*"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    bits = bucket_bits(n_chars)
+    log_ratio = np.zeros(1 << bits, np.float32) if target_ids.isEmpty() else fit_log_ratio(flagged, bits)
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hasher = NgramHasher()
+        hasher = NgramHasher(bits)
         for batch in batches:
-            weights = [float(log_ratio[hasher.buckets(text)].sum()) for text in batch["text"]]
+            weights = [float(log_ratio[hasher.buckets(text)].sum(dtype=np.float64)) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "row_key": batch["row_key"], "log_weight": weights})
 
     weighed = map_rows(rows, weigh, "doc_id string, row_key long, log_weight double")
     uniform = (F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = weighed.withColumn("order", F.log(-F.log(uniform)) - F.col("log_weight")).withColumn("one", F.lit(1))
     ranked = laid_out(noisy, ["order", "row_key"], "one", "resampling")
-    n_kept = round(fraction * docs.count())
-    return ranked.where(F.col("before") < n_kept).select("doc_id", "log_weight", (F.col("before") + 1).alias("rank"))
+    return ranked.where(F.col("before") < round(fraction * n_rows)).select("doc_id", "log_weight", (F.col("before") + 1).alias("rank"))
