@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantflow.llm.tables import laid_out, map_rows, text_rows
+from grantflow.llm.tables import laid_out, map_rows, saved, text_rows
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
 # Hash buckets per square root of a character: 20,000 for 100 million characters, before rounding up to a power of two.
@@ -118,5 +118,5 @@ def resample(
     weighed = map_rows(rows, weigh, "doc_id string, row_key long, log_weight double")
     uniform = (F.pmod(F.xxhash64("row_key", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noisy = weighed.withColumn("order", F.log(-F.log(uniform)) - F.col("log_weight")).withColumn("one", F.lit(1))
-    ranked = laid_out(noisy, ["order", "row_key"], "one", "resampling")
+    ranked = laid_out(saved(noisy, "weights"), ["order", "row_key"], "one", "resampling")
     return ranked.where(F.col("before") < round(fraction * n_rows)).select("doc_id", "log_weight", (F.col("before") + 1).alias("rank"))
