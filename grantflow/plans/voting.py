@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantflow.operators.components import connected_components
-from grantflow.operators.dedupe import top_per_key
+from grantflow.operators.overlap import most_alike
 from grantflow.plans.votes import LOADED_VOTES_SQL
 from grantflow.schemas import ROUND_KEY
 from grantflow.sources.sinks import materialize
@@ -61,26 +61,11 @@ def donor_clusters(votes: DataFrame, min_projects: int = MIN_PROJECTS) -> DataFr
 def project_affinity(votes: DataFrame, k: int = 10) -> DataFrame:
     """For every project the ``k`` others whose donors overlap most with its own.
 
-    Voters who gave to the same set of projects count as one row with their
-    number, so only different sets are paired with themselves.  No voter and no
-    project is left out; projects without a shared donor never meet.
+    No voter and no project is left out, however many projects a voter gave to;
+    projects without a shared donor never meet.
     """
-    given = materialize(votes.groupBy("voter").agg(F.array_sort(F.collect_set("project_key")).alias("projects")), "projects-given")
-    sizes = given.select(F.explode("projects").alias("project")).groupBy("project").agg(F.count("*").alias("donors"))
-    sets = given.groupBy("projects").agg(F.count("*").alias("voters")).where(F.size("projects") > 1).select(
-        F.sha2(F.array_join("projects", " "), 256).alias("gifts"), "voters", F.explode("projects").alias("project"))
-    sets = materialize(sets, "project-sets")
-    pairs = sets.alias("a").join(sets.alias("b"), "gifts").where("a.project < b.project").groupBy(
-        F.col("a.project").alias("one"), F.col("b.project").alias("other")).agg(F.sum("a.voters").alias("shared_donors"))
-    ones, others = (sizes.withColumnsRenamed({"project": name, "donors": f"{name}_donors"}) for name in ("one", "other"))
-    pairs = pairs.join(ones, "one").join(others, "other")
-    similarity = F.col("shared_donors") / (F.col("one_donors") + F.col("other_donors") - F.col("shared_donors"))
-    both = F.explode(F.array(*[F.struct(F.col(a).alias("project_key"), F.col(b).alias("other_project"))
-                               for a, b in (("one", "other"), ("other", "one"))])).alias("pair")
-    found = pairs.select(both, "shared_donors", similarity.alias("similarity")).select("pair.*", "shared_donors", "similarity")
-    order = [F.col("similarity").desc(), F.col("shared_donors").desc(), F.col("other_project").asc()]
-    return top_per_key(found, ["project_key"], order, k).select(
-        "project_key", "rank", "other_project", "shared_donors", "similarity")
+    given = materialize(votes.select("project_key", "voter").distinct(), "projects-given")
+    return most_alike(given, "project_key", "voter", k).withColumnsRenamed({"other": "other_project", "shared": "shared_donors"})
 
 
 # Reference SQL (DuckDB) on top of the curated votes' CTEs.

@@ -10,11 +10,12 @@ from collections import defaultdict
 import pytest
 
 from grantflow.operators.components import connected_components
+from grantflow.operators.overlap import most_alike
 from grantflow.operators.rings import strong_components
 from grantflow.plans.applications import status_history
 from grantflow.plans.archives import grantee_funding
 from grantflow.plans.valuation import fill_vote_usd
-from grantflow.plans.voting import donor_clusters, quadratic_matching
+from grantflow.plans.voting import donor_clusters, project_affinity, quadratic_matching
 
 VOTES = "chain_id bigint, round_address string, project_key string, voter string, amount_usd double"
 
@@ -139,3 +140,42 @@ def test_grantees_share_an_address_or_an_account(spark, link):
     shared = ("grant:1", 4, 7.0, 3.0)
     assert got == {"grant:1": shared, "grant:2": shared, "project:p": shared, "project:r": shared,
                    "grant:3": ("grant:3", 1, 0.0, 0.0), "project:q": ("project:q", 1, 0.0, 4.0)}
+
+
+def _most_rows(df) -> int:
+    """The most rows that one step of a collected DataFrame's plan has made."""
+    todo, most = [df._jdf.queryExecution().executedPlan()], 0
+    while todo:
+        node = todo.pop()
+        kind = node.getClass().getSimpleName()
+        made = node.metrics().get("numOutputRows")
+        most = max(most, made.get().value() if made.isDefined() else 0)
+        inner = [node.executedPlan()] if kind == "AdaptiveSparkPlanExec" else [node.plan()] if kind.endswith("QueryStageExec") else []
+        todo += inner + [node.children().apply(i) for i in range(node.children().size())]
+    return most
+
+
+@pytest.mark.parametrize("block", [1, 7, None])
+def test_most_alike_projects_match_plain_sets(spark, block):
+    rng = random.Random(3)
+    given = {(f"p{int(rng.paretovariate(0.6)) % 40}", rng.choice([None, *"abcdefghijklmn"])) for _ in range(150)}
+    given |= {(f"p{i}", "everywhere") for i in range(0, 40, 2)} | {("alone", "nobody else")}
+    donors = defaultdict(set)
+    for project, voter in given:
+        donors[project].add(voter)
+    want = []
+    for one in donors:
+        ranked = sorted((-len(donors[one] & donors[two]) / len(donors[one] | donors[two]), -len(donors[one] & donors[two]), two)
+                        for two in donors if two != one and donors[one] & donors[two])
+        want += [(one, i + 1, two, -shared, -similarity) for i, (similarity, shared, two) in enumerate(ranked[:4])]
+    table = spark.createDataFrame(sorted(given, key=str), "project string, voter string")
+    assert sorted(map(tuple, most_alike(table, "project", "voter", 4, block).collect())) == sorted(want)
+
+
+def test_affinity_never_lists_all_pairs_of_a_busy_voter(spark):
+    """1,500 projects of one voter make over a million pairs, of which ten a project are asked for."""
+    votes = spark.range(1500).selectExpr("concat('p', lpad(id, 4, '0')) AS project_key", "explode(array('busy', concat('v', id div 2))) AS voter")
+    found = project_affinity(votes)
+    rows = {(r["project_key"], r["rank"]): tuple(r)[2:] for r in found.collect()}
+    assert len(rows) == 15_000 and rows["p0007", 1] == ("p0006", 2, 1.0) and rows["p0007", 2] == ("p0000", 1, 1 / 3)
+    assert 15_000 <= _most_rows(found) < 200_000
